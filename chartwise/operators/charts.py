@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import minmax_normalize, round_half_up
 from chartwise.functions.text import clean, parse_int, parse_slash_or_dash_date
-from chartwise.operators.upsert import (FEED_COLUMNS, daily_chart_upsert, feed_chart_upsert,
-                                        feed_typed)
+from chartwise.operators.upsert import FEED_COLUMNS, daily_chart_upsert, feed_order, feed_typed
+
+# A weekly edition counts for as-of days until this many newer editions exist.
+WEEKLY_EDITIONS = 2
 
 # Share bucket names for chart rows whose artist has no agency.
 UNMATCHED_BUCKET = "(未登録)"
@@ -26,13 +28,19 @@ UNMATCHED_KPOP_BUCKET = "(未登録K-pop)"
 
 
 def feed_current(feed_raw: DataFrame) -> DataFrame:
-    """Current storefront entries: the upsert result plus unranked rows, each
-    distinct unranked row once (its load time ignored)."""
-    ranked = feed_chart_upsert(feed_raw)
-    typed = feed_typed(feed_raw)
-    unranked = (typed.where(F.col("rank").isNull() & F.col("date").isNotNull() & F.col("country").isNotNull())
-                .drop("loaded_at").distinct().withColumn("loaded_at", F.lit(None).cast("timestamp")))
-    return ranked.unionByName(unranked.select(*FEED_COLUMNS))
+    """Current storefront entries in one pass: per (date, country, rank) the upsert
+    winner, plus each distinct unranked row once (its load time ignored).
+
+    Unranked rows are partitioned by their whole content, so one window over one
+    scan yields both parts."""
+    typed = feed_typed(feed_raw).where(F.col("date").isNotNull() & F.col("country").isNotNull())
+    content = [c for c in FEED_COLUMNS if c not in ("date", "country", "rank", "loaded_at")]
+    unranked_key = F.when(F.col("rank").isNull(), F.struct(*content))
+    rest = [F.col(c).desc_nulls_last() for c in content]
+    w = Window.partitionBy("date", "country", "rank", unranked_key).orderBy(*feed_order(), *rest)
+    return (typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .withColumn("loaded_at", F.when(F.col("rank").isNotNull(), F.col("loaded_at")))
+            .select(*FEED_COLUMNS))
 
 
 def weekly_current(weekly_raw: DataFrame) -> DataFrame:
@@ -55,11 +63,16 @@ def weekly_current(weekly_raw: DataFrame) -> DataFrame:
 ENTRY_COLUMNS = [
     "label", "chart_id", "date", "rank", "track_name", "artist_name", "artist_name_local",
     "external_track_id", "external_artist_id", "is_new", "rank_variation", "agency", "is_kpop_genre",
+    "edition_superseded",
 ]
 
 
 def chart_entries(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame) -> DataFrame:
-    """All current entries of all charts in one shape, unranked rows included."""
+    """All current entries of all charts in one shape, unranked rows included.
+
+    Weekly rows carry ``edition_superseded``: the date of the second newer edition,
+    from which on the edition is no longer among the two newest (NULL while it is).
+    The edition calendar is one row per broadcast week."""
     feed = feed_current(feed_raw).select(
         F.concat(F.lit("apple_"), F.col("country")).alias("label"), F.col("country").alias("chart_id"),
         "date", "rank", "track_name", F.col("artist_name_master").alias("artist_name"), "artist_name_local",
@@ -73,16 +86,20 @@ def chart_entries(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFra
         F.col("line_track_id").alias("external_track_id"), F.col("line_artist_id").alias("external_artist_id"),
         "is_new", "rank_variation", "agency", F.lit(None).cast("boolean").alias("is_kpop_genre"),
     )
-    weekly = weekly_current(weekly_raw).select(
+    wk = weekly_current(weekly_raw)
+    editions = wk.select("chart_date").distinct().withColumn(
+        "edition_superseded", F.lead("chart_date", WEEKLY_EDITIONS).over(Window.orderBy("chart_date")))
+    weekly = wk.join(F.broadcast(editions), "chart_date", "left").select(
         F.lit("spaceshower").alias("label"), F.lit("weekly").alias("chart_id"),
         F.col("chart_date").alias("date"), "rank", "track_name",
         F.col("artist_name_master").alias("artist_name"), "artist_name_local",
         F.col("spaceshower_song_id").alias("external_track_id"),
         F.col("spaceshower_artist_id").alias("external_artist_id"),
         F.lit(None).cast("boolean").alias("is_new"), F.lit(None).cast("int").alias("rank_variation"),
-        "agency", F.lit(None).cast("boolean").alias("is_kpop_genre"),
+        "agency", F.lit(None).cast("boolean").alias("is_kpop_genre"), "edition_superseded",
     )
-    return feed.unionByName(daily).unionByName(weekly)
+    none = F.lit(None).cast("date").alias("edition_superseded")
+    return feed.select("*", none).unionByName(daily.select("*", none)).unionByName(weekly)
 
 
 CHART_KEYS = ["label", "chart_id", "date"]

@@ -1,24 +1,31 @@
 """Chart momentum and the TOP and HOT song rankings.
 
-Every function here works on a range of ``as_of`` dates at once: each chart entry
-is expanded to the as-of days whose look-back window contains it, so a one-day
-ranking and a two-month backfill are the same plan (one shuffle on
-``(as_of, track_id)``) rather than a loop of jobs.  The as-of calendar is the only
-broadcast side, and its size is the number of days asked for.
+Everything works on a range of as-of days at once.  Each chart entry is expanded
+to the as-of days whose windows contain it, tagged with the windows it counts in
+(TOP: seven days; HOT: the three days up to ``d`` and the three before), and one
+aggregation per (as_of, track) computes every sum with conditional sums.  Weekly
+editions count on every day until two newer editions exist.  A one-day ranking
+and a two-month backfill are therefore the same plan, with no loop of jobs and no
+join against the calendar.
+
+Normalisation bounds are per as-of day over that day's candidate tracks, so the
+window partitions are bounded by the track catalogue, not by the event volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import round_half_up
+from chartwise.functions.text import match_key
 from chartwise.operators.identity import active_master
 from chartwise.operators.upsert import video_upsert
 
 SCORING_WINDOW_LABELS = ("apple_jp", "apple_kr", "line")
 WEEKLY_LABEL = "spaceshower"
-WEEKLY_EDITIONS = 2
+TOP_DAYS = 7
+HOT_DAYS = 3
 
 
 def as_of_days(spark: SparkSession, start: str, end: str) -> DataFrame:
@@ -27,47 +34,48 @@ def as_of_days(spark: SparkSession, start: str, end: str) -> DataFrame:
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("as_of"))
 
 
-def weekly_editions_for(days: DataFrame, points: DataFrame, end: str, editions: int = WEEKLY_EDITIONS) -> DataFrame:
-    """For each as-of day, the newest ``editions`` weekly editions dated on or before it.
-
-    Both sides are calendars (days asked for, editions published), so the range
-    join is between two small, bounded tables.
-    """
-    eds = (points.where((F.col("label") == WEEKLY_LABEL) & (F.col("date") <= F.lit(end).cast("date")))
-           .select(F.col("date").alias("edition")).distinct())
-    pairs = days.join(F.broadcast(eds), F.col("edition") <= F.col("as_of"))
-    w = Window.partitionBy("as_of").orderBy(F.col("edition").desc())
-    return pairs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= editions).drop("_n")
+def _d(x: str) -> Column:
+    return F.lit(x).cast("date")
 
 
-def scoring_entries(points: DataFrame, days_df: DataFrame, start: str, end: str, days: int,
-                    shift: int = 0) -> DataFrame:
-    """Scoring entries per as-of day ``d``.
+def entries_by_day(points: DataFrame, start: str, end: str, span: int) -> DataFrame:
+    """Scoring entries expanded to the as-of days they count for.
 
-    Storefront jp/kr and genre-chart entries dated ``d - shift - days + 1`` to
-    ``d - shift``, plus every entry of the two newest weekly editions on or before
-    ``d`` (always relative to ``d``, whatever the shift).  Entries need a canonical
-    artist and a title.
+    A storefront jp/kr or genre-chart entry dated ``e`` counts for as-of days
+    ``e .. e + span - 1`` (column ``age = as_of - e``); a weekly entry counts from
+    its edition day until two newer editions exist (``age`` NULL).  Only days in
+    ``[start, end]`` are generated.  Entries need a canonical artist and a title.
     """
     base = points.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull())
-    lo = F.date_sub(F.lit(start).cast("date"), days + shift)
-    windowed = (base.where(F.col("label").isin(*SCORING_WINDOW_LABELS)
-                           & F.col("date").between(lo, F.lit(end).cast("date")))
-                .withColumn("as_of", F.explode(F.sequence(F.date_add("date", shift),
-                                                          F.date_add("date", shift + days - 1))))
-                .join(F.broadcast(days_df), "as_of"))
-    eds = weekly_editions_for(days_df, base, end)
-    weekly = (base.where(F.col("label") == WEEKLY_LABEL)
-              .join(F.broadcast(eds), F.col("date") == F.col("edition")).drop("edition"))
-    return windowed.unionByName(weekly)
-
-
-def momentum(entries: DataFrame, resolution: DataFrame) -> DataFrame:
-    """Per (as_of, track_id): summed points, chart labels, new entries, rank gains."""
-    resolved = entries.join(resolution.select("artist_name", "track_name", "track_id"),
-                            ["artist_name", "track_name"], "left")
+    windowed = F.col("label").isin(*SCORING_WINDOW_LABELS)
+    weekly = F.col("label") == WEEKLY_LABEL
+    lo_date = F.date_sub(_d(start), span - 1)
+    base = base.where((windowed & F.col("date").between(lo_date, _d(end)))
+                      | (weekly & (F.col("date") <= _d(end))
+                         & (F.coalesce(F.col("edition_superseded"), _d("9999-12-31")) > _d(start))))
+    first = F.greatest(F.col("date"), _d(start))
+    last = F.when(windowed, F.least(F.date_add("date", span - 1), _d(end))).otherwise(
+        F.least(F.coalesce(F.date_sub("edition_superseded", 1), _d(end)), _d(end)))
+    out = base.withColumn("as_of", F.explode(F.sequence(first, last)))
+    return out.withColumn("age", F.when(windowed, F.datediff("as_of", "date")))
+
+
+def resolve_entries(entries: DataFrame, resolution: DataFrame) -> DataFrame:
+    return entries.join(resolution.select("artist_name", "track_name", "track_id"), ["artist_name", "track_name"],
+                        "left")
+
+
+def _sorted_labels(cond: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(cond, F.col("label"))))
+
+
+def momentum_by_day(entries: DataFrame, days: int, shift: int = 0) -> DataFrame:
+    """Per (as_of, track_id): points over the window ``as_of - shift - days + 1 ..
+    as_of - shift`` (weekly editions always count), labels, new entries and summed
+    upward rank moves of genre-chart entries."""
+    inside = F.col("age").isNull() | F.col("age").between(shift, shift + days - 1)
     is_daily = F.col("label") == "line"
-    return resolved.groupBy("as_of", "track_id").agg(
+    return entries.where(inside).groupBy("as_of", "track_id").agg(
         F.sum("points").cast("bigint").alias("chart_points"),
         F.sort_array(F.collect_set("label")).alias("platforms"),
         F.count_distinct("label").cast("int").alias("platforms_hit"),
@@ -77,48 +85,46 @@ def momentum(entries: DataFrame, resolution: DataFrame) -> DataFrame:
     )
 
 
-def track_momentum(spark, points, resolution, start, end, days=7, shift=0) -> DataFrame:
-    days_df = as_of_days(spark, start, end)
-    return momentum(scoring_entries(points, days_df, start, end, days, shift), resolution)
+def track_momentum(points: DataFrame, resolution: DataFrame, start: str, end: str, days: int = TOP_DAYS,
+                   shift: int = 0) -> DataFrame:
+    entries = resolve_entries(entries_by_day(points, start, end, days + shift), resolution)
+    return momentum_by_day(entries, days, shift)
 
 
 # ---------------------------------------------------------------- videos per track
 
-def video_snapshot_for(days_df: DataFrame, videos: DataFrame, end: str) -> DataFrame:
-    """For each as-of day, the newest video snapshot date on or before it."""
-    snaps = videos.where(F.col("date") <= F.lit(end).cast("date")).select(F.col("date").alias("snap")).distinct()
-    return (days_df.join(F.broadcast(snaps), F.col("snap") <= F.col("as_of"))
-            .groupBy("as_of").agg(F.max("snap").alias("snap")))
-
-
 def assign_videos(videos: DataFrame, master: DataFrame) -> DataFrame:
     """Assign snapshot videos to master tracks: by stored video ID, else to the first
     track (master order) of the same artist whose non-empty title key is contained
-    in the video title's key.  Unassigned videos are dropped."""
-    from chartwise.functions.text import match_key
+    in the video title's key.  Unassigned videos are dropped.
 
-    order = F.struct("agency", "artist_name_en", "track_name", "track_id")
+    Both rules are equi-joins (video ID; artist name), so matching never compares
+    one artist's videos with another artist's tracks."""
     m = master.select("track_id", "agency", "artist_name_en", "track_name", "youtube_video_id", "m_title_key")
-    by_id = (videos.join(m.select("track_id", "youtube_video_id", "agency", "artist_name_en", "track_name"),
-                         F.col("video_id") == F.col("youtube_video_id"))
-             .groupBy("date", "video_id", "selection").agg(F.min_by("track_id", order).alias("id_track")))
-    v = videos.withColumn("v_title_key", match_key("title"))
-    by_title = (v.join(m, (F.col("artist_name") == F.col("artist_name_en")) & (F.col("m_title_key") != "")
-                       & F.col("v_title_key").contains(F.col("m_title_key")))
-                .groupBy("date", "video_id", "selection").agg(F.min_by("track_id", order).alias("title_track")))
-    keys = ["date", "video_id", "selection"]
-    out = videos.join(by_id, keys, "left").join(by_title, keys, "left")
-    return out.withColumn("track_id", F.coalesce("id_track", "title_track")).where(F.col("track_id").isNotNull())
-
-
-def video_stats_by_snapshot(videos_raw: DataFrame, track_master: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Per (snapshot date, track): the most viewed assigned video (ties: smaller ID)."""
-    vids = video_upsert(videos_raw).join(F.broadcast(snaps.select(F.col("snap").alias("date")).distinct()), "date")
-    vids = vids.select("date", "video_id", "selection", "artist_name", "title",
-                       F.coalesce("view_count", F.lit(0)).alias("views"),
-                       F.coalesce("like_count", F.lit(0)).alias("likes"),
-                       F.coalesce("comment_count", F.lit(0)).alias("comments"))
-    assigned = assign_videos(vids, active_master(track_master))
+    v = videos.select("date", "video_id", "artist_name", match_key("title").alias("v_title_key")).distinct()
+    by_id = v.join(m, F.col("video_id") == F.col("youtube_video_id")).select(
+        "date", "video_id", F.struct(F.lit(0).alias("rule"), "agency", "artist_name_en", "track_name",
+                                     "track_id").alias("o"))
+    by_title = v.join(m, (F.col("artist_name") == F.col("artist_name_en")) & (F.col("m_title_key") != "")
+                      & F.col("v_title_key").contains(F.col("m_title_key"))).select(
+        "date", "video_id", F.struct(F.lit(1).alias("rule"), "agency", "artist_name_en", "track_name",
+                                     "track_id").alias("o"))
+    best = by_id.unionByName(by_title).groupBy("date", "video_id").agg(F.min("o").alias("o"))
+    return best.select("date", "video_id", F.col("o.track_id").alias("track_id"))
+
+
+def video_stats_by_snapshot(videos_raw: DataFrame, master: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Per (snapshot date, track): the most viewed assigned video (ties: smaller ID).
+
+    Only the snapshot dates in ``snaps`` (column ``snap``) are read and reduced; the
+    date filter comes before the upsert, whose key includes the date.  NULL counters
+    count as 0, each on its own."""
+    wanted = F.broadcast(snaps.select(F.col("snap").alias("date")).distinct())
+    vids = video_upsert(videos_raw.join(wanted, "date", "left_semi")).select(
+        "date", "video_id", "artist_name", "title",
+        F.coalesce("view_count", F.lit(0)).alias("views"), F.coalesce("like_count", F.lit(0)).alias("likes"),
+        F.coalesce("comment_count", F.lit(0)).alias("comments"))
+    assigned = vids.join(assign_videos(vids, master), ["date", "video_id"])
     best = assigned.groupBy("date", "track_id").agg(
         F.min_by(F.struct("video_id", "views", "likes", "comments"),
                  F.struct(-F.col("views"), F.col("video_id"), -F.col("likes"), -F.col("comments"))).alias("b"))
@@ -127,11 +133,18 @@ def video_stats_by_snapshot(videos_raw: DataFrame, track_master: DataFrame, snap
                        F.col("b.comments").alias("youtube_comments"))
 
 
+def snapshot_for_day(spark: SparkSession, videos_raw: DataFrame, start: str, end: str) -> DataFrame:
+    """For each as-of day, the newest video snapshot date on or before it (both sides
+    are calendars: one row per day)."""
+    snaps = videos_raw.where(F.col("date") <= _d(end)).select(F.col("date").alias("snap")).distinct()
+    return (as_of_days(spark, start, end).join(F.broadcast(snaps), F.col("snap") <= F.col("as_of"))
+            .groupBy("as_of").agg(F.max("snap").alias("snap")))
+
+
 def track_video_stats_by_day(spark, videos_raw, track_master, start, end) -> DataFrame:
     """Per (as_of, track_id): stats of the newest video snapshot on or before as_of."""
-    days_df = as_of_days(spark, start, end)
-    snaps = video_snapshot_for(days_df, videos_raw.select("date").where(F.col("date").isNotNull()), end)
-    stats = video_stats_by_snapshot(videos_raw, track_master, snaps)
+    snaps = snapshot_for_day(spark, videos_raw, start, end)
+    stats = video_stats_by_snapshot(videos_raw, active_master(track_master), snaps)
     return snaps.join(stats, "snap").drop("snap")
 
 
@@ -141,116 +154,144 @@ def track_video_stats(spark, videos_raw, track_master, as_of) -> DataFrame:
 
 # ---------------------------------------------------------------- rankings
 
-def _master_by_day(master: DataFrame, start: str, end: str) -> DataFrame:
-    return master.withColumn("as_of", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))))
+def _mm(value: Column, lo: Column, hi: Column) -> Column:
+    spread = hi - lo
+    return F.when(spread.isNull() | (spread == 0) | value.isNull(), F.lit(0.0)).otherwise(
+        (value - lo).cast("double") / spread.cast("double"))
 
 
-def _bounds(df: DataFrame, by: list[str], *aggs) -> DataFrame:
-    return df.groupBy(*by).agg(*aggs)
+def song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end) -> DataFrame:
+    """TOP and HOT scores for every candidate track on every as-of day, in one frame.
 
+    One expansion of the entries over seven days feeds one aggregation with
+    conditional sums: TOP points (seven days), HOT recent (last three days) and
+    HOT previous (the three before), with weekly editions in all three.
+    """
+    master = active_master(track_master)
+    entries = resolve_entries(entries_by_day(points, start, end, TOP_DAYS), resolution)
+    recent = F.col("age").isNull() | (F.col("age") < HOT_DAYS)
+    prev = F.col("age").isNull() | F.col("age").between(HOT_DAYS, 2 * HOT_DAYS - 1)
+    is_daily = F.col("label") == "line"
+    agg = entries.groupBy("as_of", "track_id").agg(
+        F.sum("points").cast("bigint").alias("chart_points"),
+        F.sort_array(F.collect_set("label")).alias("platforms"),
+        F.sum(F.when(recent, F.col("points"))).cast("bigint").alias("recent_points"),
+        F.sum(F.when(prev, F.col("points"))).cast("bigint").alias("prev_points"),
+        _sorted_labels(recent).alias("recent_platforms"),
+        F.count_if(recent & is_daily & F.coalesce(F.col("is_new"), F.lit(False))).cast("int").alias("is_new_hits"),
+        F.coalesce(F.sum(F.when(recent & is_daily & (F.col("rank_variation") > 0), F.col("rank_variation"))),
+                   F.lit(0)).cast("bigint").alias("rank_up"),
+    )
+    grid = master.select("track_id").withColumn("as_of", F.explode(F.sequence(_d(start), _d(end))))
+    names = master.select("track_id", "artist_name_en", "track_name", "agency", "sub_agency")
+    cands = (agg.join(grid, ["as_of", "track_id"], "full")
+             .join(names, "track_id", "left")
+             .join(track_video_stats_by_day(spark, videos_raw, track_master, start, end), ["as_of", "track_id"],
+                   "left"))
+    day = Window.partitionBy("as_of")
+    empty = F.array().cast("array<string>")
+    chart_points = F.coalesce("chart_points", F.lit(0))
+    has_views = F.coalesce(F.col("youtube_views") > 0, F.lit(False))
+    log_views = F.when(has_views, F.log1p("youtube_views"))
+    in_hot = F.col("recent_points").isNotNull() | F.col("prev_points").isNotNull()
+    recent_pts = F.coalesce("recent_points", F.lit(0))
+    delta = recent_pts - F.coalesce("prev_points", F.lit(0))
+    raw = delta + F.lit(20) * F.coalesce("is_new_hits", F.lit(0)) + F.least(F.coalesce("rank_up", F.lit(0)), F.lit(50))
+    has_video = F.col("youtube_video_id").isNotNull()
+    views_term = F.when(F.col("youtube_views") == 0, F.lit(1)).otherwise(F.col("youtube_views"))
+    eng = F.when(has_video, F.log1p(F.col("youtube_likes") + F.lit(2) * F.col("youtube_comments"))
+                 + F.lit(0.1) * F.log1p(views_term))
+    s = cands.select(
+        "as_of", "track_id", "artist_name_en", "track_name", "agency", "sub_agency", "youtube_video_id",
+        "youtube_views", "youtube_likes", "youtube_comments",
+        chart_points.alias("chart_points"), has_views.alias("has_views"), log_views.alias("log_views"),
+        F.coalesce("platforms", empty).alias("platforms"), F.coalesce("recent_platforms", empty).alias("recent_platforms"),
+        in_hot.alias("in_hot"), recent_pts.alias("chart_recent"), delta.alias("chart_delta"),
+        F.coalesce("prev_points", F.lit(0)).alias("chart_prev"), F.coalesce("is_new_hits", F.lit(0)).alias("is_new_hits"),
+        raw.alias("raw"), eng.alias("eng"), has_video.alias("has_video"))
+    hot_raw = F.when(F.col("in_hot"), F.col("raw"))
+    hot_eng = F.when(F.col("in_hot"), F.col("eng"))
+    s = s.select(
+        "*",
+        F.min("chart_points").over(day).alias("c_lo"), F.max("chart_points").over(day).alias("c_hi"),
+        F.min("log_views").over(day).alias("y_lo"), F.max("log_views").over(day).alias("y_hi"),
+        F.max(F.col("has_views").cast("int")).over(day).alias("any_views"),
+        F.min(hot_raw).over(day).alias("r_lo"), F.max(hot_raw).over(day).alias("r_hi"),
+        F.min(hot_eng).over(day).alias("e_lo"), F.max(hot_eng).over(day).alias("e_hi"),
+        F.max(F.when(F.col("in_hot"), F.col("has_video").cast("int"))).over(day).alias("any_video"))
+    c = _mm(F.col("chart_points"), F.col("c_lo"), F.col("c_hi"))
+    y = F.when(F.col("has_views"), _mm(F.col("log_views"), F.col("y_lo"), F.col("y_hi"))).otherwise(F.lit(0.0))
+    r = _mm(F.col("raw"), F.col("r_lo"), F.col("r_hi"))
+    e = F.when(F.col("has_video"), _mm(F.col("eng"), F.col("e_lo"), F.col("e_hi"))).otherwise(F.lit(0.0))
+    any_views = F.col("any_views") == 1
+    s = s.select("*", c.alias("c"), y.alias("y"), r.alias("r"), e.alias("e"))
+    return s.select(
+        "*",
+        F.when(any_views, round_half_up(F.lit(0.7) * F.col("c") + F.lit(0.3) * F.col("y"), 6))
+         .otherwise(round_half_up(F.col("c"), 6)).alias("top_score"),
+        F.when(F.col("any_video") == 1, round_half_up(F.lit(0.7) * F.col("r") + F.lit(0.3) * F.col("e"), 6))
+         .otherwise(round_half_up(F.col("r"), 6)).alias("hot_score"),
+        (~((F.col("chart_points") <= 0) & (F.col("y") <= 0))).alias("top_ok"),
+        (F.col("in_hot") & ~((F.col("chart_recent") <= 0) & (F.col("chart_delta") <= 0) & (F.col("e") <= 0)))
+        .alias("hot_ok"),
+    )
 
-def _mm(value, lo, hi):
-    spread = F.col(hi) - F.col(lo)
-    return F.when(spread.isNull() | (spread == 0) | value.isNull(), F.lit(0.0)).otherwise(
-        (value - F.col(lo)).cast("double") / spread.cast("double"))
 
+def _ranked(scores: DataFrame, ok: str, order: list[Column], n: int) -> DataFrame:
+    w = Window.partitionBy("as_of").orderBy(*order)
+    eligible = scores.where(F.col(ok))
+    return eligible.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
-TOP_COLUMNS = ["rank", "track_id", "artist_name_en", "track_name", "agency", "sub_agency", "score", "chart_points",
-               "chart_norm", "youtube_views", "youtube_norm", "platforms_hit", "platforms", "youtube_video_id"]
 
+def _top_order() -> list[Column]:
+    return [F.col("top_score").desc(), F.col("chart_points").desc(), F.col("artist_name_en").asc_nulls_first(),
+            F.col("track_name").asc_nulls_first(), F.col("track_id").asc()]
 
-def top_songs_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20, days=7) -> DataFrame:
-    """TOP lists per as-of day: 70% normalised chart points, 30% normalised log views.
 
-    Candidates are charted tracks plus active master tracks; normalisation bounds
-    and the any-views flag come from one aggregate per day, joined back.
-    """
-    master = active_master(track_master)
-    mom = track_momentum(spark, points, resolution, start, end, days)
-    cands = (mom.join(_master_by_day(master.select("track_id"), start, end), ["as_of", "track_id"], "full")
-             .join(master.select("track_id", "artist_name_en", "track_name", "agency", "sub_agency"), "track_id", "left")
-             .join(track_video_stats_by_day(spark, videos_raw, track_master, start, end), ["as_of", "track_id"], "left"))
-    cands = (cands.withColumn("chart_points", F.coalesce("chart_points", F.lit(0)))
-             .withColumn("has_views", F.coalesce(F.col("youtube_views") > 0, F.lit(False)))
-             .withColumn("log_views", F.when(F.col("has_views"), F.log1p("youtube_views"))))
-    b = _bounds(cands, ["as_of"], F.min("chart_points").alias("c_lo"), F.max("chart_points").alias("c_hi"),
-                F.min("log_views").alias("y_lo"), F.max("log_views").alias("y_hi"),
-                F.max(F.col("has_views").cast("int")).alias("any_views"))
-    s = cands.join(b, "as_of")
-    c = _mm(F.col("chart_points"), "c_lo", "c_hi")
-    y = F.when(F.col("has_views"), _mm(F.col("log_views"), "y_lo", "y_hi")).otherwise(F.lit(0.0))
-    any_views = F.col("any_views") == 1
-    s = (s.withColumn("c", c).withColumn("y", y)
-         .withColumn("score", F.when(any_views, round_half_up(F.lit(0.7) * F.col("c") + F.lit(0.3) * F.col("y"), 6))
-                     .otherwise(round_half_up(F.col("c"), 6)))
-         .where(~((F.col("chart_points") <= 0) & (F.col("y") <= 0))))
-    w = Window.partitionBy("as_of").orderBy(
-        F.col("score").desc(), F.col("chart_points").desc(), F.col("artist_name_en").asc_nulls_first(),
-        F.col("track_name").asc_nulls_first(), F.col("track_id").asc())
-    ranked = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(
-        "as_of", F.col("rank").cast("int").alias("rank"), "track_id", "artist_name_en", "track_name", "agency",
-        "sub_agency", "score", round_half_up("chart_points", 1).alias("chart_points"),
-        round_half_up("c", 4).alias("chart_norm"), "youtube_views",
-        F.when(any_views, round_half_up("y", 4)).alias("youtube_norm"),
-        F.coalesce("platforms_hit", F.lit(0)).cast("int").alias("platforms_hit"),
-        F.array_join(F.coalesce("platforms", F.array().cast("array<string>")), "|").alias("platforms"),
-        "youtube_video_id",
-    )
+def _hot_order() -> list[Column]:
+    return [F.col("hot_score").desc(), F.col("chart_delta").desc(), F.col("artist_name_en").asc_nulls_first(),
+            F.col("track_name").asc_nulls_first(), F.col("track_id").asc()]
 
 
+TOP_COLUMNS = ["rank", "track_id", "artist_name_en", "track_name", "agency", "sub_agency", "score", "chart_points",
+               "chart_norm", "youtube_views", "youtube_norm", "platforms_hit", "platforms", "youtube_video_id"]
 HOT_COLUMNS = ["rank", "track_id", "artist_name_en", "track_name", "agency", "sub_agency", "score", "chart_delta",
                "chart_recent", "chart_prev", "is_new_hits", "youtube_views", "youtube_likes", "youtube_comments",
                "platforms_hit", "platforms", "youtube_video_id"]
 
 
-def hot_songs_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20, days=3) -> DataFrame:
-    """HOT lists per as-of day: 70% normalised three-day gain with new-entry and
-    rank-move bonuses, 30% normalised video engagement."""
-    master = active_master(track_master)
-    recent = track_momentum(spark, points, resolution, start, end, days, 0)
-    prev = track_momentum(spark, points, resolution, start, end, days, days).select(
-        "as_of", "track_id", F.col("chart_points").alias("prev_points"))
-    cands = (recent.join(prev, ["as_of", "track_id"], "full")
-             .join(master.select("track_id", "artist_name_en", "track_name", "agency", "sub_agency"), "track_id", "left")
-             .join(track_video_stats_by_day(spark, videos_raw, track_master, start, end), ["as_of", "track_id"], "left"))
-    recent_pts = F.coalesce("chart_points", F.lit(0))
-    delta = recent_pts - F.coalesce("prev_points", F.lit(0))
-    raw = (delta + F.lit(20) * F.coalesce("is_new_hits", F.lit(0))
-           + F.least(F.coalesce("rank_up", F.lit(0)), F.lit(50)))
-    has_video = F.col("youtube_video_id").isNotNull()
-    views_term = F.when(F.col("youtube_views") == 0, F.lit(1)).otherwise(F.col("youtube_views"))
-    eng = F.when(has_video, F.log1p(F.col("youtube_likes") + F.lit(2) * F.col("youtube_comments"))
-                 + F.lit(0.1) * F.log1p(views_term))
-    cands = (cands.withColumn("chart_recent", recent_pts).withColumn("chart_delta", delta)
-             .withColumn("chart_prev", F.coalesce("prev_points", F.lit(0)))
-             .withColumn("raw", raw).withColumn("eng", eng).withColumn("has_video", has_video))
-    b = _bounds(cands, ["as_of"], F.min("raw").alias("r_lo"), F.max("raw").alias("r_hi"),
-                F.min("eng").alias("e_lo"), F.max("eng").alias("e_hi"),
-                F.max(F.col("has_video").cast("int")).alias("any_video"))
-    s = cands.join(b, "as_of")
-    r = _mm(F.col("raw"), "r_lo", "r_hi")
-    e = F.when(F.col("has_video"), _mm(F.col("eng"), "e_lo", "e_hi")).otherwise(F.lit(0.0))
-    s = (s.withColumn("r", r).withColumn("e", e)
-         .withColumn("score", F.when(F.col("any_video") == 1,
-                                     round_half_up(F.lit(0.7) * F.col("r") + F.lit(0.3) * F.col("e"), 6))
-                     .otherwise(round_half_up(F.col("r"), 6)))
-         .where(~((F.col("chart_recent") <= 0) & (F.col("chart_delta") <= 0) & (F.col("e") <= 0))))
-    w = Window.partitionBy("as_of").orderBy(
-        F.col("score").desc(), F.col("chart_delta").desc(), F.col("artist_name_en").asc_nulls_first(),
-        F.col("track_name").asc_nulls_first(), F.col("track_id").asc())
-    ranked = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(
-        "as_of", F.col("rank").cast("int").alias("rank"), "track_id", "artist_name_en", "track_name", "agency",
-        "sub_agency", "score", F.col("chart_delta").cast("double").alias("chart_delta"),
+def top_rows(scores: DataFrame, n: int) -> DataFrame:
+    t = _ranked(scores, "top_ok", _top_order(), n)
+    return t.select(
+        "as_of", "rank", "track_id", "artist_name_en", "track_name", "agency", "sub_agency",
+        F.col("top_score").alias("score"), round_half_up("chart_points", 1).alias("chart_points"),
+        round_half_up("c", 4).alias("chart_norm"), "youtube_views",
+        F.when(F.col("any_views") == 1, round_half_up("y", 4)).alias("youtube_norm"),
+        F.size("platforms").cast("int").alias("platforms_hit"), F.array_join("platforms", "|").alias("platforms"),
+        "youtube_video_id")
+
+
+def hot_rows(scores: DataFrame, n: int) -> DataFrame:
+    h = _ranked(scores, "hot_ok", _hot_order(), n)
+    return h.select(
+        "as_of", "rank", "track_id", "artist_name_en", "track_name", "agency", "sub_agency",
+        F.col("hot_score").alias("score"), F.col("chart_delta").cast("double").alias("chart_delta"),
         F.col("chart_recent").cast("double").alias("chart_recent"),
-        F.col("chart_prev").cast("double").alias("chart_prev"),
-        F.coalesce("is_new_hits", F.lit(0)).cast("int").alias("is_new_hits"),
+        F.col("chart_prev").cast("double").alias("chart_prev"), F.col("is_new_hits").cast("int").alias("is_new_hits"),
         "youtube_views", "youtube_likes", "youtube_comments",
-        F.coalesce("platforms_hit", F.lit(0)).cast("int").alias("platforms_hit"),
-        F.array_join(F.coalesce("platforms", F.array().cast("array<string>")), "|").alias("platforms"),
-        "youtube_video_id",
-    )
+        F.size("recent_platforms").cast("int").alias("platforms_hit"),
+        F.array_join("recent_platforms", "|").alias("platforms"), "youtube_video_id")
+
+
+def top_songs_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
+    """TOP lists per as-of day: 70% normalised chart points, 30% normalised log views."""
+    return top_rows(song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end), n)
+
+
+def hot_songs_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
+    """HOT lists per as-of day: 70% normalised three-day gain with bonuses, 30%
+    normalised video engagement."""
+    return hot_rows(song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end), n)
 
 
 RANKING_COLUMNS = ["date", "rank_type", "rank", "track_id", "artist_name_en", "track_name", "agency", "sub_agency",
@@ -258,23 +299,35 @@ RANKING_COLUMNS = ["date", "rank_type", "rank", "track_id", "artist_name_en", "t
 
 
 def song_rankings_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
-    """The long ranking fact: TOP and HOT rows per day, tagged by ``rank_type``."""
-    top = top_songs_by_day(spark, points, resolution, track_master, videos_raw, start, end, n)
-    hot = hot_songs_by_day(spark, points, resolution, track_master, videos_raw, start, end, n)
-    t = top.select(F.col("as_of").alias("date"), F.lit("top").alias("rank_type"), "rank", "track_id",
-                   "artist_name_en", "track_name", "agency", "sub_agency", "score", "chart_points",
-                   F.lit(None).cast("double").alias("chart_delta"), "youtube_views", "platforms", "youtube_video_id")
-    h = hot.select(F.col("as_of").alias("date"), F.lit("hot").alias("rank_type"), "rank", "track_id",
-                   "artist_name_en", "track_name", "agency", "sub_agency", "score",
-                   F.lit(None).cast("double").alias("chart_points"), "chart_delta", "youtube_views", "platforms",
-                   "youtube_video_id")
-    return t.unionByName(h)
+    """The long ranking fact: TOP and HOT rows per day, tagged by ``rank_type``.
+
+    Both lists come from one score frame: each track row is ranked twice (one
+    window per list) and emitted once per list it makes."""
+    s = song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end)
+    day = Window.partitionBy("as_of", "top_ok")
+    hday = Window.partitionBy("as_of", "hot_ok")
+    s = s.select("*", F.row_number().over(day.orderBy(*_top_order())).alias("top_rank"),
+                 F.row_number().over(hday.orderBy(*_hot_order())).alias("hot_rank"))
+    top = F.when(F.col("top_ok") & (F.col("top_rank") <= n), F.struct(
+        F.lit("top").alias("rank_type"), F.col("top_rank").cast("int").alias("rank"),
+        F.col("top_score").alias("score"), round_half_up("chart_points", 1).alias("chart_points"),
+        F.lit(None).cast("double").alias("chart_delta"), F.array_join("platforms", "|").alias("platforms")))
+    hot = F.when(F.col("hot_ok") & (F.col("hot_rank") <= n), F.struct(
+        F.lit("hot").alias("rank_type"), F.col("hot_rank").cast("int").alias("rank"),
+        F.col("hot_score").alias("score"), F.lit(None).cast("double").alias("chart_points"),
+        F.col("chart_delta").cast("double").alias("chart_delta"),
+        F.array_join("recent_platforms", "|").alias("platforms")))
+    rows = s.where((F.col("top_ok") & (F.col("top_rank") <= n)) | (F.col("hot_ok") & (F.col("hot_rank") <= n)))
+    rows = rows.select("*", F.explode(F.filter(F.array(top, hot), lambda x: x.isNotNull())).alias("listed"))
+    return rows.select(
+        F.col("as_of").alias("date"), "listed.rank_type", "listed.rank", "track_id", "artist_name_en", "track_name",
+        "agency", "sub_agency", "listed.score", "listed.chart_points", "listed.chart_delta", "youtube_views",
+        "listed.platforms", "youtube_video_id")
 
 
 def song_rankings_history(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
-    """Rankings for every day of the range that has at least one scoring entry in
-    its seven-day window; each day sees only data available on it."""
-    days_df = as_of_days(spark, start, end)
-    active_days = (scoring_entries(points, days_df, start, end, 7).select(F.col("as_of").alias("date")).distinct())
+    """Rankings for every day of the range with at least one scoring entry in its
+    seven-day window; each day sees only data available on it."""
+    active_days = entries_by_day(points, start, end, TOP_DAYS).select(F.col("as_of").alias("date")).distinct()
     ranks = song_rankings_by_day(spark, points, resolution, track_master, videos_raw, start, end, n)
     return ranks.join(F.broadcast(active_days), "date", "left_semi")

@@ -45,10 +45,12 @@ def selection_order(c: str = "selection") -> Column:
 
 
 def video_snapshot(videos_raw: DataFrame, as_of: str) -> DataFrame:
-    """Video rows of the newest date on or before ``as_of``; NULL counters as 0."""
-    v = video_upsert(videos_raw).where(F.col("date") <= F.lit(as_of).cast("date"))
-    latest = v.agg(F.max("date").alias("date"))
-    v = v.join(F.broadcast(latest), "date", "left_semi")
+    """Video rows of the newest date on or before ``as_of``, reduced as in the video
+    upsert; NULL counters as 0.  The day is chosen before the reduction (its key
+    includes the date), so only that day's rows are reduced."""
+    raw = videos_raw.where(F.col("date") <= F.lit(as_of).cast("date"))
+    latest = raw.agg(F.max("date").alias("date"))
+    v = video_upsert(raw.join(F.broadcast(latest), "date", "left_semi"))
     return (v.withColumn("view_count", F.coalesce("view_count", F.lit(0)))
              .withColumn("like_count", F.coalesce("like_count", F.lit(0)))
              .withColumn("comment_count", F.coalesce("comment_count", F.lit(0))))

@@ -18,7 +18,7 @@ AGENCY_INDEX_KEEP_RANK = 7
 def track_momentum(spark: SparkSession, folder: str, as_of: str | None = None, days: int = 7) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    m = scoring.track_momentum(spark, points(t), resolution(t), d, d, days)
+    m = scoring.track_momentum(points(t), resolution(t), d, d, days)
     return m.drop("as_of")
 
 
@@ -75,14 +75,14 @@ def _other_pool(t):
 def pool_artist_momentum(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    m = index.pool_momentum_by_day(spark, points(t), _other_pool(t), d, d)
+    m = index.pool_momentum_by_day(points(t), _other_pool(t), d, d)
     return m.select("artist_name", "chart_momentum_raw", "platforms_hit")
 
 
 def pool_composite_score(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    c = index.pool_composite_by_day(spark, points(t), _other_pool(t), t.artist_snapshots, d, d)
+    c = index.pool_composite_by_day(points(t), _other_pool(t), t.artist_snapshots, d, d)
     return c.drop("pool", "as_of")
 
 
@@ -92,7 +92,7 @@ def _history(spark, folder, pools_filter, n, keep_rank, start=None, end=None):
     pools = index.pool_members_by_agency(t.artist_roster)
     if pools_filter is not None:
         pools = pools.where(F.col("pool") == pools_filter)
-    hist = index.index_history_by_pool(spark, points(t), pools, t.artist_snapshots, lo, hi, n, keep_rank)
+    hist = index.index_history_by_pool(points(t), pools, t.artist_snapshots, lo, hi, n, keep_rank)
     return t, pools, lo, hi, hist
 
 
