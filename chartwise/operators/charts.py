@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import minmax_normalize, round_half_up
 from chartwise.functions.text import clean, parse_int, parse_slash_or_dash_date
-from chartwise.operators.upsert import FEED_COLUMNS, daily_chart_upsert, feed_order, feed_typed
+from chartwise.operators.upsert import FEED_COLUMNS, daily_chart_upsert, feed_order, feed_typed, latest_per_key
 
 # A weekly edition counts for as-of days until this many newer editions exist.
 WEEKLY_EDITIONS = 2
@@ -31,16 +31,14 @@ def feed_current(feed_raw: DataFrame) -> DataFrame:
     """Current storefront entries in one pass: per (date, country, rank) the upsert
     winner, plus each distinct unranked row once (its load time ignored).
 
-    Unranked rows are partitioned by their whole content, so one window over one
+    Unranked rows are grouped by their whole content, so one aggregation over one
     scan yields both parts."""
     typed = feed_typed(feed_raw).where(F.col("date").isNotNull() & F.col("country").isNotNull())
     content = [c for c in FEED_COLUMNS if c not in ("date", "country", "rank", "loaded_at")]
-    unranked_key = F.when(F.col("rank").isNull(), F.struct(*content))
-    rest = [F.col(c).desc_nulls_last() for c in content]
-    w = Window.partitionBy("date", "country", "rank", unranked_key).orderBy(*feed_order(), *rest)
-    return (typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .withColumn("loaded_at", F.when(F.col("rank").isNotNull(), F.col("loaded_at")))
-            .select(*FEED_COLUMNS))
+    typed = typed.withColumn("_unranked", F.when(F.col("rank").isNull(), F.struct(*content)))
+    current = latest_per_key(typed, ["date", "country", "rank", "_unranked"], feed_order())
+    return current.withColumn("loaded_at", F.when(F.col("rank").isNotNull(), F.col("loaded_at"))) \
+                  .select(*FEED_COLUMNS)
 
 
 def weekly_current(weekly_raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ reduction to a stored fact plus a new batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,14 +25,16 @@ def clean_strings(df: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``order``, then by all remaining columns.
+    """One row per ``keys``: the greatest by ``order``, then by all remaining columns.
 
-    A window partitioned by the key; the shuffle is on the key, so no single task
-    holds more than one key's rows.
+    ``order`` lists "greater wins" expressions (NULL loses; negate a column where the
+    smaller value wins).  This is an aggregation (``max_by`` over the row), so rows
+    are pre-reduced on the map side before the shuffle on the key: a key with a
+    huge number of repeated loads never reaches one task whole.
     """
-    rest = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*order, *rest)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rest = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order, *[F.col(c) for c in rest]))
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[F.col("_best")[c].alias(c) for c in rest])
 
 
 def reject_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -52,8 +54,7 @@ SNAPSHOT_KEYS = ["date", "agency", "artist_name"]
 
 
 def snapshot_order() -> list[Column]:
-    return [F.col("loaded_at").desc_nulls_last(), F.col("youtube_subscribers").desc_nulls_last(),
-            F.col("youtube_total_views").desc_nulls_last()]
+    return [F.col("loaded_at"), F.col("youtube_subscribers"), F.col("youtube_total_views")]
 
 
 def snapshot_typed(raw: DataFrame) -> DataFrame:
@@ -75,8 +76,7 @@ FEED_KEYS = ["date", "country", "rank"]
 
 
 def feed_order() -> list[Column]:
-    return [F.col("loaded_at").desc_nulls_last(), F.col("apple_track_id").desc_nulls_last(),
-            F.col("track_name").desc_nulls_last()]
+    return [F.col("loaded_at"), F.col("apple_track_id"), F.col("track_name")]
 
 
 def feed_typed(raw: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ DAILY_KEYS = ["chart_id", "date", "line_track_id"]
 
 
 def daily_order() -> list[Column]:
-    return [F.col("loaded_at").desc_nulls_last(), F.col("rank").asc_nulls_last()]
+    return [F.col("loaded_at"), -F.col("rank")]
 
 
 def daily_typed(raw: DataFrame) -> DataFrame:
@@ -130,8 +130,7 @@ VIDEO_KEYS = ["date", "video_id", "selection"]
 
 
 def video_order() -> list[Column]:
-    return [F.col("loaded_at").desc_nulls_last(), F.col("rank").asc_nulls_last(),
-            F.col("view_count").desc_nulls_last()]
+    return [F.col("loaded_at"), -F.col("rank"), F.col("view_count")]
 
 
 def video_upsert(raw: DataFrame) -> DataFrame:
@@ -148,7 +147,7 @@ PRICE_KEYS = ["date", "agency"]
 
 
 def price_order() -> list[Column]:
-    return [F.col("loaded_at").desc_nulls_last(), F.col("volume").desc_nulls_last()]
+    return [F.col("loaded_at"), F.col("volume")]
 
 
 def price_upsert(raw: DataFrame) -> DataFrame:
