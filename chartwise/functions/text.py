@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming: the ASCII controls \t \n \v \f \r,
-# the separators \x1c-\x1f, space, NEL, no-break space, Ogham space, the en/em
-# spaces U+2000-U+200A, line and paragraph separators, narrow no-break space,
+# Code points trimmed as white space (the characters Python's str.strip removes):
+# \t \n \v \f \r, the separators 0x1c-0x1f, space, NEL, no-break space, Ogham
+# space, U+2000-U+200A, line and paragraph separators, narrow no-break space,
 # medium mathematical space and the ideographic space U+3000.
-_WS = r"[\t\n\u000b\f\r\u001c-\u001f \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_EDGE_WS = f"^{_WS}+|{_WS}+$"
+WHITE_SPACE = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287,
+               12288]
+_WS_CHARS = "".join(chr(c) for c in WHITE_SPACE)
 
 
 def col_of(c) -> Column:
@@ -19,7 +20,7 @@ def col_of(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Trim Unicode white space from both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    return F.btrim(col_of(c), F.lit(_WS_CHARS))
 
 
 def clean(c) -> Column:

@@ -12,8 +12,18 @@ TABLES = (
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from ``folder``; column pruning and filters reach the scan.
+
+    A table stored as fewer splits than the cluster has cores (one small file with a
+    single row group) would run all its per-row cleaning in that many tasks, so such
+    a scan is spread round-robin over the default parallelism.  Tables stored as
+    many files are read as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 class Tables:
