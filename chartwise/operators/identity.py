@@ -17,9 +17,14 @@ MASTER_FILE_OF_POOL = "other_agency_master.csv"
 
 # ---------------------------------------------------------------- track keys
 
-def chart_title_pairs(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame) -> DataFrame:
-    """Distinct (artist_name, track_name) over every chart row with a canonical artist."""
+def chart_title_pairs(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame,
+                      since: str | None = None) -> DataFrame:
+    """Distinct (artist_name, track_name) over every chart row with a canonical artist
+    (storefront and genre-chart rows from ``since`` on, when given)."""
     cols = [clean("artist_name_master").alias("artist_name"), clean("track_name").alias("track_name")]
+    if since:
+        feed_raw = feed_raw.where(F.col("date") >= F.lit(since).cast("date"))
+        daily_raw = daily_raw.where(F.col("date") >= F.lit(since).cast("date"))
     rows = (feed_raw.select(*cols).unionByName(daily_raw.select(*cols)).unionByName(weekly_raw.select(*cols)))
     return rows.where(F.col("artist_name").isNotNull()).distinct()
 
@@ -28,9 +33,10 @@ def with_track_keys(df: DataFrame, artist: str = "artist_name", title: str = "tr
     return df.withColumn("artist_key", match_key(artist)).withColumn("title_key", match_key(title))
 
 
-def chart_track_keys(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame) -> DataFrame:
+def chart_track_keys(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame,
+                     since: str | None = None) -> DataFrame:
     """Match keys and the hashed track ID of every distinct charted artist and title."""
-    keyed = with_track_keys(chart_title_pairs(feed_raw, daily_raw, weekly_raw))
+    keyed = with_track_keys(chart_title_pairs(feed_raw, daily_raw, weekly_raw, since))
     return keyed.withColumn("track_id", hashed_track_id("artist_key", "title_key")).select(
         "artist_name", "track_name", "artist_key", "title_key", "track_id")
 
@@ -53,25 +59,22 @@ def resolve_tracks(keys: DataFrame, master: DataFrame) -> DataFrame:
     1) equal artist and title keys (smallest track_id), 2) the first master track of
     the same artist key, in (agency, artist, title, track_id) order, whose title key
     contains or is contained in the pair's (both at least 4 characters), 3) the pair's
-    own hashed ID.  Joins are on the artist key, so the containment test only runs
-    within one artist; pairs are distinct before they are joined.
+    own hashed ID.  One left join on the artist key (never the empty key) and one
+    aggregation per pair: the containment test only runs within one artist, and the
+    pairs are distinct before they are joined.
     """
+    m = master.select(F.col("track_id").alias("m_track_id"), "agency", "artist_name_en", "m_artist_key",
+                      "m_title_key", F.col("track_name").alias("m_track_name"))
     k = keys.select("artist_name", "track_name", "artist_key", "title_key", F.col("track_id").alias("hashed_id"))
-    m = master.select("track_id", "agency", "artist_name_en", "track_name", "m_artist_key", "m_title_key") \
-              .withColumnRenamed("track_name", "m_track_name")
-    nonempty = F.col("artist_key") != ""
-    exact = (k.where(nonempty).join(m, (F.col("artist_key") == F.col("m_artist_key"))
-                                   & (F.col("title_key") == F.col("m_title_key")))
-             .groupBy("artist_name", "track_name").agg(F.min("track_id").alias("exact_id")))
-    contain_cond = ((F.col("artist_key") == F.col("m_artist_key"))
-                    & (F.length("title_key") >= 4) & (F.length("m_title_key") >= 4)
-                    & (F.col("m_title_key").contains(F.col("title_key")) | F.col("title_key").contains(F.col("m_title_key"))))
-    contained = (k.where(nonempty).join(m, contain_cond)
-                 .groupBy("artist_name", "track_name")
-                 .agg(F.min_by("track_id", F.struct("agency", "artist_name_en", "m_track_name", "track_id"))
-                      .alias("contain_id")))
-    out = (k.join(exact, ["artist_name", "track_name"], "left")
-           .join(contained, ["artist_name", "track_name"], "left"))
+    j = k.join(m, (F.col("artist_key") == F.col("m_artist_key")) & (F.col("artist_key") != ""), "left")
+    exact = (F.col("title_key") == F.col("m_title_key"))
+    contains = ((F.length("title_key") >= 4) & (F.length("m_title_key") >= 4)
+                & (F.col("m_title_key").contains(F.col("title_key")) | F.col("title_key").contains(F.col("m_title_key"))))
+    order = F.struct("agency", "artist_name_en", "m_track_name", F.col("m_track_id").alias("tid"))
+    out = j.groupBy("artist_name", "track_name").agg(
+        F.first("hashed_id").alias("hashed_id"),
+        F.min(F.when(exact, F.col("m_track_id"))).alias("exact_id"),
+        F.min(F.when(contains, order))["tid"].alias("contain_id"))
     return out.select(
         "artist_name", "track_name",
         F.coalesce("exact_id", "contain_id", "hashed_id").alias("track_id"),
@@ -81,8 +84,10 @@ def resolve_tracks(keys: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def chart_track_resolution(feed_raw, daily_raw, weekly_raw, track_master) -> DataFrame:
-    return resolve_tracks(chart_track_keys(feed_raw, daily_raw, weekly_raw), active_master(track_master))
+def chart_track_resolution(feed_raw, daily_raw, weekly_raw, track_master, since: str | None = None) -> DataFrame:
+    """Resolution of every charted pair (from ``since`` on for the daily charts, when given:
+    a pair resolves the same way whatever other pairs exist)."""
+    return resolve_tracks(chart_track_keys(feed_raw, daily_raw, weekly_raw, since), active_master(track_master))
 
 
 # ---------------------------------------------------------------- observed IDs

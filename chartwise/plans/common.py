@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,19 @@ def resolve_range(t: Tables, start: str | None, end: str | None) -> tuple[str, s
     return start or lo, end or hi
 
 
-def points(t: Tables):
-    """Ranked current entries of every chart with their rank points."""
-    return charts.rank_points(charts.chart_entries(t.feed_chart, t.daily_chart, t.weekly_chart))
+def window_start(start: str, span: int = 7) -> str:
+    """First chart day a look-back of ``span`` days ending on ``start`` can read."""
+    return str(datetime.date.fromisoformat(start) - datetime.timedelta(days=span - 1))
+
+
+def points(t: Tables, since: str | None = None):
+    """Ranked current entries of every chart with their rank points (storefront and
+    genre-chart days from ``since`` on, when given)."""
+    return charts.rank_points(charts.chart_entries(t.feed_chart, t.daily_chart, t.weekly_chart, since))
 
 
-def resolution(t: Tables):
-    return identity.chart_track_resolution(t.feed_chart, t.daily_chart, t.weekly_chart, t.track_master)
+def resolution(t: Tables, since: str | None = None):
+    return identity.chart_track_resolution(t.feed_chart, t.daily_chart, t.weekly_chart, t.track_master, since)
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:

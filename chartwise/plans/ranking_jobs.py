@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators import index, scoring
-from chartwise.plans.common import points, resolution, resolve_as_of, resolve_range, tables
+from chartwise.plans.common import points, resolution, resolve_as_of, resolve_range, tables, window_start
 
 INDEX_N = 15
 INDEX_KEEP_RANK = 17
@@ -18,7 +18,8 @@ AGENCY_INDEX_KEEP_RANK = 7
 def track_momentum(spark: SparkSession, folder: str, as_of: str | None = None, days: int = 7) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    m = scoring.track_momentum(points(t), resolution(t), d, d, days)
+    since = window_start(d, days)
+    m = scoring.track_momentum(points(t, since), resolution(t, since), d, d, days)
     return m.drop("as_of")
 
 
@@ -31,30 +32,34 @@ def top_songs(spark: SparkSession, folder: str, as_of: str | None = None, n: int
     """The flagship TOP list for one day."""
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    return scoring.top_songs_by_day(spark, points(t), resolution(t), t.track_master, t.video_selections,
+    since = window_start(d)
+    return scoring.top_songs_by_day(spark, points(t, since), resolution(t, since), t.track_master, t.video_selections,
                                     d, d, n).drop("as_of")
 
 
 def hot_songs(spark: SparkSession, folder: str, as_of: str | None = None, n: int = 20) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    return scoring.hot_songs_by_day(spark, points(t), resolution(t), t.track_master, t.video_selections,
+    since = window_start(d)
+    return scoring.hot_songs_by_day(spark, points(t, since), resolution(t, since), t.track_master, t.video_selections,
                                     d, d, n).drop("as_of")
 
 
 def song_rankings_daily(spark: SparkSession, folder: str, as_of: str | None = None, n: int = 20) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    return scoring.song_rankings_by_day(spark, points(t), resolution(t), t.track_master, t.video_selections,
-                                        d, d, n)
+    since = window_start(d)
+    return scoring.song_rankings_by_day(spark, points(t, since), resolution(t, since), t.track_master,
+                                        t.video_selections, d, d, n)
 
 
 def song_rankings_history(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
                           n: int = 20) -> DataFrame:
     t = tables(spark, folder)
     lo, hi = resolve_range(t, start, end)
-    return scoring.song_rankings_history(spark, points(t), resolution(t), t.track_master, t.video_selections,
-                                         lo, hi, n)
+    since = window_start(lo)
+    return scoring.song_rankings_history(spark, points(t, since), resolution(t, since), t.track_master,
+                                         t.video_selections, lo, hi, n)
 
 
 def latest_song_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +80,14 @@ def _other_pool(t):
 def pool_artist_momentum(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    m = index.pool_momentum_by_day(points(t), _other_pool(t), d, d)
+    m = index.pool_momentum_by_day(points(t, window_start(d)), _other_pool(t), d, d)
     return m.select("artist_name", "chart_momentum_raw", "platforms_hit")
 
 
 def pool_composite_score(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    c = index.pool_composite_by_day(points(t), _other_pool(t), t.artist_snapshots, d, d)
+    c = index.pool_composite_by_day(points(t, window_start(d)), _other_pool(t), t.artist_snapshots, d, d)
     return c.drop("pool", "as_of")
 
 
@@ -92,7 +97,8 @@ def _history(spark, folder, pools_filter, n, keep_rank, start=None, end=None):
     pools = index.pool_members_by_agency(t.artist_roster)
     if pools_filter is not None:
         pools = pools.where(F.col("pool") == pools_filter)
-    hist = index.index_history_by_pool(points(t), pools, t.artist_snapshots, lo, hi, n, keep_rank)
+    hist = index.index_history_by_pool(points(t, window_start(lo)), pools, t.artist_snapshots, lo, hi, n,
+                                       keep_rank)
     return t, pools, lo, hi, hist
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwise.operators import media, metrics, videos
-from chartwise.plans.common import points, resolve_as_of, tables
+from chartwise.plans.common import points, resolve_as_of, tables, window_start
 
 
 def artist_snapshot_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,8 @@ def power_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def three_layer_score(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
-    return metrics.three_layer_score(t.artist_snapshots, videos.video_snapshot(t.video_selections, d), points(t), d)
+    return metrics.three_layer_score(t.artist_snapshots, videos.video_snapshot(t.video_selections, d),
+                                     points(t, window_start(d)), d)
 
 
 def artist_image_choice(spark: SparkSession, folder: str) -> DataFrame:
