@@ -203,7 +203,9 @@ ct AS (SELECT k.artist_name, k.track_name,
        GROUP BY ALL)
 SELECT k.artist_name, k.track_name, coalesce(exact_id, contain_id, k.track_id) AS track_id,
        CASE WHEN exact_id IS NOT NULL THEN 'exact' WHEN contain_id IS NOT NULL THEN 'contains' ELSE 'hashed' END AS how
-FROM k LEFT JOIN ex USING (artist_name, track_name) LEFT JOIN ct USING (artist_name, track_name)"""
+FROM k
+LEFT JOIN ex ON ex.artist_name = k.artist_name AND ex.track_name IS NOT DISTINCT FROM k.track_name
+LEFT JOIN ct ON ct.artist_name = k.artist_name AND ct.track_name IS NOT DISTINCT FROM k.track_name"""
 
 ARTIST_SNAPSHOT_LAG_SQL = f"""
 SELECT date, agency, artist_name, youtube_subscribers, youtube_total_views,
