@@ -418,8 +418,239 @@ SELECT date, trade_date, agency, ticker, market, exchange, yahoo_symbol, currenc
        loaded_at
 FROM r WHERE rn = 1"""
 
+
+SCORING_ENTRIES = f"""
+SELECT * FROM ({CHART_RANK_POINTS_SQL})
+WHERE artist_name IS NOT NULL AND track_name IS NOT NULL AND (
+  (label IN ('apple_jp', 'apple_kr', 'line') AND date BETWEEN DATE '{{as_of}}' - {{days}} + 1 AND DATE '{{as_of}}')
+  OR (label = 'spaceshower' AND date IN (
+      SELECT chart_date FROM (SELECT DISTINCT chart_date FROM ({WEEKLY_CURRENT})
+                              WHERE chart_date IS NOT NULL AND chart_date <= DATE '{{as_of}}')
+      ORDER BY chart_date DESC LIMIT 2)))"""
+
+_MOMENTUM = f"""
+SELECT r.track_id, sum(e.points)::BIGINT AS chart_points, list_sort(list_distinct(list(e.label))) AS platforms,
+       CAST(count(DISTINCT e.label) AS INTEGER) AS platforms_hit,
+       CAST(count(*) FILTER (WHERE e.label = 'line' AND e.is_new) AS INTEGER) AS is_new_hits,
+       coalesce(sum(e.rank_variation) FILTER (WHERE e.label = 'line' AND e.rank_variation > 0), 0)::BIGINT AS rank_up
+FROM ({SCORING_ENTRIES}) e JOIN ({CHART_TRACK_RESOLUTION_SQL}) r USING (artist_name, track_name)
+GROUP BY r.track_id"""
+
+TRACK_MOMENTUM_SQL = _MOMENTUM.replace("{days}", "7")
+
+_MASTER_NAMES = f"""
+SELECT {_c('track_id')} AS track_id, {_c('agency')} AS agency, {_c('sub_agency')} AS sub_agency,
+       {_c('artist_name_en')} AS artist_name_en, {_c('track_name')} AS track_name,
+       {_c('youtube_video_id')} AS youtube_video_id, {_key('track_name')} AS m_title_key
+FROM track_master WHERE {_c('status')} IS NULL OR lower({_c('status')}) = 'active'"""
+
+TRACK_VIDEO_STATS_SQL = f"""
+WITH s AS ({VIDEO_SNAPSHOT}), m AS ({_MASTER_NAMES}),
+v AS (SELECT DISTINCT video_id, artist_name, {_key('title')} AS vkey FROM s),
+c AS (SELECT v.video_id, m.track_id, 0 AS rule, m.agency, m.artist_name_en, m.track_name
+      FROM v JOIN m ON m.youtube_video_id = v.video_id
+      UNION ALL
+      SELECT v.video_id, m.track_id, 1, m.agency, m.artist_name_en, m.track_name
+      FROM v JOIN m ON m.artist_name_en = v.artist_name AND m.m_title_key <> '' AND contains(v.vkey, m.m_title_key)),
+a AS (SELECT video_id, track_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY rule, agency NULLS FIRST,
+               artist_name_en NULLS FIRST, track_name NULLS FIRST, track_id) AS rn FROM c) WHERE rn = 1),
+j AS (SELECT a.track_id, s.video_id, s.view_count, s.like_count, s.comment_count FROM s JOIN a USING (video_id))
+SELECT track_id, video_id AS youtube_video_id, view_count AS youtube_views, like_count AS youtube_likes,
+       comment_count AS youtube_comments
+FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY view_count DESC, video_id, like_count DESC,
+                                   comment_count DESC) AS rn FROM j)
+WHERE rn = 1"""
+
+TOP_SONGS_SQL = f"""
+WITH mom AS ({TRACK_MOMENTUM_SQL}), m AS ({_MASTER_NAMES}), vs AS ({TRACK_VIDEO_STATS_SQL}),
+cand AS (SELECT track_id FROM mom UNION SELECT track_id FROM m),
+c AS (SELECT cand.track_id, coalesce(mom.chart_points, 0) AS cp, coalesce(mom.platforms, []) AS platforms,
+             coalesce(mom.platforms_hit, 0) AS platforms_hit, m.artist_name_en, m.track_name, m.agency, m.sub_agency,
+             vs.youtube_views, vs.youtube_video_id
+      FROM cand LEFT JOIN mom USING (track_id) LEFT JOIN m USING (track_id) LEFT JOIN vs USING (track_id)),
+b AS (SELECT min(cp) AS clo, max(cp) AS chi, min(ln(1 + youtube_views)) FILTER (WHERE youtube_views > 0) AS ylo,
+             max(ln(1 + youtube_views)) FILTER (WHERE youtube_views > 0) AS yhi,
+             coalesce(bool_or(youtube_views > 0), FALSE) AS anyv FROM c),
+n AS (SELECT c.*, b.anyv,
+             CASE WHEN chi = clo THEN 0.0 ELSE (cp - clo)::DOUBLE / (chi - clo) END AS cn,
+             CASE WHEN youtube_views > 0 THEN
+                  CASE WHEN yhi = ylo THEN 0.0 ELSE (ln(1 + youtube_views) - ylo) / (yhi - ylo) END
+                  ELSE 0.0 END AS yn
+      FROM c, b),
+t AS (SELECT *, CASE WHEN anyv THEN {_round('0.7 * cn + 0.3 * yn', 6)} ELSE {_round('cn', 6)} END AS score
+      FROM n WHERE NOT (cp <= 0 AND yn <= 0))
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC, cp DESC, artist_name_en NULLS FIRST, track_name NULLS FIRST,
+                                 track_id) AS INTEGER) AS rank,
+         track_id, artist_name_en, track_name, agency, sub_agency, score, {_round('cp', 1)} AS chart_points,
+         {_round('cn', 4)} AS chart_norm, youtube_views, CASE WHEN anyv THEN {_round('yn', 4)} END AS youtube_norm,
+         platforms_hit, array_to_string(platforms, '|') AS platforms, youtube_video_id
+  FROM t) WHERE rank <= 20"""
+
+_HOT_PREV_ENTRIES = SCORING_ENTRIES.replace(
+    "date BETWEEN DATE '{as_of}' - {days} + 1 AND DATE '{as_of}'",
+    "date BETWEEN DATE '{as_of}' - 5 AND DATE '{as_of}' - 3")
+_HOT_PREV = _MOMENTUM.replace(SCORING_ENTRIES, _HOT_PREV_ENTRIES)
+
+HOT_SONGS_SQL = f"""
+WITH r AS ({_MOMENTUM.replace("{days}", "3")}), p AS ({_HOT_PREV}), m AS ({_MASTER_NAMES}),
+vs AS ({TRACK_VIDEO_STATS_SQL}),
+c AS (SELECT coalesce(r.track_id, p.track_id) AS track_id, coalesce(r.chart_points, 0) AS recent,
+             coalesce(p.chart_points, 0) AS prev, coalesce(r.is_new_hits, 0) AS is_new_hits,
+             coalesce(r.rank_up, 0) AS rank_up, coalesce(r.platforms, []) AS platforms,
+             coalesce(r.platforms_hit, 0) AS platforms_hit
+      FROM r FULL OUTER JOIN p ON r.track_id = p.track_id),
+d AS (SELECT c.*, recent - prev AS delta, recent - prev + 20 * is_new_hits + least(rank_up, 50) AS raw,
+             m.artist_name_en, m.track_name, m.agency, m.sub_agency, vs.youtube_views, vs.youtube_likes,
+             vs.youtube_comments, vs.youtube_video_id,
+             CASE WHEN vs.youtube_video_id IS NOT NULL THEN
+                  ln(1 + vs.youtube_likes + 2 * vs.youtube_comments)
+                  + 0.1 * ln(1 + CASE WHEN vs.youtube_views = 0 THEN 1 ELSE vs.youtube_views END) END AS eng
+      FROM c LEFT JOIN m USING (track_id) LEFT JOIN vs USING (track_id)),
+b AS (SELECT min(raw) AS rlo, max(raw) AS rhi, min(eng) AS elo, max(eng) AS ehi,
+             coalesce(bool_or(youtube_video_id IS NOT NULL), FALSE) AS anyv FROM d),
+n AS (SELECT d.*, b.anyv, CASE WHEN rhi = rlo THEN 0.0 ELSE (raw - rlo)::DOUBLE / (rhi - rlo) END AS rn_,
+             CASE WHEN eng IS NULL OR ehi = elo THEN 0.0 ELSE (eng - elo) / (ehi - elo) END AS en
+      FROM d, b),
+t AS (SELECT *, CASE WHEN anyv THEN {_round('0.7 * rn_ + 0.3 * en', 6)} ELSE {_round('rn_', 6)} END AS score
+      FROM n WHERE NOT (recent <= 0 AND delta <= 0 AND en <= 0))
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC, delta DESC, artist_name_en NULLS FIRST,
+                                 track_name NULLS FIRST, track_id) AS INTEGER) AS rank,
+         track_id, artist_name_en, track_name, agency, sub_agency, score, delta::DOUBLE AS chart_delta,
+         recent::DOUBLE AS chart_recent, prev::DOUBLE AS chart_prev, is_new_hits, youtube_views, youtube_likes,
+         youtube_comments, platforms_hit, array_to_string(platforms, '|') AS platforms, youtube_video_id
+  FROM t) WHERE rank <= 20"""
+
+STOREFRONT_TOP_TRACKS_SQL = f"""
+WITH e AS (SELECT * FROM ({CHART_RANK_POINTS_SQL})
+           WHERE starts_with(label, 'apple_') AND date BETWEEN DATE '{{as_of}}' - 6 AND DATE '{{as_of}}'),
+g AS (SELECT chart_id AS country, external_track_id AS apple_track_id, sum(points)::BIGINT AS points,
+             CAST(count(DISTINCT date) AS INTEGER) AS days_on_chart, min(rank) AS best_rank,
+             arg_max_null(track_name, [epoch_us(date::TIMESTAMP), -rank]) AS track_name
+      FROM e GROUP BY ALL),
+l AS (SELECT chart_id AS country, external_track_id AS apple_track_id,
+             arg_max_null(artist_name_local, [epoch_us(date::TIMESTAMP), -rank]) AS artist_name_local
+      FROM (SELECT e.*, f.artist_name_local FROM e JOIN ({FEED_CURRENT}) f
+            ON f.date = e.date AND f.country = e.chart_id AND f.rank = e.rank) GROUP BY ALL),
+b AS (SELECT country, min(points) AS lo, max(points) AS hi FROM g GROUP BY country)
+SELECT * FROM (
+  SELECT g.country, CAST(row_number() OVER (PARTITION BY g.country ORDER BY points DESC, best_rank,
+                                            g.apple_track_id NULLS FIRST) AS INTEGER) AS rank,
+         g.apple_track_id, track_name, artist_name_local, points, days_on_chart, best_rank,
+         {_round('CASE WHEN hi = lo THEN 0.0 ELSE (points - lo)::DOUBLE / (hi - lo) END', 6)} AS score
+  FROM g JOIN b USING (country)
+  LEFT JOIN l ON l.country = g.country AND l.apple_track_id IS NOT DISTINCT FROM g.apple_track_id)
+WHERE rank <= 20"""
+
+_POOL = f"""
+SELECT {_c('artist_name_en')} AS artist_name, max({_c('sub_agency')}) AS sub_agency FROM artist_roster
+WHERE {_c('agency')} = 'OTHER' AND {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(')
+GROUP BY 1"""
+
+POOL_ARTIST_MOMENTUM_SQL = f"""
+WITH e AS ({SCORING_ENTRIES.replace("{days}", "7")}),
+a AS (SELECT artist_name, sum(points) AS pts, count(DISTINCT label) AS hits FROM e GROUP BY artist_name)
+SELECT p.artist_name, coalesce(a.pts, 0)::BIGINT AS chart_momentum_raw, CAST(coalesce(a.hits, 0) AS INTEGER) AS platforms_hit
+FROM ({_POOL}) p LEFT JOIN a USING (artist_name)"""
+
+POOL_COMPOSITE_SCORE_SQL = f"""
+WITH m AS ({POOL_ARTIST_MOMENTUM_SQL}), p AS ({_POOL}),
+s AS (SELECT artist_name, youtube_subscribers FROM ({SNAPSHOT_UPSERT_SQL})
+      WHERE date = DATE '{{as_of}}' AND agency = 'OTHER'),
+j AS (SELECT m.*, p.sub_agency, s.youtube_subscribers, ln(1 + coalesce(s.youtube_subscribers, 0)) AS ls
+      FROM m JOIN p USING (artist_name) LEFT JOIN s USING (artist_name)),
+b AS (SELECT min(chart_momentum_raw) AS mlo, max(chart_momentum_raw) AS mhi, min(ls) AS slo, max(ls) AS shi,
+             bool_or(coalesce(youtube_subscribers, 0) > 0) AS anys FROM j),
+n AS (SELECT j.*, b.anys, CASE WHEN mhi = mlo THEN 0.0 ELSE (chart_momentum_raw - mlo)::DOUBLE / (mhi - mlo) END AS mn,
+             CASE WHEN shi = slo THEN 0.0 ELSE (ls - slo) / (shi - slo) END AS sn FROM j, b),
+t AS (SELECT *, CASE WHEN anys THEN {_round('0.7 * mn + 0.3 * sn', 6)} ELSE {_round('mn', 6)} END AS score FROM n)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, platforms_hit DESC, artist_name) AS INTEGER) AS rank,
+       artist_name, sub_agency, score, {_round('chart_momentum_raw', 1)} AS chart_momentum_raw,
+       {_round('mn', 4)} AS chart_momentum_norm, CASE WHEN anys THEN {_round('sn', 4)} END AS youtube_subs_norm,
+       platforms_hit, youtube_subscribers
+FROM t"""
+
+VIDEO_COUNTER_DELTAS_SQL = f"""
+WITH d AS (SELECT date, video_id, max(view_count) AS v, max(like_count) AS l, max(comment_count) AS c
+           FROM ({VIDEO_UPSERT_SQL}) GROUP BY date, video_id)
+SELECT a.date, a.video_id, a.v AS view_count, a.v - b.v AS views_delta_7d, a.v - c.v AS views_delta_28d,
+       a.l - b.l AS likes_delta_7d, a.l - c.l AS likes_delta_28d, a.c - b.c AS comments_delta_7d,
+       a.c - c.c AS comments_delta_28d
+FROM d a LEFT JOIN d b ON b.video_id = a.video_id AND b.date = a.date - 7
+LEFT JOIN d c ON c.video_id = a.video_id AND c.date = a.date - 28"""
+
+VIDEO_ENGAGEMENT_RATES_SQL = f"""
+SELECT date, video_id,
+       CASE WHEN views_delta_7d <> 0 THEN likes_delta_7d::DOUBLE / views_delta_7d END AS like_rate_7d,
+       CASE WHEN views_delta_7d <> 0 THEN comments_delta_7d::DOUBLE / views_delta_7d END AS comment_rate_7d,
+       CASE WHEN views_delta_7d <> 0 THEN (likes_delta_7d + comments_delta_7d)::DOUBLE / views_delta_7d END
+         AS engagement_rate_7d
+FROM ({VIDEO_COUNTER_DELTAS_SQL})"""
+
+THRESHOLD_ALERTS_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN wikipedia_pv_ja IS NULL AND wikipedia_pv_en IS NULL THEN NULL
+                          ELSE coalesce(wikipedia_pv_ja, 0) + coalesce(wikipedia_pv_en, 0) END AS pv
+           FROM ({SNAPSHOT_UPSERT_SQL})),
+g AS (SELECT *, youtube_subscribers - lag(youtube_subscribers) OVER w AS growth,
+             lag(youtube_subscribers) OVER w AS prev_subs FROM s
+      WINDOW w AS (PARTITION BY agency, artist_name ORDER BY date)),
+h AS (SELECT *, avg(growth) OVER w AS past_mean, count(growth) OVER w AS past_n,
+             last_value(pv IGNORE NULLS) OVER w AS prev_pv FROM g
+      WINDOW w AS (PARTITION BY agency, artist_name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT date, agency, artist_name, 'milestone' AS alert,
+       (floor(youtube_subscribers / 1000000) * 1000000)::BIGINT AS value
+FROM h WHERE floor(youtube_subscribers / 1000000) > floor(prev_subs / 1000000)
+UNION ALL
+SELECT date, agency, artist_name, 'growth_spike', growth::BIGINT
+FROM h WHERE growth > 0 AND past_n >= 1 AND past_mean > 0 AND growth >= 2 * past_mean
+UNION ALL
+SELECT date, agency, artist_name, 'pageview_surge', pv::BIGINT
+FROM h WHERE pv IS NOT NULL AND prev_pv > 0 AND pv >= 3 * prev_pv"""
+
+POWER_PRICE_CORRELATION_SQL = f"""
+WITH p AS ({PRICE_UPSERT_SQL}),
+c AS (SELECT agency, trade_date, close FROM (
+        SELECT *, row_number() OVER (PARTITION BY agency, trade_date ORDER BY date DESC, loaded_at DESC NULLS LAST) AS rn
+        FROM p WHERE trade_date IS NOT NULL) WHERE rn = 1),
+w AS (SELECT date AS trade_date, agency, youtube_subscribers::DOUBLE AS power FROM ({AGENCY_POWER_DAILY_SQL})),
+pr AS (SELECT c.agency, c.close, w.power FROM c JOIN w USING (agency, trade_date)
+       WHERE w.power IS NOT NULL AND c.close IS NOT NULL),
+st AS (SELECT agency, count(*) AS pairs, covar_pop(power, close) AS cv, stddev_pop(power) AS sp,
+              stddev_pop(close) AS sc FROM pr GROUP BY agency)
+SELECT a.agency, coalesce(st.pairs, 0)::BIGINT AS pairs,
+       CASE WHEN st.pairs >= 2 AND sp > 0 AND sc > 0 THEN cv / (sp * sc) END AS correlation
+FROM (SELECT DISTINCT agency FROM p) a LEFT JOIN st USING (agency)"""
+
+COLLECTION_COMPLETENESS_SQL = f"""
+WITH d AS (SELECT unnest(generate_series(DATE '{{start}}', DATE '{{as_of}}', INTERVAL 1 DAY))::DATE AS date),
+s AS (SELECT date, count(*) AS snapshot_rows, count(youtube_subscribers) AS youtube_filled,
+             count(wikipedia_pv_ja) AS wiki_ja_filled, count(wikipedia_pv_en) AS wiki_en_filled
+      FROM ({SNAPSHOT_UPSERT_SQL}) GROUP BY date),
+v AS (SELECT date, count(*) AS video_rows FROM ({VIDEO_UPSERT_SQL}) GROUP BY date),
+f AS (SELECT date, count(*) AS feed_rows FROM ({FEED_CURRENT}) GROUP BY date),
+l AS (SELECT date, count(*) AS daily_rows FROM ({DAILY_CHART_UPSERT_SQL}) GROUP BY date),
+p AS (SELECT date, count(*) AS price_rows FROM ({PRICE_UPSERT_SQL}) GROUP BY date),
+e AS (SELECT chart_date, count(*) AS n FROM ({WEEKLY_CURRENT}) WHERE chart_date IS NOT NULL GROUP BY chart_date),
+w AS (SELECT d.date, max(e.chart_date) AS weekly_edition FROM d JOIN e ON e.chart_date <= d.date GROUP BY d.date)
+SELECT d.date, snapshot_rows, youtube_filled, wiki_ja_filled, wiki_en_filled, video_rows, feed_rows, daily_rows,
+       price_rows, w.weekly_edition, e.n AS weekly_rows
+FROM d LEFT JOIN s USING (date) LEFT JOIN v USING (date) LEFT JOIN f USING (date) LEFT JOIN l USING (date)
+LEFT JOIN p USING (date) LEFT JOIN w USING (date) LEFT JOIN e ON e.chart_date = w.weekly_edition"""
+
+COLLECTION_ALERTS_SQL = f"""
+WITH c AS ({COLLECTION_COMPLETENESS_SQL})
+SELECT date, 'snapshot' AS signal FROM c WHERE coalesce(snapshot_rows, 0) = 0
+UNION ALL SELECT date, 'feed_chart' FROM c WHERE coalesce(feed_rows, 0) = 0
+UNION ALL SELECT date, 'daily_chart' FROM c WHERE coalesce(daily_rows, 0) = 0
+UNION ALL SELECT date, 'youtube_empty' FROM c WHERE youtube_filled = 0 AND snapshot_rows > 0"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
-AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos"}
+AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
+                 "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
+                 "pool_composite_score", "collection_completeness", "collection_alerts"}
 
 REFERENCE_SQL = {
     "snapshot_upsert": SNAPSHOT_UPSERT_SQL,
@@ -451,10 +682,23 @@ REFERENCE_SQL = {
     "music_video_candidates": MUSIC_VIDEO_CANDIDATES_SQL,
     "most_viewed_videos": MOST_VIEWED_VIDEOS_SQL,
     "trending_videos": TRENDING_VIDEOS_SQL,
+    "track_momentum": TRACK_MOMENTUM_SQL,
+    "track_video_stats": TRACK_VIDEO_STATS_SQL,
+    "top_songs": TOP_SONGS_SQL,
+    "hot_songs": HOT_SONGS_SQL,
+    "storefront_top_tracks": STOREFRONT_TOP_TRACKS_SQL,
+    "pool_artist_momentum": POOL_ARTIST_MOMENTUM_SQL,
+    "pool_composite_score": POOL_COMPOSITE_SCORE_SQL,
+    "video_counter_deltas": VIDEO_COUNTER_DELTAS_SQL,
+    "video_engagement_rates": VIDEO_ENGAGEMENT_RATES_SQL,
+    "threshold_alerts": THRESHOLD_ALERTS_SQL,
+    "power_price_correlation": POWER_PRICE_CORRELATION_SQL,
+    "collection_completeness": COLLECTION_COMPLETENESS_SQL,
+    "collection_alerts": COLLECTION_ALERTS_SQL,
 }
 
 
-def reference_sql(as_of: str) -> dict[str, str]:
-    """All reference SQL with the as-of day filled in where a query needs one."""
-    return {name: (sql.replace("{as_of}", as_of) if name in AS_OF_QUERIES else sql)
+def reference_sql(as_of: str, start: str) -> dict[str, str]:
+    """All reference SQL with the as-of day (and the first day of the calendar) filled in."""
+    return {name: (sql.replace("{as_of}", as_of).replace("{start}", start) if name in AS_OF_QUERIES else sql)
             for name, sql in REFERENCE_SQL.items()}
