@@ -56,6 +56,16 @@ def video_snapshot(videos_raw: DataFrame, as_of: str) -> DataFrame:
              .withColumn("comment_count", F.coalesce("comment_count", F.lit(0))))
 
 
+def top_k(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows by ``order`` with ``rank`` 1..n.
+
+    ``orderBy(...).limit(n)`` plans as a per-partition top-k merged on the driver side
+    of the exchange (TakeOrderedAndProject), so no task ever sorts the whole input;
+    the rank is numbered over those ``n`` rows only."""
+    head = df.orderBy(*order).limit(n)
+    return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def _one_per_video(df: DataFrame, order: list[Column]) -> DataFrame:
     w = Window.partitionBy("video_id").orderBy(*order)
     return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
@@ -101,8 +111,8 @@ def trending_videos(videos_raw: DataFrame, as_of: str, n: int = 80) -> DataFrame
             .withColumn("hot_score", round_half_up(F.col("view_count") / (F.col("age_days") + F.lit(7)), 2))
             .withColumn("views_per_day", round_half_up(F.col("view_count") / (F.col("age_days") + F.lit(1)), 1)))
     best = _one_per_video(snap, [selection_order(), F.col("hot_score").desc()])
-    w = Window.orderBy(F.col("hot_score").desc(), F.col("view_count").desc(), F.col("video_id"))
-    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    order = [F.col("hot_score").desc(), F.col("view_count").desc(), F.col("video_id")]
+    return (top_k(best, order, n)
             .select("rank", "video_id", "title", "artist_name", F.coalesce("agency", F.lit("OTHER")).alias("agency"),
                     "view_count", "like_count", "comment_count", "selection", "age_days", "hot_score",
                     "views_per_day"))
@@ -112,8 +122,7 @@ def most_viewed_videos(videos_raw: DataFrame, as_of: str, n: int = 200) -> DataF
     """The most viewed distinct videos of the newest snapshot."""
     snap = video_snapshot(videos_raw, as_of)
     best = _one_per_video(snap, [F.col("view_count").desc(), selection_order()])
-    w = Window.orderBy(F.col("view_count").desc(), F.col("video_id"))
-    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return (top_k(best, [F.col("view_count").desc(), F.col("video_id")], n)
             .select("rank", "video_id", "title", "artist_name", F.coalesce("agency", F.lit("OTHER")).alias("agency"),
                     "view_count", "like_count", "comment_count", "selection"))
 

@@ -111,3 +111,14 @@ def unresolved_artists(spark: SparkSession, folder: str) -> DataFrame:
     per = r.groupBy("agency", "artist_name_en").agg(F.count("apple").alias("n_apple"), F.count("youtube").alias("n_yt"))
     missing = F.array(F.when(F.col("n_apple") == 0, F.lit("apple")), F.when(F.col("n_yt") == 0, F.lit("youtube")))
     return per.select("agency", "artist_name_en", F.explode(F.filter(missing, lambda x: x.isNotNull())).alias("platform"))
+
+
+def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per platform and match status of the artist and track registries built
+    from all chart history: how much of what the charts show is reconciled."""
+    t = tables(spark, folder)
+    areg = artist_registry(t)
+    treg = track_registry(t, areg)
+    parts = areg.select(F.lit("artist").alias("registry"), "platform", "match_status").unionByName(
+        treg.select(F.lit("track").alias("registry"), "platform", "match_status"))
+    return parts.groupBy("registry", "platform", "match_status").agg(F.count(F.lit(1)).alias("rows"))

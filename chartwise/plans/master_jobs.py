@@ -12,6 +12,7 @@ from chartwise.operators import identity, masters, media, upsert, videos
 from chartwise.plans import identity_jobs, ranking_jobs, report_jobs, video_jobs
 from chartwise.plans.common import resolve_as_of, tables
 from chartwise.plans.warehouse import FACTS, refresh_dimension, upsert_fact, write_dated
+from chartwise.session import cut_lineage
 
 
 def dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,7 @@ def run_warehouse_load(spark: SparkSession, folder: str, target_root: str) -> li
 
 def run_song_rankings(spark: SparkSession, folder: str, target_root: str, as_of: str | None = None) -> None:
     """The daily ranking job: dated TOP and HOT lists, upserted into the ranking fact."""
-    ranks = ranking_jobs.song_rankings_daily(spark, folder, as_of)
+    ranks = cut_lineage(ranking_jobs.song_rankings_daily(spark, folder, as_of))
     write_dated(ranks.where(F.col("rank_type") == "top"), os.path.join(target_root, "top_songs"))
     write_dated(ranks.where(F.col("rank_type") == "hot"), os.path.join(target_root, "hot_songs"))
     write_dated(ranks, os.path.join(target_root, "fact_song_rank_daily"))

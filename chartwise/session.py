@@ -44,3 +44,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the cluster's checkpoint folder when one is configured
+    (``spark.checkpoint.dir``), so a result written several times is computed once
+    and a lost executor never forces a recompute from the raw inputs.  Without a
+    configured folder the DataFrame is returned unchanged (lazy)."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    return df
