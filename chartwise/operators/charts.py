@@ -132,10 +132,14 @@ def chart_rank_points(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: Dat
 
 
 def _share(df: DataFrame, keys: list[str], bucket) -> DataFrame:
-    sized = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("chart_size"))
-    counted = (df.withColumn("agency", bucket).where(F.col("agency").isNotNull())
-               .groupBy(*keys, "agency").agg(F.count(F.lit(1)).alias("charted_tracks")))
-    return counted.join(sized, keys).withColumn(
+    """Entries per (chart, bucket) and each bucket's share of the chart size.
+
+    One aggregation per (chart, bucket) (entries without a bucket form their own
+    group, so they still count in the size); the size is a sum over one chart's
+    few buckets."""
+    per = df.groupBy(*keys, bucket.alias("agency")).agg(F.count(F.lit(1)).alias("charted_tracks"))
+    per = per.withColumn("chart_size", F.sum("charted_tracks").over(Window.partitionBy(*keys)))
+    return per.where(F.col("agency").isNotNull()).withColumn(
         "share_pct", round_half_up(F.lit(100.0) * F.col("charted_tracks") / F.col("chart_size"), 1))
 
 
@@ -152,10 +156,14 @@ def feed_chart_share(feed_raw: DataFrame) -> DataFrame:
 def daily_chart_share(daily_raw: DataFrame) -> DataFrame:
     """Per genre chart and day: tracks per agency, every unmatched row in one bucket."""
     cur = daily_chart_upsert(daily_raw)
-    chart_dates = cur.groupBy("chart_id", "date").agg(F.max("chart_date").alias("chart_date"))
-    share = _share(cur, ["chart_id", "date"], F.coalesce(F.col("agency"), F.lit(UNMATCHED_BUCKET)))
-    return share.join(chart_dates, ["chart_id", "date"]).select(
-        "chart_id", "date", "chart_date", "agency", "charted_tracks", "chart_size", "share_pct")
+    bucket = F.coalesce(F.col("agency"), F.lit(UNMATCHED_BUCKET))
+    per = cur.groupBy("chart_id", "date", bucket.alias("agency")).agg(
+        F.count(F.lit(1)).alias("charted_tracks"), F.max("chart_date").alias("bucket_chart_date"))
+    chart = Window.partitionBy("chart_id", "date")
+    per = per.select("*", F.sum("charted_tracks").over(chart).alias("chart_size"),
+                     F.max("bucket_chart_date").over(chart).alias("chart_date"))
+    return per.select("chart_id", "date", "chart_date", "agency", "charted_tracks", "chart_size",
+                      round_half_up(F.lit(100.0) * F.col("charted_tracks") / F.col("chart_size"), 1).alias("share_pct"))
 
 
 def weekly_chart_share(weekly_raw: DataFrame) -> DataFrame:

@@ -325,9 +325,19 @@ def song_rankings_by_day(spark, points, resolution, track_master, videos_raw, st
         "listed.platforms", "youtube_video_id")
 
 
+def active_days(points: DataFrame, start: str, end: str, days: int = TOP_DAYS) -> DataFrame:
+    """Days of ``[start, end]`` with at least one scoring entry dated in the
+    ``days``-day window ending on them (column ``date``)."""
+    base = points.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()
+                        & F.col("label").isin(*SCORING_WINDOW_LABELS, WEEKLY_LABEL)
+                        & F.col("date").between(F.date_sub(_d(start), days - 1), _d(end)))
+    first = F.greatest(F.col("date"), _d(start))
+    last = F.least(F.date_add("date", days - 1), _d(end))
+    return base.select(F.explode(F.sequence(first, last)).alias("date")).distinct()
+
+
 def song_rankings_history(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
     """Rankings for every day of the range with at least one scoring entry in its
     seven-day window; each day sees only data available on it."""
-    active_days = entries_by_day(points, start, end, TOP_DAYS).select(F.col("as_of").alias("date")).distinct()
     ranks = song_rankings_by_day(spark, points, resolution, track_master, videos_raw, start, end, n)
-    return ranks.join(F.broadcast(active_days), "date", "left_semi")
+    return ranks.join(F.broadcast(active_days(points, start, end)), "date", "left_semi")

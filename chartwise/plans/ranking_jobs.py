@@ -62,11 +62,20 @@ def song_rankings_history(spark: SparkSession, folder: str, start: str | None =
                                          t.video_selections, lo, hi, n)
 
 
-def latest_song_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranking fact's rows at its single newest date."""
-    fact = song_rankings_history(spark, folder)
-    latest = fact.agg(F.max("date").alias("date"))
-    return fact.join(F.broadcast(latest), "date", "left_semi")
+def latest_song_ranks(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                      n: int = 20) -> DataFrame:
+    """The ranking fact's rows at its single newest date.
+
+    The newest date of the backfill is the last day of the range with a scoring
+    entry in its window; it is looked up as one scalar and only that day is ranked.
+    """
+    t = tables(spark, folder)
+    lo, hi = resolve_range(t, start, end)
+    latest = scoring.active_days(points(t, window_start(lo)), lo, hi).agg(F.max("date")).first()[0]
+    if latest is None:
+        return song_rankings_history(spark, folder, lo, hi, n).limit(0)
+    d = str(latest)
+    return song_rankings_daily(spark, folder, d, n)
 
 
 def pool_members(spark: SparkSession, folder: str) -> DataFrame:
