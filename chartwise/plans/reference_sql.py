@@ -647,10 +647,94 @@ UNION ALL SELECT date, 'daily_chart' FROM c WHERE coalesce(daily_rows, 0) = 0
 UNION ALL SELECT date, 'youtube_empty' FROM c WHERE youtube_filled = 0 AND snapshot_rows > 0"""
 
 
+
+ARTIST_STRENGTH_SCORE_SQL = f"""
+WITH m AS (SELECT agency, artist_name, ln(1 + coalesce(youtube_subscribers, 0)) AS i1,
+                  ln(1 + coalesce(youtube_total_views, 0)) AS i2, coalesce(subscribers_delta_7d, 0)::DOUBLE AS i3,
+                  coalesce(views_delta_7d, 0)::DOUBLE AS i4
+           FROM ({ARTIST_METRICS_7D_SQL}) WHERE date = DATE '{{as_of}}'),
+b AS (SELECT min(i1) AS l1, max(i1) AS h1, min(i2) AS l2, max(i2) AS h2, min(i3) AS l3, max(i3) AS h3,
+             min(i4) AS l4, max(i4) AS h4 FROM m),
+n AS (SELECT agency, artist_name,
+             ((CASE WHEN h1 = l1 THEN 0.0 ELSE (i1 - l1) / (h1 - l1) END)
+              + (CASE WHEN h2 = l2 THEN 0.0 ELSE (i2 - l2) / (h2 - l2) END)) / 2 AS scale,
+             ((CASE WHEN h3 = l3 THEN 0.0 ELSE (i3 - l3) / (h3 - l3) END)
+              + (CASE WHEN h4 = l4 THEN 0.0 ELSE (i4 - l4) / (h4 - l4) END)) / 2 AS momentum
+      FROM m, b),
+t AS (SELECT *, {_round('0.5 * scale + 0.5 * momentum', 6)} AS strength FROM n)
+SELECT CAST(row_number() OVER (ORDER BY strength DESC, agency, artist_name) AS INTEGER) AS rank, agency, artist_name,
+       scale, momentum, strength
+FROM t"""
+
+AGENCY_STRENGTH_SCORE_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY agency ORDER BY strength DESC, artist_name) AS n
+           FROM ({ARTIST_STRENGTH_SCORE_SQL})),
+g AS (SELECT agency, count(*) AS artist_count, sum(strength) AS strength_total,
+             sum(strength) FILTER (WHERE n <= 3) AS strength_top3 FROM s GROUP BY agency)
+SELECT CAST(row_number() OVER (ORDER BY strength_total DESC, agency) AS INTEGER) AS rank, agency, artist_count,
+       strength_total, strength_top3
+FROM g"""
+
+ARTIST_IMAGE_CHOICE_SQL = f"""
+WITH names AS (SELECT DISTINCT {_c('artist_name_en')} AS artist_name_en FROM artist_roster
+               WHERE {_c('artist_name_en')} IS NOT NULL),
+ch AS (SELECT {_c('artist_name_master')} AS artist_name_en,
+              arg_max({_c('artist_image_url')}, struct_pack(d := date, l := loaded_at, u := {_c('artist_image_url')}))
+                AS url
+       FROM daily_chart WHERE {_c('artist_name_master')} IS NOT NULL AND {_c('artist_image_url')} IS NOT NULL
+       GROUP BY 1),
+st AS (SELECT {_c('artist_name_en')} AS artist_name_en, min({_c('image_url')}) AS url FROM artist_roster
+       WHERE {_c('image_url')} IS NOT NULL GROUP BY 1),
+cn AS (SELECT {_c('artist_name')} AS artist_name_en,
+              arg_max({_c('youtube_channel_thumbnail')},
+                      struct_pack(d := date, l := loaded_at, u := {_c('youtube_channel_thumbnail')})) AS url
+       FROM artist_snapshots WHERE {_c('artist_name')} IS NOT NULL AND {_c('youtube_channel_thumbnail')} IS NOT NULL
+       GROUP BY 1)
+SELECT n.artist_name_en, coalesce(ch.url, st.url, cn.url) AS image_url,
+       CASE WHEN ch.url IS NOT NULL THEN 'chart' WHEN st.url IS NOT NULL THEN 'stored'
+            WHEN cn.url IS NOT NULL THEN 'channel' END AS source
+FROM names n LEFT JOIN ch USING (artist_name_en) LEFT JOIN st USING (artist_name_en)
+LEFT JOIN cn USING (artist_name_en)"""
+
+TRACK_ARTWORK_CHOICE_SQL = f"""
+WITH cur AS ({FEED_CURRENT}),
+fd AS (SELECT {_key('artist_name_master')} AS ak, {_key('track_name')} AS tk, country, rank, artwork_url FROM cur
+       WHERE date = (SELECT max(date) FROM cur) AND artist_name_master IS NOT NULL AND artwork_url IS NOT NULL),
+fp AS (SELECT ak, tk, artwork_url FROM (
+         SELECT *, row_number() OVER (PARTITION BY ak, tk ORDER BY CASE WHEN country = 'jp' THEN 0 ELSE 1 END,
+                CASE WHEN country = 'jp' THEN -rank END NULLS FIRST, country, rank) AS rn FROM fd) WHERE rn = 1),
+ln_ AS (SELECT {_key('artist_name_master')} AS ak, {_key('track_name')} AS tk,
+               arg_max({_c('album_image_url')}, struct_pack(d := date, l := loaded_at, u := {_c('album_image_url')}))
+                 AS url
+        FROM daily_chart WHERE {_c('artist_name_master')} IS NOT NULL AND {_c('album_image_url')} IS NOT NULL
+        GROUP BY 1, 2),
+m AS (SELECT {_c('track_id')} AS track_id, {_c('artwork_url')} AS stored, {_key('artist_name_en')} AS ak,
+             {_key('track_name')} AS tk FROM track_master)
+SELECT m.track_id, coalesce(replace(fp.artwork_url, '100x100bb', '300x300bb'), m.stored, ln_.url) AS artwork_url,
+       CASE WHEN fp.artwork_url IS NOT NULL THEN 'feed' WHEN m.stored IS NOT NULL THEN 'stored'
+            WHEN ln_.url IS NOT NULL THEN 'line' END AS source
+FROM m LEFT JOIN fp USING (ak, tk) LEFT JOIN ln_ USING (ak, tk)"""
+
+TRACK_BEST_VIDEO_SQL = f"""
+WITH s AS ({VIDEO_SNAPSHOT}), m AS ({_MASTER_NAMES}),
+j AS (SELECT m.track_id, s.video_id, s.selection,
+             (CASE WHEN contains(s.title, 'M/V') OR contains(s.title, 'MV') OR contains(s.title, 'Official')
+                   THEN 1000000000000 ELSE 0 END + s.view_count
+              - CASE s.selection WHEN 'hot_mv' THEN 0 WHEN 'top_views' THEN 1000000 WHEN 'recent' THEN 2000000
+                                 ELSE 3000000 END
+              - coalesce(s.rank, 99))::BIGINT AS score
+      FROM s JOIN m ON s.artist_name = m.artist_name_en AND length(m.m_title_key) >= 3
+                   AND contains({_key('s.title')}, m.m_title_key))
+SELECT track_id, video_id AS youtube_video_id, score, selection FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY score DESC, video_id DESC, selection DESC) AS rn FROM j)
+WHERE rn = 1"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
-                 "pool_composite_score", "collection_completeness", "collection_alerts"}
+                 "pool_composite_score", "collection_completeness", "collection_alerts", "artist_strength_score",
+                 "agency_strength_score", "track_best_video"}
 
 REFERENCE_SQL = {
     "snapshot_upsert": SNAPSHOT_UPSERT_SQL,
@@ -695,6 +779,11 @@ REFERENCE_SQL = {
     "power_price_correlation": POWER_PRICE_CORRELATION_SQL,
     "collection_completeness": COLLECTION_COMPLETENESS_SQL,
     "collection_alerts": COLLECTION_ALERTS_SQL,
+    "artist_strength_score": ARTIST_STRENGTH_SCORE_SQL,
+    "agency_strength_score": AGENCY_STRENGTH_SCORE_SQL,
+    "artist_image_choice": ARTIST_IMAGE_CHOICE_SQL,
+    "track_artwork_choice": TRACK_ARTWORK_CHOICE_SQL,
+    "track_best_video": TRACK_BEST_VIDEO_SQL,
 }
 
 
