@@ -66,15 +66,19 @@ ENTRY_COLUMNS = [
 
 
 def chart_entries(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame,
-                  since: str | None = None) -> DataFrame:
+                  since: str | None = None, storefronts: tuple[str, ...] | None = None) -> DataFrame:
     """All current entries of all charts in one shape, unranked rows included.
 
     Weekly rows carry ``edition_superseded``: the date of the second newer edition,
     from which on the edition is no longer among the two newest (NULL while it is).
     The edition calendar is one row per broadcast week.  ``since`` keeps only
     storefront and genre-chart rows from that day on (their keys include the day,
-    so the result for those days is unchanged); it prunes the scans.
+    so the result for those days is unchanged); it prunes the scans.  ``storefronts``
+    keeps only those countries' storefront charts (a chart's size depends only on
+    its own country, so their entries are unchanged).
     """
+    if storefronts:
+        feed_raw = feed_raw.where(clean("country").isin(*storefronts))
     if since:
         feed_raw = feed_raw.where(F.col("date") >= F.lit(since).cast("date"))
         daily_raw = daily_raw.where(F.col("date") >= F.lit(since).cast("date"))

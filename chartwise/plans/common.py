@@ -38,10 +38,16 @@ def window_start(start: str, span: int = 7) -> str:
     return str(datetime.date.fromisoformat(start) - datetime.timedelta(days=span - 1))
 
 
-def points(t: Tables, since: str | None = None):
-    """Ranked current entries of every chart with their rank points (storefront and
-    genre-chart days from ``since`` on, when given)."""
-    return charts.rank_points(charts.chart_entries(t.feed_chart, t.daily_chart, t.weekly_chart, since))
+# Storefronts whose charts feed the song and pool scores.
+SCORING_STOREFRONTS = ("jp", "kr")
+
+
+def points(t: Tables, since: str | None = None, storefronts: tuple[str, ...] | None = SCORING_STOREFRONTS):
+    """Ranked current entries with their rank points: the scoring storefronts (all
+    when ``storefronts`` is None), the genre charts and the weekly chart, with
+    storefront and genre-chart days from ``since`` on when given."""
+    return charts.rank_points(charts.chart_entries(t.feed_chart, t.daily_chart, t.weekly_chart, since,
+                                                   storefronts))
 
 
 def resolution(t: Tables, since: str | None = None):

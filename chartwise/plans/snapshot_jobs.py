@@ -64,7 +64,7 @@ def three_layer_score(spark: SparkSession, folder: str, as_of: str | None = None
     t = tables(spark, folder)
     d = resolve_as_of(t, as_of)
     return metrics.three_layer_score(t.artist_snapshots, videos.video_snapshot(t.video_selections, d),
-                                     points(t, window_start(d)), d)
+                                     points(t, window_start(d), storefronts=None), d)
 
 
 def artist_image_choice(spark: SparkSession, folder: str) -> DataFrame:
