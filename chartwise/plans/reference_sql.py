@@ -730,6 +730,92 @@ SELECT track_id, video_id AS youtube_video_id, score, selection FROM (
 WHERE rn = 1"""
 
 
+
+
+def _usable(source: str, path: str) -> str:
+    """Newest HTTP 200 response per (request_key, fetch_date) whose body is JSON with
+    ``path`` present (ties: greater response_id)."""
+    return f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_key, fetch_date ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM landed_responses
+  WHERE source = '{source}' AND http_status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '{path}')) = 'ARRAY')
+WHERE rn = 1"""
+
+
+def _whole(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({_c(x)}, '[+-]?[0-9]+') THEN TRY_CAST({_c(x)} AS BIGINT) END"
+
+
+UPLOADS_FLATTEN_SQL = f"""
+WITH r AS ({_usable('uploads', '$.items')}),
+l AS (SELECT request_key, fetch_date,
+             list_filter(from_json(json_extract(body, '$.items'),
+                         '[{{"contentDetails": {{"videoId": "VARCHAR", "videoPublishedAt": "VARCHAR"}},
+                            "snippet": {{"title": "VARCHAR"}}}}]'),
+                         lambda x: {_c('x.contentDetails.videoId')} IS NOT NULL) AS items FROM r),
+u AS (SELECT request_key, fetch_date, unnest(items) AS it, unnest(generate_series(1, len(items))) AS pos
+      FROM l WHERE len(items) > 0)
+SELECT request_key AS playlist_id, fetch_date AS date, CAST(pos AS INTEGER) AS position,
+       {_c('it.contentDetails.videoId')} AS video_id, {_c('it.contentDetails.videoPublishedAt')} AS published_at,
+       {_c('it.snippet.title')} AS title
+FROM u"""
+
+CHANNEL_STATS_COLLECTION_SQL = f"""
+WITH r AS ({_usable('channels', '$.items')}),
+u AS (SELECT fetch_date, fetched_at, response_id, unnest(from_json(json_extract(body, '$.items'),
+        '[{{"id": "VARCHAR", "snippet": {{"title": "VARCHAR", "thumbnails": {{"default": {{"url": "VARCHAR"}}}}}},
+           "statistics": {{"subscriberCount": "VARCHAR", "viewCount": "VARCHAR", "videoCount": "VARCHAR"}},
+           "contentDetails": {{"relatedPlaylists": {{"uploads": "VARCHAR"}}}}}}]')) AS i FROM r),
+c AS (SELECT fetch_date AS date, {_c('i.id')} AS channel_id, fetched_at, response_id, {_c('i.snippet.title')} AS title,
+             {_whole('i.statistics.subscriberCount')} AS subscribers, {_whole('i.statistics.viewCount')} AS views,
+             {_whole('i.statistics.videoCount')} AS video_count,
+             {_c('i.snippet.thumbnails.default.url')} AS thumbnail_url,
+             {_c('i.contentDetails.relatedPlaylists.uploads')} AS uploads_playlist_id FROM u)
+SELECT date, channel_id, title, subscribers, views, video_count, thumbnail_url, uploads_playlist_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, channel_id ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM c WHERE channel_id IS NOT NULL) WHERE rn = 1"""
+
+WEEKLY_CHART_FLATTEN_SQL = f"""
+WITH r AS ({_usable('weekly_chart', '$.ranking')}),
+u AS (SELECT body, unnest(from_json(json_extract(body, '$.ranking'),
+        '[{{"rank": "VARCHAR", "songId": "VARCHAR", "songTitle": "VARCHAR", "artistId": "VARCHAR",
+           "artistName": "VARCHAR"}}]')) AS x FROM r)
+SELECT TRY_CAST(replace({_c("json_extract_string(body, '$.date')")}, '/', '-') AS DATE) AS chart_date,
+       CASE WHEN regexp_full_match({_c("json_extract_string(body, '$.prevHosoDate')")}, '[0-9]{{8}}')
+            THEN TRY_STRPTIME({_c("json_extract_string(body, '$.prevHosoDate')")}, '%Y%m%d')::DATE END AS prev_chart_date,
+       TRY_CAST(x.rank AS INTEGER) AS rank, {_c('x.songId')} AS spaceshower_song_id,
+       {_c('x.songTitle')} AS track_name, {_c('x.artistId')} AS spaceshower_artist_id,
+       {_c('x.artistName')} AS artist_name_local
+FROM u"""
+
+PAGEVIEW_WEEKLY_SUMS_SQL = f"""
+WITH r AS ({_usable('pageviews', '$.items')}),
+it AS (SELECT fetch_date AS date, split_part(request_key, ':', 1) AS lang,
+              substr(request_key, strpos(request_key, ':') + 1) AS title,
+              unnest(from_json(json_extract(body, '$.items'), '[{{"timestamp": "VARCHAR", "views": "VARCHAR"}}]')) AS i
+       FROM r),
+w AS (SELECT date, lang, title, sum({_whole('i.views')}) AS views FROM it
+      WHERE TRY_STRPTIME(substr(i.timestamp, 1, 8), '%Y%m%d')::DATE BETWEEN date - 8 AND date - 2
+        AND {_whole('i.views')} IS NOT NULL
+      GROUP BY ALL),
+a AS (SELECT DISTINCT {_c('agency')} AS agency, {_c('artist_name_en')} AS artist_name,
+             {_c('wikipedia_title_ja')} AS tja, {_c('wikipedia_title_en')} AS ten FROM artist_roster
+      WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(')
+        AND {_c('agency')} IS NOT NULL),
+t AS (SELECT DISTINCT agency, artist_name, 'ja' AS lang, tja AS title FROM a WHERE tja IS NOT NULL
+      UNION SELECT DISTINCT agency, artist_name, 'en', ten FROM a WHERE ten IS NOT NULL),
+s AS (SELECT w.date, t.agency, t.artist_name, sum(views) FILTER (WHERE t.lang = 'ja') AS ja,
+             sum(views) FILTER (WHERE t.lang = 'en') AS en
+      FROM t JOIN w ON w.lang = t.lang AND w.title = t.title GROUP BY ALL),
+d AS (SELECT DISTINCT fetch_date AS date FROM landed_responses WHERE source = 'pageviews'),
+g AS (SELECT DISTINCT d.date, a.agency, a.artist_name FROM d, a)
+SELECT g.date, g.date - 8 AS period_start, g.date - 2 AS period_end, g.agency, g.artist_name,
+       s.ja::BIGINT AS wikipedia_pv_ja, s.en::BIGINT AS wikipedia_pv_en
+FROM g LEFT JOIN s USING (date, agency, artist_name)"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
@@ -784,6 +870,10 @@ REFERENCE_SQL = {
     "artist_image_choice": ARTIST_IMAGE_CHOICE_SQL,
     "track_artwork_choice": TRACK_ARTWORK_CHOICE_SQL,
     "track_best_video": TRACK_BEST_VIDEO_SQL,
+    "uploads_flatten": UPLOADS_FLATTEN_SQL,
+    "channel_stats_collection": CHANNEL_STATS_COLLECTION_SQL,
+    "weekly_chart_flatten": WEEKLY_CHART_FLATTEN_SQL,
+    "pageview_weekly_sums": PAGEVIEW_WEEKLY_SUMS_SQL,
 }
 
 
