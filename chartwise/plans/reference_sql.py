@@ -816,6 +816,55 @@ SELECT g.date, g.date - 8 AS period_start, g.date - 2 AS period_end, g.agency, g
 FROM g LEFT JOIN s USING (date, agency, artist_name)"""
 
 
+
+DAILY_CHART_FLATTEN_SQL = f"""
+WITH r AS ({_usable('daily_chart', '$.response.result.chart.items.tracks')}),
+u AS (SELECT request_key, fetch_date,
+             replace({_c("json_extract_string(body, '$.response.result.chart.chartDate')")}, '/', '.') AS cd,
+             unnest(from_json(json_extract(body, '$.response.result.chart.items.tracks'),
+               '[{{"trackId": "VARCHAR", "trackTitle": "VARCHAR", "listenedCount": "VARCHAR", "likeCount": "VARCHAR",
+                  "album": {{"imageUrl": "VARCHAR"}},
+                  "artists": [{{"artistId": "VARCHAR", "artistName": "VARCHAR", "imageUrl": "VARCHAR"}}],
+                  "rank": {{"currentRank": "VARCHAR", "rankVariation": "VARCHAR", "isNew": "VARCHAR",
+                            "score": "VARCHAR"}}}}]')) AS t FROM r)
+SELECT request_key AS chart_id, fetch_date AS date,
+       coalesce(CASE WHEN regexp_full_match(cd, '[0-9]{{4}}\\.[0-9]{{1,2}}\\.[0-9]{{1,2}}')
+                     THEN TRY_STRPTIME(cd, '%Y.%m.%d')::DATE END, fetch_date) AS chart_date,
+       TRY_CAST(t.rank.currentRank AS INTEGER) AS rank, TRY_CAST(t.rank.rankVariation AS INTEGER) AS rank_variation,
+       CASE lower(t.rank.isNew) WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS is_new,
+       TRY_CAST(t.rank.score AS DOUBLE) AS score, {_c('t.trackTitle')} AS track_name, {_c('t.trackId')} AS line_track_id,
+       {_c('t.artists[1].artistName')} AS artist_name_local, {_c('t.artists[1].artistId')} AS line_artist_id,
+       {_c('t.artists[1].imageUrl')} AS artist_image_url, {_whole('t.listenedCount')} AS listened_count,
+       {_whole('t.likeCount')} AS like_count, {_c('t.album.imageUrl')} AS album_image_url
+FROM u"""
+
+_DURATION = r"^PT(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?$"
+
+VIDEO_DETAILS_COLLECTION_SQL = f"""
+WITH r AS ({_usable('videos', '$.items')}),
+u AS (SELECT fetch_date, fetched_at, response_id, unnest(from_json(json_extract(body, '$.items'),
+        '[{{"id": "VARCHAR", "snippet": {{"title": "VARCHAR", "publishedAt": "VARCHAR", "categoryId": "VARCHAR",
+           "thumbnails": {{"medium": {{"url": "VARCHAR"}}, "default": {{"url": "VARCHAR"}}}}}},
+           "statistics": {{"viewCount": "VARCHAR", "likeCount": "VARCHAR", "commentCount": "VARCHAR"}},
+           "contentDetails": {{"duration": "VARCHAR"}}}}]')) AS i FROM r),
+c AS (SELECT fetch_date AS date, {_c('i.id')} AS video_id, fetched_at, response_id, {_c('i.snippet.title')} AS title,
+             TRY_STRPTIME(substr({_c('i.snippet.publishedAt')}, 1, 10), '%Y-%m-%d')::DATE AS published_date,
+             {_c('i.snippet.categoryId')} AS category_id, {_whole('i.statistics.viewCount')} AS view_count,
+             {_whole('i.statistics.likeCount')} AS like_count, {_whole('i.statistics.commentCount')} AS comment_count,
+             coalesce({_c('i.contentDetails.duration')}, '') AS dur,
+             coalesce({_c('i.snippet.thumbnails.medium.url')}, {_c('i.snippet.thumbnails.default.url')}) AS thumbnail_url
+      FROM u)
+SELECT date, video_id, title, published_date, category_id, view_count, like_count, comment_count,
+       CASE WHEN regexp_full_match(dur, '{_DURATION}') THEN CAST(
+            coalesce(TRY_CAST(NULLIF(regexp_extract(dur, '{_DURATION}', 1), '') AS INTEGER), 0) * 3600
+          + coalesce(TRY_CAST(NULLIF(regexp_extract(dur, '{_DURATION}', 2), '') AS INTEGER), 0) * 60
+          + coalesce(TRY_CAST(NULLIF(regexp_extract(dur, '{_DURATION}', 3), '') AS INTEGER), 0) AS INTEGER) END
+         AS duration_sec,
+       thumbnail_url
+FROM (SELECT *, row_number() OVER (PARTITION BY date, video_id ORDER BY fetched_at DESC, response_id DESC) AS rn
+      FROM c WHERE video_id IS NOT NULL) WHERE rn = 1"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
@@ -874,6 +923,8 @@ REFERENCE_SQL = {
     "channel_stats_collection": CHANNEL_STATS_COLLECTION_SQL,
     "weekly_chart_flatten": WEEKLY_CHART_FLATTEN_SQL,
     "pageview_weekly_sums": PAGEVIEW_WEEKLY_SUMS_SQL,
+    "daily_chart_flatten": DAILY_CHART_FLATTEN_SQL,
+    "video_details_collection": VIDEO_DETAILS_COLLECTION_SQL,
 }
 
 
