@@ -865,6 +865,87 @@ FROM (SELECT *, row_number() OVER (PARTITION BY date, video_id ORDER BY fetched_
       FROM c WHERE video_id IS NOT NULL) WHERE rn = 1"""
 
 
+
+FEED_CHART_COLLECTION_SQL = f"""
+WITH r AS ({_usable('feed_chart', '$.feed.results')}),
+u AS (SELECT fetch_date, request_key, json_extract_string(body, '$.feed.updated') AS upd,
+             from_json(json_extract(body, '$.feed.results'),
+               '[{{"id": "VARCHAR", "name": "VARCHAR", "artistId": "VARCHAR", "artistName": "VARCHAR",
+                  "releaseDate": "VARCHAR", "artworkUrl100": "VARCHAR", "genres": [{{"genreId": "VARCHAR"}}]}}]') AS l
+      FROM r),
+e AS (SELECT fetch_date, request_key, upd, unnest(l) AS x, unnest(generate_series(1, len(l))) AS pos
+      FROM u WHERE len(l) > 0),
+ro AS (SELECT apple_artist_id, agency, sub_agency, artist_name_master FROM (
+         SELECT {_c('apple_artist_id')} AS apple_artist_id, {_c('agency')} AS agency, {_c('sub_agency')} AS sub_agency,
+                {_c('artist_name_en')} AS artist_name_master,
+                row_number() OVER (PARTITION BY {_c('apple_artist_id')}
+                  ORDER BY CASE WHEN {_c('source_file')} = 'other_agency_master.csv' THEN 0 ELSE 1 END,
+                           {_c('artist_name_en')} DESC NULLS LAST, {_c('agency')} DESC NULLS LAST,
+                           {_c('sub_agency')} DESC NULLS LAST) AS rn
+         FROM artist_roster WHERE {_c('apple_artist_id')} IS NOT NULL) WHERE rn = 1)
+SELECT e.fetch_date AS date, e.request_key AS country, CAST(e.pos AS INTEGER) AS rank, {_c('e.upd')} AS feed_updated,
+       {_c('x.name')} AS track_name, {_c('x.artistName')} AS artist_name_local,
+       {_c('x.artistId')} AS apple_artist_id, {_c('x.id')} AS apple_track_id, {_c('x.releaseDate')} AS release_date,
+       replace({_c('x.artworkUrl100')}, '100x100bb', '300x300bb') AS artwork_url,
+       coalesce(list_bool_or(list_transform(x.genres, lambda g: coalesce(g.genreId = '51', FALSE))), FALSE)
+         AS is_kpop_genre,
+       ro.agency, ro.sub_agency, ro.artist_name_master
+FROM e LEFT JOIN ro ON ro.apple_artist_id = {_c('x.artistId')}"""
+
+HOT_VIDEOS_PER_CHANNEL_SQL = f"""
+WITH up AS ({UPLOADS_FLATTEN_SQL}), d AS ({VIDEO_DETAILS_COLLECTION_SQL}),
+j AS (SELECT up.playlist_id, up.date, up.video_id, coalesce(d.title, up.title) AS title, d.view_count,
+             d.published_date, d.duration_sec, d.category_id
+      FROM up JOIN d ON d.date = up.date AND d.video_id = up.video_id WHERE up.position BETWEEN 1 AND 50),
+f AS (SELECT *, coalesce(regexp_matches(title, '{_MV}'), FALSE) AS mv FROM j
+      WHERE duration_sec BETWEEN 1 AND 600 AND NOT coalesce(regexp_matches(title, '{_EX}'), FALSE)
+        AND (category_id IS NULL OR category_id = '10' OR coalesce(regexp_matches(title, '{_MV}'), FALSE))),
+v AS (SELECT *, CAST(coalesce(greatest(date - published_date, 0), 30) AS INTEGER) AS age_days FROM f),
+s AS (SELECT *, coalesce(view_count, 0)::DOUBLE / (age_days + 7) * (CASE WHEN mv THEN 1.35 ELSE 1.0 END)
+                * (CASE WHEN category_id = '10' THEN 1.15 ELSE 1.0 END) AS velocity FROM v)
+SELECT * FROM (
+  SELECT playlist_id, date, CAST(row_number() OVER (PARTITION BY playlist_id, date ORDER BY velocity DESC,
+                                 published_date DESC NULLS LAST, video_id) AS INTEGER) AS rank,
+         video_id, title, view_count, age_days, velocity
+  FROM s) WHERE rank <= 10"""
+
+VIDEO_LISTS_FROM_LANDED_SQL = f"""
+WITH up AS ({UPLOADS_FLATTEN_SQL}), hot AS ({HOT_VIDEOS_PER_CHANNEL_SQL}), d AS ({VIDEO_DETAILS_COLLECTION_SQL}),
+ch AS (SELECT uploads_playlist_id AS playlist_id, min(channel_id) AS youtube_channel_id
+       FROM ({CHANNEL_STATS_COLLECTION_SQL}) WHERE uploads_playlist_id IS NOT NULL GROUP BY 1),
+ro AS (SELECT youtube_channel_id, agency, sub_agency, artist_name FROM (
+         SELECT {_c('youtube_channel_id')} AS youtube_channel_id, {_c('agency')} AS agency,
+                {_c('sub_agency')} AS sub_agency, {_c('artist_name_en')} AS artist_name,
+                row_number() OVER (PARTITION BY {_c('youtube_channel_id')}
+                  ORDER BY {_c('artist_name_en')} NULLS LAST, {_c('agency')} NULLS FIRST,
+                           {_c('sub_agency')} NULLS FIRST) AS rn
+         FROM artist_roster WHERE {_c('youtube_channel_id')} IS NOT NULL) WHERE rn = 1),
+l AS (SELECT playlist_id, date, 'recent' AS selection, position AS rank, video_id FROM up WHERE position <= 10
+      UNION ALL SELECT playlist_id, date, 'hot_mv', rank, video_id FROM hot)
+SELECT l.date, ro.agency, ro.sub_agency, ro.artist_name, ch.youtube_channel_id, l.selection,
+       CAST(l.rank AS INTEGER) AS rank, l.video_id, d.title,
+       'https://video.example-tube.test/watch?v=' || l.video_id AS url, d.published_date, d.view_count, d.like_count,
+       d.comment_count, d.thumbnail_url, d.duration_sec, d.category_id
+FROM l LEFT JOIN ch USING (playlist_id) LEFT JOIN ro ON ro.youtube_channel_id = ch.youtube_channel_id
+LEFT JOIN d ON d.date = l.date AND d.video_id = l.video_id"""
+
+SNAPSHOT_COLLECTION_SQL = f"""
+WITH days AS (SELECT DISTINCT fetch_date AS date FROM landed_responses WHERE source = 'channels'),
+a AS (SELECT {_c('agency')} AS agency, {_c('artist_name_en')} AS artist_name, max({_c('sub_agency')}) AS sub_agency,
+             min({_c('youtube_channel_id')}) AS channel_id FROM artist_roster
+      WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(')
+        AND {_c('agency')} IS NOT NULL GROUP BY 1, 2),
+c AS ({CHANNEL_STATS_COLLECTION_SQL}), p AS ({PAGEVIEW_WEEKLY_SUMS_SQL})
+SELECT days.date, a.agency, a.sub_agency, a.artist_name, c.subscribers AS youtube_subscribers,
+       c.views AS youtube_total_views, c.video_count AS youtube_video_count,
+       c.thumbnail_url AS youtube_channel_thumbnail,
+       CASE WHEN dayofweek(days.date) = 1 THEN p.wikipedia_pv_ja END AS wikipedia_pv_ja,
+       CASE WHEN dayofweek(days.date) = 1 THEN p.wikipedia_pv_en END AS wikipedia_pv_en
+FROM days CROSS JOIN a
+LEFT JOIN c ON c.date = days.date AND c.channel_id = a.channel_id
+LEFT JOIN p ON p.date = days.date AND p.agency = a.agency AND p.artist_name = a.artist_name"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
@@ -925,6 +1006,10 @@ REFERENCE_SQL = {
     "pageview_weekly_sums": PAGEVIEW_WEEKLY_SUMS_SQL,
     "daily_chart_flatten": DAILY_CHART_FLATTEN_SQL,
     "video_details_collection": VIDEO_DETAILS_COLLECTION_SQL,
+    "feed_chart_collection": FEED_CHART_COLLECTION_SQL,
+    "hot_videos_per_channel": HOT_VIDEOS_PER_CHANNEL_SQL,
+    "video_lists_from_landed": VIDEO_LISTS_FROM_LANDED_SQL,
+    "snapshot_collection": SNAPSHOT_COLLECTION_SQL,
 }
 
 
