@@ -946,11 +946,77 @@ LEFT JOIN c ON c.date = days.date AND c.channel_id = a.channel_id
 LEFT JOIN p ON p.date = days.date AND p.agency = a.agency AND p.artist_name = a.artist_name"""
 
 
+SONG_RANKINGS_DAILY_SQL = f"""
+SELECT DATE '{{as_of}}' AS date, 'top' AS rank_type, rank, track_id, artist_name_en, track_name, agency, sub_agency,
+       score, chart_points, CAST(NULL AS DOUBLE) AS chart_delta, youtube_views, platforms, youtube_video_id
+FROM ({TOP_SONGS_SQL})
+UNION ALL
+SELECT DATE '{{as_of}}', 'hot', rank, track_id, artist_name_en, track_name, agency, sub_agency, score,
+       CAST(NULL AS DOUBLE), chart_delta, youtube_views, platforms, youtube_video_id
+FROM ({HOT_SONGS_SQL})"""
+
+DIMENSION_REFRESH_SQL = f"""
+SELECT {_c('agency')} AS agency, {_c('sub_agency')} AS sub_agency, {_c('artist_name_en')} AS artist_name_en,
+       {_c('artist_name_ja')} AS artist_name_ja, {_c('youtube_channel_id')} AS youtube_channel_id,
+       {_c('apple_artist_id')} AS apple_artist_id, {_c('wikipedia_title_ja')} AS wikipedia_title_ja,
+       {_c('wikipedia_title_en')} AS wikipedia_title_en, upper({_c('status')}) AS status, {_c('notes')} AS notes,
+       {_c('image_url')} AS image_url, {_c('source_file')} AS source_file
+FROM artist_roster"""
+
+_ROSTER_NAMES = f"""
+SELECT {_c('artist_name_en')} AS name, max({_c('agency')}) AS agency, min({_c('source_file')}) AS source_file,
+       {_key(_c('artist_name_en'))} AS name_key
+FROM artist_roster WHERE {_c('artist_name_en')} IS NOT NULL GROUP BY 1"""
+
+_MATCHES = f"""
+WITH o AS ({OBSERVED_ARTIST_IDS_SQL}), n AS ({_ROSTER_NAMES}),
+h AS (SELECT name_key, count(*) AS hits, min(name) AS only_name, list_sort(list(name)) AS all_names
+      FROM n WHERE name_key <> '' GROUP BY name_key),
+ids AS (SELECT {_c('apple_artist_id')} AS rid, min({_c('artist_name_en')}) AS id_name FROM artist_roster
+        WHERE {_c('apple_artist_id')} IS NOT NULL AND {_c('artist_name_en')} IS NOT NULL GROUP BY 1),
+k AS (SELECT o.*, {_key('o.observed_name')} AS ok_, {_key('o.chart_artist_name')} AS ck,
+             CASE WHEN o.platform = 'apple' THEN ids.id_name END AS id_name
+      FROM o LEFT JOIN ids ON ids.rid = o.external_artist_id),
+j AS (SELECT k.*, h1.hits AS oh, h1.only_name AS oname, h1.all_names AS oall, h2.hits AS chh, h2.only_name AS cname
+      FROM k LEFT JOIN h h1 ON h1.name_key = k.ok_ LEFT JOIN h h2 ON h2.name_key = k.ck),
+m AS (SELECT platform, external_artist_id, observed_name, first_seen, last_seen,
+             CASE WHEN id_name IS NOT NULL THEN id_name WHEN ok_ <> '' AND oh = 1 THEN oname
+                  WHEN ck <> '' AND chh = 1 THEN cname WHEN chart_artist_name IS NOT NULL THEN chart_artist_name
+             END AS artist_name_en,
+             CASE WHEN id_name IS NOT NULL OR (ok_ <> '' AND oh = 1) OR (ck <> '' AND chh = 1) THEN 'confirmed'
+                  WHEN chart_artist_name IS NOT NULL THEN 'candidate' ELSE 'unmatched' END AS match_status,
+             CASE WHEN id_name IS NOT NULL THEN 'apple_artist_id' WHEN ok_ <> '' AND oh = 1 THEN 'exact_name'
+                  WHEN ck <> '' AND chh = 1 THEN 'chart_artist_name_master'
+                  WHEN chart_artist_name IS NOT NULL THEN 'chart_artist_name_master_unverified'
+                  WHEN ok_ = '' THEN 'empty_name'
+                  WHEN oh > 1 THEN 'ambiguous:[' || chr(39) || array_to_string(oall, chr(39) || ', ' || chr(39))
+                                   || chr(39) || ']'
+                  ELSE 'no_master_match' END AS reason
+      FROM j)
+SELECT m.*, n.agency, n.source_file AS roster_file FROM m LEFT JOIN n ON n.name = m.artist_name_en"""
+
+ARTIST_ID_MATCHING_SQL = f"""
+SELECT platform, external_artist_id, artist_name_en, agency, match_status, reason, observed_name, first_seen, last_seen
+FROM ({_MATCHES})"""
+
+ARTIST_REVIEW_QUEUE_SQL = f"""
+SELECT platform, external_artist_id, observed_name, artist_name_en AS suggested_artist_name_en,
+       roster_file AS suggested_source_file, agency AS suggested_agency, match_status, first_seen, last_seen,
+       reason AS notes
+FROM ({_MATCHES})"""
+
+ARTIST_REGISTRY_BUILD_SQL = f"""
+SELECT platform, external_artist_id, artist_name_en,
+       CASE WHEN match_status <> 'unmatched' THEN roster_file END AS source_file, match_status, observed_name,
+       first_seen, last_seen, reason AS notes
+FROM ({_MATCHES})"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
                  "pool_composite_score", "collection_completeness", "collection_alerts", "artist_strength_score",
-                 "agency_strength_score", "track_best_video"}
+                 "agency_strength_score", "track_best_video", "song_rankings_daily"}
 
 REFERENCE_SQL = {
     "snapshot_upsert": SNAPSHOT_UPSERT_SQL,
@@ -1010,6 +1076,11 @@ REFERENCE_SQL = {
     "hot_videos_per_channel": HOT_VIDEOS_PER_CHANNEL_SQL,
     "video_lists_from_landed": VIDEO_LISTS_FROM_LANDED_SQL,
     "snapshot_collection": SNAPSHOT_COLLECTION_SQL,
+    "song_rankings_daily": SONG_RANKINGS_DAILY_SQL,
+    "dimension_refresh": DIMENSION_REFRESH_SQL,
+    "artist_id_matching": ARTIST_ID_MATCHING_SQL,
+    "artist_review_queue": ARTIST_REVIEW_QUEUE_SQL,
+    "artist_registry_build": ARTIST_REGISTRY_BUILD_SQL,
 }
 
 
