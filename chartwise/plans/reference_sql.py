@@ -1012,6 +1012,39 @@ SELECT platform, external_artist_id, artist_name_en,
 FROM ({_MATCHES})"""
 
 
+PRICE_COLLECTION_SQL = f"""
+WITH r AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_key, fetch_date ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM landed_responses
+    WHERE source = 'quote' AND http_status = 200 AND json_valid(body)
+      AND json_type(json_extract(body, '$.chart')) = 'OBJECT') WHERE rn = 1),
+q AS (SELECT request_key AS yahoo_symbol, fetch_date AS date,
+             coalesce(json_type(json_extract(body, '$.chart.error')), 'NULL') <> 'NULL'
+               OR coalesce(json_array_length(json_extract(body, '$.chart.result')), 0) <= 0 AS failed,
+             from_json(json_extract(body, '$.chart.result[0]'),
+               '{{"meta": {{"currency": "VARCHAR", "regularMarketPrice": "DOUBLE"}}, "timestamp": ["BIGINT"],
+                  "indicators": {{"quote": [{{"open": ["DOUBLE"], "high": ["DOUBLE"], "low": ["DOUBLE"],
+                                             "close": ["DOUBLE"], "volume": ["BIGINT"]}}]}}}}') AS res
+      FROM r),
+b AS (SELECT *, res.indicators.quote[1] AS qt,
+             list_filter(range(1, coalesce(len(res.timestamp), 0) + 1),
+                         lambda i: res.timestamp[i] IS NOT NULL
+                                   AND res.indicators.quote[1].close[i] IS NOT NULL)[-1] AS last
+      FROM q WHERE NOT failed),
+t AS (SELECT {_c('ticker')} AS ticker, min({_c('agency')}) AS agency FROM share_prices
+      WHERE {_c('ticker')} IS NOT NULL AND {_c('agency')} IS NOT NULL GROUP BY 1)
+SELECT b.date, t.agency, split_part(b.yahoo_symbol, '.', 1) AS ticker, b.yahoo_symbol,
+       CASE WHEN last IS NOT NULL THEN DATE '1970-01-01' + CAST(floor(res.timestamp[last] / 86400) AS INTEGER)
+            ELSE b.date END AS trade_date,
+       coalesce({_c('res.meta.currency')}, 'KRW') AS currency,
+       CASE WHEN last IS NOT NULL THEN qt.open[last] END AS open,
+       CASE WHEN last IS NOT NULL THEN qt.high[last] END AS high,
+       CASE WHEN last IS NOT NULL THEN qt.low[last] END AS low,
+       CASE WHEN last IS NOT NULL THEN qt.close[last] ELSE res.meta.regularMarketPrice END AS close,
+       CASE WHEN last IS NOT NULL THEN qt.volume[last] END AS volume
+FROM b LEFT JOIN t ON t.ticker = split_part(b.yahoo_symbol, '.', 1)"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
@@ -1081,6 +1114,7 @@ REFERENCE_SQL = {
     "artist_id_matching": ARTIST_ID_MATCHING_SQL,
     "artist_review_queue": ARTIST_REVIEW_QUEUE_SQL,
     "artist_registry_build": ARTIST_REGISTRY_BUILD_SQL,
+    "price_collection": PRICE_COLLECTION_SQL,
 }
 
 
