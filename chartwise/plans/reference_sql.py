@@ -1045,6 +1045,43 @@ SELECT b.date, t.agency, split_part(b.yahoo_symbol, '.', 1) AS ticker, b.yahoo_s
 FROM b LEFT JOIN t ON t.ticker = split_part(b.yahoo_symbol, '.', 1)"""
 
 
+_SEED_ARTISTS = f"""
+SELECT artist_name_en, agency, sub_agency FROM (
+  SELECT {_c('artist_name_en')} AS artist_name_en, {_c('agency')} AS agency, {_c('sub_agency')} AS sub_agency,
+         row_number() OVER (PARTITION BY {_c('artist_name_en')}
+           ORDER BY CASE WHEN {_c('source_file')} = 'other_agency_master.csv' THEN 1 ELSE 0 END DESC,
+                    {_c('agency')} DESC NULLS LAST, {_c('sub_agency')} DESC NULLS LAST) AS rn
+  FROM artist_roster
+  WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '('))
+WHERE rn = 1"""
+
+
+def _seed_chart(rows: str, reason: str) -> str:
+    return f"""
+SELECT a.agency, a.sub_agency, a.artist_name_en, c.track_name, CAST(NULL AS VARCHAR) AS release_date,
+       CAST(NULL AS VARCHAR) AS youtube_video_id, '{reason}' AS selection_reason
+FROM (SELECT DISTINCT artist_name_en, track_name FROM ({rows}) x
+      WHERE date IN (SELECT DISTINCT date FROM ({rows}) y WHERE date IS NOT NULL ORDER BY date DESC LIMIT 3)
+        AND track_name IS NOT NULL) c
+JOIN ({_SEED_ARTISTS}) a USING (artist_name_en)"""
+
+
+TRACK_SEED_SQL = f"""
+WITH v AS (SELECT * FROM ({VIDEO_UPSERT_SQL}) WHERE date = (SELECT max(date) FROM ({VIDEO_UPSERT_SQL}))),
+pv AS (SELECT artist_name, video_id,
+              arg_max(struct_pack(title := title, published_at := published_at, view_count := view_count),
+                      struct_pack(o := coalesce(view_count, -1), t := title)) AS b
+       FROM v GROUP BY ALL),
+tv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist_name ORDER BY b.view_count DESC NULLS LAST,
+                                                   video_id) AS rn FROM pv) WHERE rn <= 10)
+SELECT a.agency, a.sub_agency, a.artist_name_en, tv.b.title AS track_name, substr(tv.b.published_at, 1, 10)
+         AS release_date, tv.video_id AS youtube_video_id, 'youtube_top10' AS selection_reason
+FROM tv JOIN ({_SEED_ARTISTS}) a ON a.artist_name_en = tv.artist_name
+UNION ALL {_seed_chart(f"SELECT date, {_c('artist_name_master')} AS artist_name_en, {_c('track_name')} AS track_name FROM feed_chart", 'apple_chart')}
+UNION ALL {_seed_chart(f"SELECT date, {_c('artist_name_master')} AS artist_name_en, {_c('track_name')} AS track_name FROM daily_chart", 'line_chart')}
+UNION ALL {_seed_chart(f"SELECT chart_date AS date, artist_name_master AS artist_name_en, track_name FROM ({WEEKLY_CURRENT}) w", 'spaceshower_chart')}"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
@@ -1115,6 +1152,7 @@ REFERENCE_SQL = {
     "artist_review_queue": ARTIST_REVIEW_QUEUE_SQL,
     "artist_registry_build": ARTIST_REGISTRY_BUILD_SQL,
     "price_collection": PRICE_COLLECTION_SQL,
+    "track_seed": TRACK_SEED_SQL,
 }
 
 
