@@ -1082,6 +1082,23 @@ UNION ALL {_seed_chart(f"SELECT date, {_c('artist_name_master')} AS artist_name_
 UNION ALL {_seed_chart(f"SELECT chart_date AS date, artist_name_master AS artist_name_en, track_name FROM ({WEEKLY_CURRENT}) w", 'spaceshower_chart')}"""
 
 
+CHART_REGISTRY_ENRICHMENT_SQL = f"""
+WITH e AS (SELECT 'line' AS label, chart_id, date, rank, track_name, line_artist_id AS external_artist_id
+           FROM ({DAILY_CHART_UPSERT_SQL})
+           UNION ALL
+           SELECT 'spaceshower', 'weekly', chart_date, rank, track_name, spaceshower_artist_id
+           FROM ({WEEKLY_CURRENT}) WHERE chart_date IS NOT NULL),
+reg AS (SELECT platform, external_artist_id, artist_name_en, match_status FROM ({ARTIST_REGISTRY_BUILD_SQL})
+        WHERE match_status IN ('confirmed', 'candidate')),
+n AS (SELECT {_c('artist_name_en')} AS name, max({_c('agency')}) AS agency, max({_c('sub_agency')}) AS sub_agency
+      FROM artist_roster WHERE {_c('artist_name_en')} IS NOT NULL GROUP BY 1)
+SELECT e.label, e.chart_id, e.date, e.rank, e.track_name, e.external_artist_id,
+       reg.artist_name_en AS artist_name_master, coalesce(reg.match_status, 'unmatched') AS match_status,
+       n.agency, n.sub_agency
+FROM e LEFT JOIN reg ON reg.platform = e.label AND reg.external_artist_id = e.external_artist_id
+LEFT JOIN n ON n.name = reg.artist_name_en"""
+
+
 # Queries evaluated at a fixed as-of day take it as ``{as_of}``.
 AS_OF_QUERIES = {"music_video_candidates", "most_viewed_videos", "trending_videos", "track_momentum",
                  "track_video_stats", "top_songs", "hot_songs", "storefront_top_tracks", "pool_artist_momentum",
@@ -1153,6 +1170,7 @@ REFERENCE_SQL = {
     "artist_registry_build": ARTIST_REGISTRY_BUILD_SQL,
     "price_collection": PRICE_COLLECTION_SQL,
     "track_seed": TRACK_SEED_SQL,
+    "chart_registry_enrichment": CHART_REGISTRY_ENRICHMENT_SQL,
 }
 
 
