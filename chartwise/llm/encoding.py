@@ -3,47 +3,79 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from chartwise.llm.common import MEMO_WORDS, WORD_CUT
 
+#: Also before a single line end between two visible characters, which stays with the word after it.
+_CUT = re.compile(WORD_CUT.pattern + r"|(?=\n\S)(?<=\S)")
+
+
+def words_of(text: str) -> list[str]:
+    """The text cut at each single space, and before each single line end, that stands between visible characters."""
+    words = text.replace("\n", " \n").split(" ")
+    return _CUT.split(text) if "" in words or "\n" in words else words
 
-class TextEncoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, word by word.
 
-    Valid for tokenizers whose pre-tokens end before a single space between two visible characters, as byte-level and
-    word-end BPE do: a text's ids are then those of its words in order, each word with the space before it. Strings of
-    special tokens in a text are ordinary text.
+class WordIds(dict):
+    """Packed ids of words, each with the space before it; a word that starts with a line end has no space.
+
+    Unknown words are encoded when first asked for. Marks after letters are a pre-token of their own, and ASCII letters
+    go to the tokenizer's model at once, in the form that its earlier steps give them.
     """
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.marks = {mark: self.packed(mark) for mark in ".,;:!?"}
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.marks = tokenizer, tokenizer.model, {}
+        plain = tokenizer.normalizer.normalize_str(" A") if tokenizer.normalizer else " A"
+        (form, _), = tokenizer.pre_tokenizer.pre_tokenize_str(plain)
+        self.before, self.lower = form[:-1], form[-1] == "a"
 
     def packed(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def word(self, word: str) -> bytes:
-        """Ids of a space and the word. A mark after letters is a pre-token of its own."""
-        ids = self.known.get(word)
-        if ids is None:
-            if word[-1:] in self.marks and word[:-1].isalpha():
-                ids = self.word(word[:-1]) + self.marks[word[-1]]
-            else:
-                ids = self.packed(" " + word)
-            self.known[word] = ids
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha():
+            ids = self.packed(word if word[:1] == "\n" else " " + word)
+        elif len(letters) < len(word):
+            mark = word[len(letters):]
+            if mark not in self.marks:
+                self.marks[mark] = self.packed(mark)
+            ids = self[letters] + self.marks[mark]
+        elif letters.isascii():
+            tokens = self.model.tokenize(self.before + (letters.lower() if self.lower else letters))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        else:
+            ids = self.packed(" " + word)
+        self[word] = ids
         return ids
 
+
+class TextEncoder:
+    """Encodes texts with a tokenizer file of the ``tokenizers`` library, word by word.
+
+    Valid for tokenizers whose pre-tokens end before a single space or line end between two visible characters, as
+    byte-level and word-end BPE do: a text's ids are then those of its words in order. Strings of special tokens in a text
+    are ordinary text.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self.words = WordIds(tokenizer)
+
     def __call__(self, text: str, end_id: int) -> np.ndarray:
         """The text's ids and then ``end_id``, as little-endian unsigned 32-bit integers."""
-        if len(self.known) > MEMO_WORDS:
-            self.known.clear()
-        first, *words = WORD_CUT.split(text)
-        return np.frombuffer(b"".join((self.packed(first), *map(self.word, words), struct.pack("<I", end_id))), "<u4")
+        if len(self.words) > MEMO_WORDS:
+            self.words.clear()
+            self.words.marks.clear()
+        first, *words = words_of(text)
+        return np.frombuffer(b"".join((self.words.packed(first), *map(self.words.__getitem__, words), struct.pack("<I", end_id))), "<u4")

@@ -16,10 +16,13 @@ from chartwise.llm.encoding import TextEncoder
 END_ID = 2
 #: Ids that share one grammar, about.
 SHARD_IDS = 1_000_000
-#: A pair becomes a rule if it stands at least so often in the shard; replacing ends with the round that finds few.
+#: A pair becomes a rule if it stands at least so often in the shard.
 LEAST_COUNT = 32
-ROUNDS = 12
-_HASH_BITS = 22
+#: Replacing ends with the first round that saves less than this part of the symbols.
+LEAST_SAVED = 0.02
+ROUNDS = 8
+#: Pairs are counted at one of so many places.
+COUNTED_PLACES = 4
 
 STORE_COLUMNS = ("part long, shard long, doc_ids array<long>, lengths array<long>, n_ids long, first_rule long, "
                  "rules binary, expansions binary, symbols binary")
@@ -29,18 +32,11 @@ def _packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values, "<u4").tobytes()
 
 
-def frequent_pairs(symbols: np.ndarray, least: int) -> np.ndarray:
-    """Neighbouring pairs, as left * 2^32 + right, that occur ``least`` times or more, most frequent first.
-
-    Hashed counts rule out the rare pairs before the exact ones are sorted.
-    """
-    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    with np.errstate(over="ignore"):
-        place = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _HASH_BITS)
-    frequent = np.bincount(place.astype(np.int64), minlength=1 << _HASH_BITS) >= least
-    values, counts = np.unique(pairs[frequent[place]], return_counts=True)
-    values, counts = values[counts >= least], counts[counts >= least]
-    return values[np.argsort(-counts, kind="stable")]
+def frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
+    """The pairs that occur about ``least`` times or more, most frequent first, counted at every fourth place."""
+    values, counts = np.unique(pairs[::COUNTED_PLACES], return_counts=True)
+    frequent = counts * COUNTED_PLACES >= least
+    return values[frequent][np.argsort(-counts[frequent], kind="stable")]
 
 
 def compressed(ids: np.ndarray, least: int = LEAST_COUNT, rounds: int = ROUNDS) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +50,8 @@ def compressed(ids: np.ndarray, least: int = LEAST_COUNT, rounds: int = ROUNDS)
     first = int(symbols.max(initial=0)) + 1
     rules, expansions = np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
     for _ in range(rounds):
-        pairs = frequent_pairs(symbols, least)
+        own = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs = frequent_pairs(own, least)
         if not len(pairs):
             break
         lefts, rights, chosen = set(), set(), []
@@ -67,7 +64,6 @@ def compressed(ids: np.ndarray, least: int = LEAST_COUNT, rounds: int = ROUNDS)
         if not chosen:  # only doubled symbols are frequent: a run gives way from its left end, one kind at a time
             chosen = [pairs[0].item()]
         chosen = np.sort(np.array(chosen, np.uint64))
-        own = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         begins, ends = np.zeros(first + len(rules), bool), np.zeros(first + len(rules), bool)
         begins[chosen >> np.uint64(32)] = ends[chosen & np.uint64(0xFFFFFFFF)] = True
         at = np.flatnonzero(begins[symbols[:-1]] & ends[symbols[1:]])
@@ -86,26 +82,27 @@ def compressed(ids: np.ndarray, least: int = LEAST_COUNT, rounds: int = ROUNDS)
         keep[at + 1] = False
         symbols = symbols[keep]
         rules, expansions = np.concatenate((rules, made)), np.concatenate((expansions, sizes[made].sum(axis=1)))
-        if before - len(symbols) < before // 200:
+        if before - len(symbols) < before * LEAST_SAVED:
             break
     return first, rules, expansions, symbols
 
 
 def expanded(first: int, rules: np.ndarray, expansions: np.ndarray, symbols: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
     """The ids ``start`` to ``end`` of a compressed shard; only the symbols that cover them are expanded."""
-    ends = np.cumsum(np.where(symbols >= first, expansions[np.maximum(symbols.astype(np.int64) - first, 0)] if len(rules) else 1, 1))
-    end = int(ends[-1]) if end is None and len(ends) else end or 0
+    parts = [np.arange(first, dtype=np.uint32)]  # each rule's ids, from those of its two symbols
+    for left, right in rules.tolist():
+        parts.append(np.concatenate([parts[x - first + 1] if x >= first else parts[0][x:x + 1] for x in (left, right)]))
+    table = np.concatenate(parts)
+    lengths = np.concatenate((np.ones(first, np.int64), expansions))
+    places = np.cumsum(lengths) - lengths
+    ends = np.cumsum(lengths[symbols])
+    end = min(int(ends[-1]) if len(ends) else 0, end if end is not None else 1 << 62)
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
-    before = int(ends[low - 1]) if low else 0
-    symbols = symbols[low:high]
-    while len(rules) and len(at := np.flatnonzero(symbols >= first)):
-        place = np.arange(len(symbols))
-        place[at[0]:] += np.concatenate(([0], np.cumsum(symbols[at[0]:-1] >= first)))
-        pair, out = rules[symbols[at] - first], np.empty(len(symbols) + len(at), np.uint32)
-        out[place] = symbols
-        out[place[at]], out[place[at] + 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols[start - before:end - before]
+    symbols, ends = symbols[low:high], ends[low:high]
+    own = lengths[symbols]
+    before = int(ends[0] - own[0]) if len(ends) else 0
+    at = np.repeat(places[symbols] - (ends - own), own) + np.arange(before, before + int(own.sum()))
+    return table[at][start - before:end - before]
 
 
 def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
