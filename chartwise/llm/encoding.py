@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import cache
 from string import punctuation
 
 import numpy as np
@@ -79,3 +80,9 @@ class TextEncoder:
             self.words.marks.clear()
         first, *words = words_of(text)
         return np.frombuffer(b"".join((self.words.packed(first), *map(self.words.__getitem__, words), struct.pack("<I", end_id))), "<u4")
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder for each tokenizer file and worker process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(path)

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from chartwise.llm.common import id_and_text
-from chartwise.llm.encoding import TextEncoder
+from chartwise.llm.encoding import text_encoder
 
 SEQUENCE = 2048
 END_ID = 1
@@ -106,7 +106,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     just ``end_id``. Repeated rows are packed each by itself. ``tokenizer_path`` is a file that every executor can read.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, levels = TextEncoder(tokenizer_path), SumOfSquares(size)
+        encode, levels = text_encoder(tokenizer_path), SumOfSquares(size)
         sequence, rows = TaskContext.get().partitionId() << 40, []
 
         def write(window: list[tuple]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartwise.llm.common import id_and_text
-from chartwise.llm.encoding import TextEncoder
+from chartwise.llm.encoding import text_encoder
 
 END_ID = 2
 #: Ids that share one grammar, about.
@@ -115,7 +115,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encode, part = TextEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encode, part = text_encoder(tokenizer_path), TaskContext.get().partitionId()
         doc_ids, waiting, n, shard = [], [], 0, 0
 
         def made() -> pd.DataFrame:
