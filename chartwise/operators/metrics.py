@@ -154,17 +154,15 @@ def threshold_alerts(snapshots_raw: DataFrame, step: int = 1_000_000) -> DataFra
                                                           F.col("a.alert").alias("alert"), F.col("a.value").alias("value"))
 
 
-def _normalise(df: DataFrame, col: str, out: str, method: str) -> DataFrame:
-    if method == "minmax":
-        b = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-        spread = F.col("_hi") - F.col("_lo")
-        expr = F.when(spread == 0, F.lit(0.0)).otherwise((F.col(col) - F.col("_lo")) / spread)
-        return df.join(F.broadcast(b), how="left").withColumn(out, expr).drop("_lo", "_hi")
-    if method == "zscore":
-        b = df.agg(F.avg(col).alias("_mu"), F.stddev_pop(col).alias("_sd"))
-        expr = F.when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col(col) - F.col("_mu")) / F.col("_sd"))
-        return df.join(F.broadcast(b), how="left").withColumn(out, expr).drop("_mu", "_sd")
-    raise ValueError(f"unknown normalisation {method!r}")
+def _normalise(df: DataFrame, columns: dict[str, str], method: str) -> DataFrame:
+    """Adds each column's normalised form under its new name; one aggregate finds all bounds."""
+    if method not in ("minmax", "zscore"):
+        raise ValueError(f"unknown normalisation {method!r}")
+    low, spread = ((F.min, lambda c: F.max(c) - F.min(c)) if method == "minmax" else (F.avg, F.stddev_pop))
+    bounds = df.agg(*(f(c).alias(f"_{name}_{c}") for c in columns for name, f in (("low", low), ("spread", spread))))
+    scaled = {new: F.when(F.col(f"_spread_{c}") == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"_low_{c}")) / F.col(f"_spread_{c}"))
+              for c, new in columns.items()}
+    return df.join(F.broadcast(bounds), how="left").withColumns(scaled).drop(*bounds.columns)
 
 
 def artist_strength_score(snapshots_raw: DataFrame, as_of: str, method: str = "minmax") -> DataFrame:
@@ -175,8 +173,7 @@ def artist_strength_score(snapshots_raw: DataFrame, as_of: str, method: str = "m
                  F.log1p(F.coalesce("youtube_total_views", F.lit(0))).alias("i2"),
                  F.coalesce("subscribers_delta_7d", F.lit(0)).cast("double").alias("i3"),
                  F.coalesce("views_delta_7d", F.lit(0)).cast("double").alias("i4"))
-    for i in ("i1", "i2", "i3", "i4"):
-        m = _normalise(m, i, "n" + i, method)
+    m = _normalise(m, {i: "n" + i for i in ("i1", "i2", "i3", "i4")}, method)
     m = (m.withColumn("scale", (F.col("ni1") + F.col("ni2")) / 2)
          .withColumn("momentum", (F.col("ni3") + F.col("ni4")) / 2)
          .withColumn("strength", round_half_up(F.lit(0.5) * F.col("scale") + F.lit(0.5) * F.col("momentum"), 6)))
@@ -233,14 +230,16 @@ def three_layer_score(snapshots_raw: DataFrame, video_snapshot: DataFrame, chart
                  F.log1p(F.coalesce("youtube_subscribers", F.lit(0))).alias("a1"),
                  F.log1p(F.coalesce("youtube_total_views", F.lit(0))).alias("a2"),
                  F.log1p(F.coalesce("wikipedia_pv_ja", F.lit(0)) + F.coalesce("wikipedia_pv_en", F.lit(0))).alias("a3"))
-    eng = (video_snapshot.groupBy("artist_name")
+    # A video in several lists counts once.
+    counters = ("like_count", "comment_count", "view_count")
+    eng = (video_snapshot.groupBy("artist_name", "video_id").agg(*(F.max(c).alias(c) for c in counters))
+           .groupBy("artist_name")
            .agg(safe_ratio(F.sum("like_count") + F.sum("comment_count"), F.sum("view_count")).alias("e_raw")))
     aff = (chart_points.where(F.col("date").between(F.date_sub(d, days - 1), d) & F.col("artist_name").isNotNull())
            .groupBy("artist_name").agg(F.sum("points").cast("double").alias("f_raw")))
     j = (s.join(eng, "artist_name", "left").join(aff, "artist_name", "left")
          .withColumn("e_raw", F.coalesce("e_raw", F.lit(0.0))).withColumn("f_raw", F.coalesce("f_raw", F.lit(0.0))))
-    for c in ("a1", "a2", "a3", "e_raw", "f_raw"):
-        j = _normalise(j, c, "n_" + c, "minmax")
+    j = _normalise(j, {c: "n_" + c for c in ("a1", "a2", "a3", "e_raw", "f_raw")}, "minmax")
     wa, we, wf = weights
     j = (j.withColumn("access", (F.col("n_a1") + F.col("n_a2") + F.col("n_a3")) / 3)
          .withColumn("engagement", F.col("n_e_raw")).withColumn("affinity", F.col("n_f_raw"))

@@ -166,6 +166,9 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
     One expansion of the entries over seven days feeds one aggregation with
     conditional sums: TOP points (seven days), HOT recent (last three days) and
     HOT previous (the three before), with weekly editions in all three.
+
+    Only tracks with points or a video become rows.  The other master tracks could
+    never be listed; they count as one fact per day, that some track has no points.
     """
     master = active_master(track_master)
     entries = resolve_entries(entries_by_day(points, start, end, TOP_DAYS), resolution)
@@ -182,13 +185,11 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
         F.coalesce(F.sum(F.when(recent & is_daily & (F.col("rank_variation") > 0), F.col("rank_variation"))),
                    F.lit(0)).cast("bigint").alias("rank_up"),
     )
-    grid = master.select("track_id").withColumn("as_of", F.explode(F.sequence(_d(start), _d(end))))
-    names = master.select("track_id", "artist_name_en", "track_name", "agency", "sub_agency")
-    cands = (agg.join(grid, ["as_of", "track_id"], "full")
-             .join(names, "track_id", "left")
-             .join(track_video_stats_by_day(spark, videos_raw, track_master, start, end), ["as_of", "track_id"],
-                   "left"))
-    day = Window.partitionBy("as_of")
+    names = master.select("track_id", "artist_name_en", "track_name", "agency", "sub_agency", F.lit(1).alias("in_master"))
+    n_master = master.agg(F.count_distinct("track_id").alias("n_master"))
+    cands = (agg.join(track_video_stats_by_day(spark, videos_raw, track_master, start, end), ["as_of", "track_id"],
+                      "full")
+             .join(names, "track_id", "left"))
     empty = F.array().cast("array<string>")
     chart_points = F.coalesce("chart_points", F.lit(0))
     has_views = F.coalesce(F.col("youtube_views") > 0, F.lit(False))
@@ -203,7 +204,7 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
                  + F.lit(0.1) * F.log1p(views_term))
     s = cands.select(
         "as_of", "track_id", "artist_name_en", "track_name", "agency", "sub_agency", "youtube_video_id",
-        "youtube_views", "youtube_likes", "youtube_comments",
+        "youtube_views", "youtube_likes", "youtube_comments", "in_master",
         chart_points.alias("chart_points"), has_views.alias("has_views"), log_views.alias("log_views"),
         F.coalesce("platforms", empty).alias("platforms"), F.coalesce("recent_platforms", empty).alias("recent_platforms"),
         in_hot.alias("in_hot"), recent_pts.alias("chart_recent"), delta.alias("chart_delta"),
@@ -211,14 +212,17 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
         raw.alias("raw"), eng.alias("eng"), has_video.alias("has_video"))
     hot_raw = F.when(F.col("in_hot"), F.col("raw"))
     hot_eng = F.when(F.col("in_hot"), F.col("eng"))
-    s = s.select(
-        "*",
-        F.min("chart_points").over(day).alias("c_lo"), F.max("chart_points").over(day).alias("c_hi"),
-        F.min("log_views").over(day).alias("y_lo"), F.max("log_views").over(day).alias("y_hi"),
-        F.max(F.col("has_views").cast("int")).over(day).alias("any_views"),
-        F.min(hot_raw).over(day).alias("r_lo"), F.max(hot_raw).over(day).alias("r_hi"),
-        F.min(hot_eng).over(day).alias("e_lo"), F.max(hot_eng).over(day).alias("e_hi"),
-        F.max(F.when(F.col("in_hot"), F.col("has_video").cast("int"))).over(day).alias("any_video"))
+    bounds = s.groupBy("as_of").agg(
+        F.min("chart_points").alias("c_lo"), F.max("chart_points").alias("c_hi"),
+        F.min("log_views").alias("y_lo"), F.max("log_views").alias("y_hi"),
+        F.max(F.col("has_views").cast("int")).alias("any_views"),
+        F.min(hot_raw).alias("r_lo"), F.max(hot_raw).alias("r_hi"),
+        F.min(hot_eng).alias("e_lo"), F.max(hot_eng).alias("e_hi"),
+        F.max(F.when(F.col("in_hot"), F.col("has_video").cast("int"))).alias("any_video"),
+        F.count_distinct(F.when(F.col("in_master") == 1, F.col("track_id"))).alias("n_seen"))
+    bounds = bounds.join(F.broadcast(n_master)).withColumn(
+        "c_lo", F.when(F.col("n_seen") < F.col("n_master"), F.least("c_lo", F.lit(0))).otherwise(F.col("c_lo")))
+    s = s.drop("in_master").join(F.broadcast(bounds.drop("n_seen", "n_master")), "as_of")
     c = _mm(F.col("chart_points"), F.col("c_lo"), F.col("c_hi"))
     y = F.when(F.col("has_views"), _mm(F.col("log_views"), F.col("y_lo"), F.col("y_hi"))).otherwise(F.lit(0.0))
     r = _mm(F.col("raw"), F.col("r_lo"), F.col("r_hi"))

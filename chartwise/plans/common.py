@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators import charts, identity
@@ -14,8 +15,7 @@ from chartwise.sources.tables import Tables
 def calendar(t: Tables) -> tuple[str, str]:
     """(first, last) chart day present: the default run range and as-of day.
 
-    One tiny aggregate over the date columns of the two daily charts (answered from
-    Parquet statistics and a single partial aggregation), returned as two strings.
+    One aggregate over the date columns of the two daily charts, returned as two strings.
     """
     dates = t.feed_chart.select("date").unionByName(t.daily_chart.select("date"))
     row = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
@@ -33,6 +33,17 @@ def resolve_range(t: Tables, start: str | None, end: str | None) -> tuple[str, s
     return start or lo, end or hi
 
 
+def collection_range(t: Tables, start: str | None, end: str | None) -> tuple[str, str]:
+    """The default range of collection reports: every day on which any dataset has rows,
+    so that a day whose charts all failed is still reported."""
+    if start and end:
+        return start, end
+    dates = reduce(DataFrame.unionAll, (getattr(t, name).select("date") for name in (
+        "feed_chart", "daily_chart", "artist_snapshots", "video_selections", "share_prices")))
+    row = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    return start or str(row["lo"]), end or str(row["hi"])
+
+
 def window_start(start: str, span: int = 7) -> str:
     """First chart day a look-back of ``span`` days ending on ``start`` can read."""
     return str(datetime.date.fromisoformat(start) - datetime.timedelta(days=span - 1))

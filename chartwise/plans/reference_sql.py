@@ -702,7 +702,7 @@ fd AS (SELECT {_key('artist_name_master')} AS ak, {_key('track_name')} AS tk, co
        WHERE date = (SELECT max(date) FROM cur) AND artist_name_master IS NOT NULL AND artwork_url IS NOT NULL),
 fp AS (SELECT ak, tk, artwork_url FROM (
          SELECT *, row_number() OVER (PARTITION BY ak, tk ORDER BY CASE WHEN country = 'jp' THEN 0 ELSE 1 END,
-                CASE WHEN country = 'jp' THEN -rank END NULLS FIRST, country, rank) AS rn FROM fd) WHERE rn = 1),
+                country, rank IS NULL, CASE WHEN country = 'jp' THEN -rank ELSE rank END, artwork_url) AS rn FROM fd) WHERE rn = 1),
 ln_ AS (SELECT {_key('artist_name_master')} AS ak, {_key('track_name')} AS tk,
                arg_max({_c('album_image_url')}, struct_pack(d := date, l := loaded_at, u := {_c('album_image_url')}))
                  AS url
@@ -800,10 +800,9 @@ w AS (SELECT date, lang, title, sum({_whole('i.views')}) AS views FROM it
       WHERE TRY_STRPTIME(substr(i.timestamp, 1, 8), '%Y%m%d')::DATE BETWEEN date - 8 AND date - 2
         AND {_whole('i.views')} IS NOT NULL
       GROUP BY ALL),
-a AS (SELECT DISTINCT {_c('agency')} AS agency, {_c('artist_name_en')} AS artist_name,
+a AS (SELECT DISTINCT coalesce({_c('agency')}, '') AS agency, {_c('artist_name_en')} AS artist_name,
              {_c('wikipedia_title_ja')} AS tja, {_c('wikipedia_title_en')} AS ten FROM artist_roster
-      WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(')
-        AND {_c('agency')} IS NOT NULL),
+      WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(')),
 t AS (SELECT DISTINCT agency, artist_name, 'ja' AS lang, tja AS title FROM a WHERE tja IS NOT NULL
       UNION SELECT DISTINCT agency, artist_name, 'en', ten FROM a WHERE ten IS NOT NULL),
 s AS (SELECT w.date, t.agency, t.artist_name, sum(views) FILTER (WHERE t.lang = 'ja') AS ja,
@@ -811,7 +810,7 @@ s AS (SELECT w.date, t.agency, t.artist_name, sum(views) FILTER (WHERE t.lang =
       FROM t JOIN w ON w.lang = t.lang AND w.title = t.title GROUP BY ALL),
 d AS (SELECT DISTINCT fetch_date AS date FROM landed_responses WHERE source = 'pageviews'),
 g AS (SELECT DISTINCT d.date, a.agency, a.artist_name FROM d, a)
-SELECT g.date, g.date - 8 AS period_start, g.date - 2 AS period_end, g.agency, g.artist_name,
+SELECT g.date, g.date - 8 AS period_start, g.date - 2 AS period_end, nullif(g.agency, '') AS agency, g.artist_name,
        s.ja::BIGINT AS wikipedia_pv_ja, s.en::BIGINT AS wikipedia_pv_en
 FROM g LEFT JOIN s USING (date, agency, artist_name)"""
 
@@ -933,8 +932,7 @@ SNAPSHOT_COLLECTION_SQL = f"""
 WITH days AS (SELECT DISTINCT fetch_date AS date FROM landed_responses WHERE source = 'channels'),
 a AS (SELECT {_c('agency')} AS agency, {_c('artist_name_en')} AS artist_name, max({_c('sub_agency')}) AS sub_agency,
              min({_c('youtube_channel_id')}) AS channel_id FROM artist_roster
-      WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(')
-        AND {_c('agency')} IS NOT NULL GROUP BY 1, 2),
+      WHERE {_c('artist_name_en')} IS NOT NULL AND NOT starts_with({_c('artist_name_en')}, '(') GROUP BY 1, 2),
 c AS ({CHANNEL_STATS_COLLECTION_SQL}), p AS ({PAGEVIEW_WEEKLY_SUMS_SQL})
 SELECT days.date, a.agency, a.sub_agency, a.artist_name, c.subscribers AS youtube_subscribers,
        c.views AS youtube_total_views, c.video_count AS youtube_video_count,
@@ -943,7 +941,7 @@ SELECT days.date, a.agency, a.sub_agency, a.artist_name, c.subscribers AS youtub
        CASE WHEN dayofweek(days.date) = 1 THEN p.wikipedia_pv_en END AS wikipedia_pv_en
 FROM days CROSS JOIN a
 LEFT JOIN c ON c.date = days.date AND c.channel_id = a.channel_id
-LEFT JOIN p ON p.date = days.date AND p.agency = a.agency AND p.artist_name = a.artist_name"""
+LEFT JOIN p ON p.date = days.date AND p.agency IS NOT DISTINCT FROM a.agency AND p.artist_name = a.artist_name"""
 
 
 SONG_RANKINGS_DAILY_SQL = f"""
