@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,6 +19,11 @@ TRAINING_DOCUMENTS = 30_000
 PRIOR = 0.05
 #: A form has a weight if its log-odds lie so many standard deviations above zero.
 SIGNIFICANT = 3.0
+#: And if toxic documents hold it e^1.5 times as often, as many slight preferences would add up in long clean texts.
+LEAST_WEIGHT = 1.5
+#: A form must follow different words in different documents: at least this part of what independent documents would
+#: give. So a text's many copies, or a passage that many texts share, count as one.
+CONTEXTS = 0.5
 #: Forms seen in fewer toxic documents can't be significant.
 LEAST_TOXIC = 4
 #: Words count whole and by their beginnings of so many bytes, so that inflected forms of a stem are learnt together.
@@ -29,6 +34,7 @@ PREDICTED_FROM = 0.7
 
 _EULER = 0.5772156649
 _COUNTED_FORMS = 400_000
+_CONTEXT_BITS = 63
 
 
 def maximal_segments(scores: list[tuple[int, float]], neutral: float) -> list[tuple[int, int, float]]:
@@ -68,7 +74,7 @@ def forms(word: bytes) -> list[bytes]:
 def form_weights(counts: pd.DataFrame) -> dict[bytes, float]:
     """Log-odds of the forms that toxic documents hold significantly more often.
 
-    ``counts`` has ``form``, ``toxic`` and ``clean``; the empty form carries the totals.
+    ``counts`` has ``form``, ``toxic``, ``clean`` and ``contexts``; the empty form carries the totals.
     """
     totals = counts[counts["form"].map(len) == 0]
     if totals.empty or not totals[["toxic", "clean"]].to_numpy().all():
@@ -78,34 +84,45 @@ def form_weights(counts: pd.DataFrame) -> dict[bytes, float]:
     prior = PRIOR * (toxic + clean)
     weight = np.log((toxic + prior) / (all_toxic + PRIOR * (all_toxic + all_clean))) - np.log((clean + prior) / (all_clean + PRIOR * (all_toxic + all_clean)))
     deviation = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    return {bytes(f): float(x) for f, x, z in zip(counts["form"], weight, weight / deviation) if f and z > SIGNIFICANT}
+    varied = np.bitwise_count(counts["contexts"].to_numpy(np.int64)) >= CONTEXTS * _CONTEXT_BITS * (1 - np.exp(-toxic / _CONTEXT_BITS))
+    chosen = varied & (weight / deviation > SIGNIFICANT) & (weight > LEAST_WEIGHT)
+    return {bytes(f): float(x) for f, x in zip(counts["form"][chosen], weight[chosen]) if f}
 
 
 def class_counts(training: DataFrame) -> DataFrame:
     """``form``, ``toxic``, ``clean``: how many different words of the training documents (``text``, ``toxic``) have a form.
 
-    A word counts once for each document. The empty form carries the totals.
+    A word counts once for each document. ``contexts`` has a bit for each hashed word before the form in a toxic document.
+    The empty form carries the totals.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
+        contexts: dict[bytes, int] = {}
 
         def summed() -> pd.DataFrame:
             found = list(seen[0].keys() | seen[1].keys())
-            return pd.DataFrame({"form": found, "toxic": [seen[1][f] for f in found], "clean": [seen[0][f] for f in found]})
+            return pd.DataFrame({"form": found, "toxic": [seen[1][f] for f in found], "clean": [seen[0][f] for f in found],
+                                 "contexts": [contexts.get(f, 0) for f in found]})
 
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = set(plain_words(text))
+                words = plain_words(text)
+                before = dict(zip(reversed(words), reversed([b"", *words[:-1]])))  # at a word's first place
+                words = set(words)
+                for word in words if toxic else ():
+                    bit = 1 << zlib.crc32(before[word]) % _CONTEXT_BITS
+                    for form in forms(word):
+                        contexts[form] = contexts.get(form, 0) | bit
                 seen[int(toxic)].update(form for word in words for form in forms(word))
                 seen[int(toxic)][b""] += len(words)
                 if len(seen[0]) + len(seen[1]) > _COUNTED_FORMS:
                     yield summed()
-                    seen = Counter(), Counter()
+                    seen, contexts = (Counter(), Counter()), {}
         if seen[0] or seen[1]:
             yield summed()
 
-    counts = training.select("text", "toxic").mapInPandas(count, "form binary, toxic long, clean long")
-    return counts.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = training.select("text", "toxic").mapInPandas(count, "form binary, toxic long, clean long, contexts long")
+    return counts.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts"))
 
 
 def toxic_segments(docs: DataFrame, weights: dict[bytes, float]) -> DataFrame:
