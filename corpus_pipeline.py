@@ -27,7 +27,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group: the one with the smallest id, and one row of it."""
+    """Keeps one document of each near-duplicate group: the one with the smallest id, and one row of it.
+
+    Rows without an id can't be named as kept, and go.
+    """
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
 
