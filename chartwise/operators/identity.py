@@ -41,9 +41,11 @@ def chart_track_keys(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: Data
         "artist_name", "track_name", "artist_key", "title_key", "track_id")
 
 
-def active_master(track_master: DataFrame) -> DataFrame:
-    """Master tracks whose trimmed status is blank or 'active' in any case, with keys."""
+def active_master(track_master: DataFrame, *more: str) -> DataFrame:
+    """Master tracks whose trimmed status is blank or 'active' in any case, with keys
+    (and the further text columns named in ``more``)."""
     m = track_master.select(
+        *[clean(c).alias(c) for c in more],
         clean("track_id").alias("track_id"), clean("agency").alias("agency"),
         clean("sub_agency").alias("sub_agency"), clean("artist_name_en").alias("artist_name_en"),
         clean("track_name").alias("track_name"), clean("youtube_video_id").alias("youtube_video_id"),

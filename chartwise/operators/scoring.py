@@ -38,15 +38,16 @@ def _d(x: str) -> Column:
     return F.lit(x).cast("date")
 
 
-def entries_by_day(points: DataFrame, start: str, end: str, span: int) -> DataFrame:
+def entries_by_day(points: DataFrame, start: str, end: str, span: int, named: bool = True) -> DataFrame:
     """Scoring entries expanded to the as-of days they count for.
 
     A storefront jp/kr or genre-chart entry dated ``e`` counts for as-of days
     ``e .. e + span - 1`` (column ``age = as_of - e``); a weekly entry counts from
     its edition day until two newer editions exist (``age`` NULL).  Only days in
-    ``[start, end]`` are generated.  Entries need a canonical artist and a title.
+    ``[start, end]`` are generated.  Entries need a canonical artist and a title,
+    unless ``named`` is false.
     """
-    base = points.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull())
+    base = points.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()) if named else points
     windowed = F.col("label").isin(*SCORING_WINDOW_LABELS)
     weekly = F.col("label") == WEEKLY_LABEL
     lo_date = F.date_sub(_d(start), span - 1)

@@ -171,7 +171,7 @@ def video_counter_deltas(videos_raw: DataFrame, offsets=(7, 28)) -> DataFrame:
 
 def video_engagement_rates(videos_raw: DataFrame) -> DataFrame:
     """Seven-day likes, comments and both over seven-day views."""
-    d = video_counter_deltas(videos_raw)
+    d = video_counter_deltas(videos_raw, offsets=(7,))
     return d.select("date", "video_id",
                     safe_ratio("likes_delta_7d", "views_delta_7d").alias("like_rate_7d"),
                     safe_ratio("comments_delta_7d", "views_delta_7d").alias("comment_rate_7d"),
@@ -194,14 +194,23 @@ def video_lists_from_landed(uploads: DataFrame, hot: DataFrame, details: DataFra
     chan = (channels.where(F.col("uploads_playlist_id").isNotNull())
             .groupBy(F.col("uploads_playlist_id").alias("playlist_id"))
             .agg(F.min("channel_id").alias("youtube_channel_id")))
+    return with_artist_and_details(lists.join(chan, "playlist_id", "left"), details, roster)
+
+
+def channel_top_views(searched: DataFrame, details: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per channel and day, its most viewed videos in the order of the search, with their details."""
+    return with_artist_and_details(searched.withColumn("selection", F.lit("top_views")), details, roster)
+
+
+def with_artist_and_details(lists: DataFrame, details: DataFrame, roster: DataFrame) -> DataFrame:
+    """List entries of channels with the roster's artist and that day's video details; no entry is dropped."""
     ros = (roster.select(clean("youtube_channel_id").alias("youtube_channel_id"), clean("agency").alias("agency"),
                          clean("sub_agency").alias("sub_agency"), clean("artist_name_en").alias("artist_name"))
            .where(F.col("youtube_channel_id").isNotNull())
            .groupBy("youtube_channel_id")
            .agg(F.min_by(F.struct("agency", "sub_agency", "artist_name"),
                          F.struct(F.col("artist_name").isNull(), F.col("artist_name"))).alias("r")))
-    j = (lists.join(chan, "playlist_id", "left").join(ros, "youtube_channel_id", "left")
-         .join(details, ["date", "video_id"], "left"))
+    j = lists.join(ros, "youtube_channel_id", "left").join(details, ["date", "video_id"], "left")
     return j.select("date", F.col("r.agency").alias("agency"), F.col("r.sub_agency").alias("sub_agency"),
                     F.col("r.artist_name").alias("artist_name"), "youtube_channel_id", "selection",
                     F.col("rank").cast("int").alias("rank"), "video_id", "title",

@@ -65,5 +65,6 @@ def resolution(t: Tables, since: str | None = None):
     return identity.chart_track_resolution(t.feed_chart, t.daily_chart, t.weekly_chart, t.track_master, since)
 
 
-def tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)
+def tables(spark: SparkSession, folder: str | Tables) -> Tables:
+    """The input tables of a folder; tables that an earlier step prepared are used as they are."""
+    return folder if isinstance(folder, Tables) else Tables(spark, folder)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from chartwise.functions.text import clean
 from chartwise.operators import charts, identity
 from chartwise.plans.common import tables
+from chartwise.plans.warehouse import written
+from chartwise.session import output_folder
 
 
 def observed_artist_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,29 +62,38 @@ def canonical_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return identity.canonical_tracks(track_registry(t, artist_registry(t)))
 
 
-def chart_registry_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Current genre and weekly entries re-enriched through the artist registry."""
-    t = tables(spark, folder)
-    entries = charts.chart_entries(t.feed_chart, t.daily_chart, t.weekly_chart).where(
-        F.col("label").isin("line", "spaceshower"))
+def _enriched(t, registry: DataFrame) -> DataFrame:
+    # Storefront rows keep the names they were stored with, so that table isn't read.
+    entries = charts.chart_entries(t.feed_chart.where(F.lit(False)), t.daily_chart, t.weekly_chart)
     entries = entries.withColumn("platform", F.col("label")).drop("agency")
-    enriched = identity.enrich_via_registry(entries, artist_registry(t), t.artist_roster)
+    enriched = identity.enrich_via_registry(entries, registry, t.artist_roster)
     return enriched.select("label", "chart_id", "date", "rank", "track_name", "external_artist_id",
                            "artist_name_master", "match_status", "agency", "sub_agency")
 
 
-def chart_id_mining(spark: SparkSession, folder: str) -> DataFrame:
-    """The identity job's summary: registry rows per platform and status for the
-    artist and track registries and the review queue."""
+def chart_registry_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Current genre and weekly entries re-enriched through the artist registry."""
     t = tables(spark, folder)
-    areg = artist_registry(t)
-    treg = track_registry(t, areg)
-    queue = identity.artist_review_queue(_matches(t))
-    parts = [areg.select(F.lit("artist_registry").alias("output"), "platform", "match_status"),
-             treg.select(F.lit("track_registry").alias("output"), "platform", "match_status"),
-             queue.select(F.lit("review_queue").alias("output"), "platform", "match_status")]
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return allrows.groupBy("output", "platform", "match_status").agg(F.count(F.lit(1)).alias("rows"))
+    return _enriched(t, artist_registry(t))
+
+
+def write_registries(t, target_root: str) -> tuple[DataFrame, DataFrame]:
+    """Mines all chart history and writes the artist registry, the track registry and the
+    review queue under ``target_root``, replacing those of an earlier run; returns both registries as written."""
+    matches = written(_matches(t), f"{target_root}/artist_matches")
+    artists = written(identity.merge_artist_registry(identity.empty_artist_registry(t.spark), matches),
+                      f"{target_root}/artist_registry")
+    written(identity.artist_review_queue(matches), f"{target_root}/artist_review_queue")
+    return artists, written(track_registry(t, artists), f"{target_root}/track_registry")
+
+
+def chart_id_mining(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """The identity job: writes the registries and the review queue, then the genre and weekly
+    chart entries with the names and agencies that the registry gives them, and returns those entries."""
+    t = tables(spark, folder)
+    root = target_root or output_folder(spark, "identity")
+    artists, _ = write_registries(t, root)
+    return written(_enriched(t, artists), f"{root}/enriched_charts")
 
 
 def track_master_coverage(spark: SparkSession, folder: str) -> DataFrame:

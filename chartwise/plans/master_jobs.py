@@ -1,18 +1,20 @@
 """Master and whole-run jobs: the artist dimension, track candidates, media
-refresh, the track master rebuild, the warehouse load and the daily refresh."""
+refresh, the track master rebuild and the warehouse load."""
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators import identity, masters, media, upsert, videos
-from chartwise.plans import identity_jobs, ranking_jobs, report_jobs, video_jobs
+from chartwise.plans import identity_jobs, ranking_jobs
 from chartwise.plans.common import resolve_as_of, tables
 from chartwise.plans.warehouse import FACTS, refresh_dimension, upsert_fact, write_dated
-from chartwise.session import cut_lineage
+from chartwise.session import cut_lineage, output_folder
+from chartwise.sources.tables import Tables
 
 
 def dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +45,11 @@ def media_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def track_master_rebuild(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """The canonical track master rebuilt from the registries and the stored master."""
     t = tables(spark, folder)
-    d = resolve_as_of(t, as_of)
-    areg = identity_jobs.artist_registry(t)
-    treg = identity_jobs.track_registry(t, areg)
-    canonical = identity.canonical_tracks(treg)
+    return rebuilt_master(t, identity_jobs.track_registry(t, identity_jobs.artist_registry(t)), resolve_as_of(t, as_of))
+
+
+def rebuilt_master(t: Tables, track_registry: DataFrame, as_of: str) -> DataFrame:
+    canonical = identity.canonical_tracks(track_registry)
     artists = masters.roster_artists(t.artist_roster)
     cols = ["track_id", "agency", "sub_agency", "artist_name_en", "track_name", "youtube_video_id", "artwork_url",
             "status"]
@@ -55,29 +58,18 @@ def track_master_rebuild(spark: SparkSession, folder: str, as_of: str | None = N
         F.lit(None).cast("string").alias("youtube_video_id"), F.lit(None).cast("string").alias("artwork_url"),
         F.lit("active").alias("status"))
     best = videos.track_best_video(t.video_selections, t.track_master.select(*cols).unionByName(
-        candidates.join(t.track_master.select("track_id"), "track_id", "left_anti")), d)
+        candidates.join(t.track_master.select("track_id"), "track_id", "left_anti")), as_of)
     return masters.rebuild_track_master(t.track_master, canonical, artists, best)
 
 
-def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows kept and rejected per fact and dimension when loading every table."""
-    t = tables(spark, folder)
-    parts = []
-    for table, spec in FACTS.items():
-        typed = spec.typed(getattr(t, table))
-        ok, bad = upsert.reject_null_keys(typed, spec.keys)
-        loaded = upsert.latest_per_key(ok, spec.keys, spec.order())
-        parts.append(loaded.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(spec.name).alias("table"), "rows"))
-        parts.append(bad.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(spec.name + "_rejected").alias("table"), "rows"))
-    parts.append(masters.artist_dimension(t.artist_roster).agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("dim_artist").alias("table"), "rows"))
-    parts.append(t.track_master.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("dim_track").alias("table"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def warehouse_load(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """Loads every table into the warehouse; returns the rows of each written table and how many were rejected."""
+    root = target_root or output_folder(spark, "warehouse")
+    loaded = {r["fact"]: r["rejected"] for r in run_warehouse_load(spark, folder, root)}
+    counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table"), "rows", F.lit(loaded.get(name, 0)).cast("bigint").alias("rejected"))
+        for name in (*loaded, "dim_artist", "dim_track")]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_warehouse_load(spark: SparkSession, folder: str, target_root: str) -> list[dict]:
@@ -108,26 +100,3 @@ def run_index(spark: SparkSession, folder: str, target_root: str, as_of: str | N
     log = ranking_jobs.index_change_log(spark, folder, end=d).where(F.col("date") == F.lit(d).cast("date"))
     write_dated(idx, os.path.join(target_root, "other_agency_index"))
     write_dated(log, os.path.join(target_root, "index_change_log"))
-
-
-def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole daily run as one summary: rows produced by each step (collect, load,
-    reconcile identities, score, index, report, check collection)."""
-    steps = {
-        "collect.feed_chart": video_jobs.feed_chart_collection(spark, folder),
-        "collect.snapshot": video_jobs.snapshot_collection(spark, folder),
-        "collect.videos": video_jobs.video_lists_from_landed(spark, folder),
-        "collect.prices": video_jobs.price_collection(spark, folder),
-        "load.warehouse": warehouse_load(spark, folder).select("table"),
-        "identity.artist_registry": identity_jobs.artist_registry_build(spark, folder),
-        "identity.track_registry": identity_jobs.track_registry_build(spark, folder),
-        "score.rankings": ranking_jobs.song_rankings_daily(spark, folder),
-        "index.members": ranking_jobs.other_agency_index(spark, folder),
-        "report.document": report_jobs.daily_report(spark, folder).select("report_date"),
-        "check.alerts": report_jobs.collection_alerts(spark, folder),
-    }
-    out = None
-    for name, df in steps.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out

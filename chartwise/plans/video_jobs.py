@@ -52,9 +52,16 @@ def video_lists_from_landed(spark: SparkSession, folder: str) -> DataFrame:
     return videos.video_lists_from_landed(uploads, hot, details, L.flatten_channel_stats(lr), t.artist_roster)
 
 
+def channel_top_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: its most viewed videos from landed search responses."""
+    t = tables(spark, folder)
+    return videos.channel_top_views(L.flatten_searches(t.landed_searches), L.flatten_video_details(t.landed_responses),
+                                    t.artist_roster)
+
+
 def video_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """The day's per-channel lists from landed responses, one row per list entry."""
-    return video_lists_from_landed(spark, folder)
+    """All three lists of a channel's day (recent, hot music videos, most viewed), one row per list entry."""
+    return video_lists_from_landed(spark, folder).unionByName(channel_top_views(spark, folder))
 
 
 def uploads_flatten(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution for skewed keys and
@@ -46,6 +49,13 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the outputs of one run, in the shared folder that
+    ``spark.checkpoint.dir`` names; in a temporary one where that is unset."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-")
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the cluster's checkpoint folder when one is configured
     (``spark.checkpoint.dir``), so a result written several times is computed once

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Input tables the engine reads, one Parquet file or folder each.
 TABLES = (
     "artist_roster", "agency_logos", "track_master", "feed_chart", "daily_chart", "weekly_chart",
-    "artist_snapshots", "video_selections", "share_prices", "landed_responses",
+    "artist_snapshots", "video_selections", "share_prices", "landed_responses", "landed_searches",
 )
 
 
@@ -19,10 +19,14 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor: ``Tables(spark, folder).feed_chart`` reads on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, prepared: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(prepared or {})
+
+    def replaced(self, **prepared: DataFrame) -> Tables:
+        """The same tables with some of them replaced by what a step produced."""
+        return Tables(self.spark, self.folder, {**self._cache, **prepared})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
