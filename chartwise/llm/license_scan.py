@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from collections import defaultdict
 from functools import reduce
 
+import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,78 +36,130 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work. Released under CC0 1.0."),
 )
-#: Every template holds one of these, and so does every candidate block.
+#: Every template holds one of these, and so does every document with a notice.
 CUES = ("licens", "license", "licence", "copyright", "permission", "permitted")
 
-_CUE = re.compile("|".join(CUES))
 _WORDS = re.compile(r"\w+")
 #: Part of a long template's words that may be missing; a notice of up to 20 words must be whole.
 MISSING = 0.1
 WHOLE_WORDS = 20
+#: Other words that may stand between a template's words: so many for each of its words, and ten in any case.
+BETWEEN = 2
+LEAST_BETWEEN = 10
+#: A missing word weighs as much as so many words in between.
+_MISSING_COST = 8
+_NEVER = 1_000_000
 
 
-class LicenseMatcher:
-    """Names the licence of a block of text.
+class Template:
+    """One wording of a notice, found in a text wherever its words stand in order.
 
-    Each template serves as a raw zstandard dictionary. The template that saves most bytes against plain compression
-    is tried first; it wins if its words stand in the block in order, but for ``MISSING`` of a long template's words.
-    A missing number is never accepted: it is a version.
+    Up to ``MISSING`` of a long wording's words may be missing, but never a number: it is a version. For the same reason no
+    other number stands right before a number of the wording.
     """
 
-    def __init__(self, templates=TEMPLATES):
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.templates = [(name, _WORDS.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates]
-
-    def __call__(self, block: str) -> tuple[str, float, list[str]] | None:
-        """Licence, part of the compressed size saved, and the template's words that the block lacks."""
-        data, words = block.lower().encode("utf-8", "replace"), _WORDS.findall(block.lower())
-        size = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(packer.compress(data)) / size, len(wanted), i) for i, (_, wanted, packer) in enumerate(self.templates)), reverse=True)
-        for saved, n, i in ranked:
-            name, wanted, _ = self.templates[i]
-            if saved <= 0:
-                return None
-            missing = [w for tag, a, b, _, _ in SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes()
-                       if tag in ("delete", "replace") for w in wanted[a:b]]
-            if len(missing) <= (MISSING * n if n > WHOLE_WORDS else 0) and not any(w.isdigit() for w in missing):
-                return name, saved, missing
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, _WORDS.findall(text.lower())
+        self.distinct, n = set(self.words), len(self.words)
+        self.may_miss = int(MISSING * n) if n > WHOLE_WORDS else 0
+        self.between = max(LEAST_BETWEEN, BETWEEN * n)
+        self.numbers = np.array([w.isdigit() for w in self.words])
+        costs = np.where(self.numbers | (self.may_miss == 0), _NEVER, _MISSING_COST)
+        self.skipped = np.concatenate(([0], np.cumsum(costs)))  # cost of missing the first i words
+        self.equal = {w: np.array([w == x for x in self.words]) for w in self.distinct}
+        self.packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def occurrences(self, words: list[str], places: dict[str, list[int]]):
+        """Places of the matched words, and the missing words, of each occurrence; ``places`` lists where each word stands."""
+        if sum(w not in places for w in self.distinct) > self.may_miss:
+            return
+        # An occurrence lacks too few words to lack all of these.
+        rare = sorted(self.distinct, key=lambda w: (len(places.get(w, ())), w))[:self.may_miss + 1]
+        reach, free = len(self.words) + self.between, 0
+        for at in sorted(place for w in rare for place in places.get(w, ())):
+            while at >= free:
+                first = max(free, at - reach)
+                near = words[first:at + reach]
+                found = self._first(near) if len(self.distinct.difference(near)) <= self.may_miss else None
+                if not found:
+                    break
+                yield [first + i for i in found[0]], found[1]
+                free = first + found[0][-1] + 1
+
+    def _first(self, words: list[str]) -> tuple[list[int], list[str]] | None:
+        """The first occurrence, by the cheapest alignment of the whole template with a stretch of ``words``."""
+        n, no = len(self.words), np.zeros(len(self.words), bool)
+        other, number = np.ones(n, np.int64), np.append(np.where(self.numbers[1:], _NEVER, 1), 1)
+        costs = np.empty((len(words) + 1, n + 1), np.int64)
+        costs[0] = self.skipped
+        for k, word in enumerate(words):
+            before, row = costs[k], costs[k + 1]
+            row[0] = 0
+            row[1:] = np.minimum(before[1:] + (number if word.isdigit() else other), np.where(self.equal.get(word, no), before[:-1], _NEVER * n))
+            row[:] = np.minimum.accumulate(row - self.skipped) + self.skipped
+        ends = np.flatnonzero(costs[:, n] <= self.may_miss * _MISSING_COST + self.between)
+        while len(ends):
+            k = end = int(ends[0] + costs[ends[0]:ends[0] + n, n].argmin())
+            i, matched, missing = n, [], []
+            while i:
+                if k and self.equal.get(words[k - 1], no)[i - 1] and costs[k, i] == costs[k - 1, i - 1]:
+                    k, i = k - 1, i - 1
+                    matched.append(k)
+                elif costs[k, i] == costs[k, i - 1] + self.skipped[i] - self.skipped[i - 1]:
+                    i -= 1
+                    missing.append(self.words[i])
+                else:
+                    k -= 1
+            if len(missing) <= self.may_miss and matched[0] - matched[-1] + 1 - len(matched) <= self.between:
+                return matched[::-1], missing[::-1]
+            ends = ends[ends > end]
         return None
 
 
-def candidate_blocks(text: str):
-    """Start and end of each paragraph with a cue word; a paragraph longer than 2,000 characters counts line by line."""
-    for paragraph in re.finditer(r"[^\n]+(?:\n[^\n]+)*", text):
-        start, end = paragraph.span()
-        spans = [(start, end)] if end - start <= 2000 else [m.span() for m in re.compile(r"[^\n]+").finditer(text, start, end)]
-        for a, b in spans:
-            cues = [m.start() for m in _CUE.finditer(text[a:b].lower())]
-            if cues and b - a > 4000:  # a notice inside one very long line: the text around each cue
-                yield from ((max(a, a + c - 1000), min(b, a + c + 1000)) for i, c in enumerate(cues) if not i or c - cues[i - 1] > 1000)
-            elif cues:
-                yield a, b
+class LicenseMatcher:
+    """Finds every licence notice of a text, however long its lines are and however it is wrapped.
+
+    Where wordings share words, the one with most words counts, and of equal ones the one whose text, as a raw zstandard
+    dictionary, saves most of the notice's compressed size. Another one counts beside it only if it has words of its own.
+    """
+
+    def __init__(self, templates=TEMPLATES):
+        self.plain = zstandard.ZstdCompressor(level=3)
+        self.templates = [Template(name, text) for name, text in templates]
+
+    def __call__(self, text: str) -> list[tuple[str, int, int, float, list[str]]]:
+        """Licence, start, end, part of the compressed size saved, and missing words of each notice, in text order."""
+        spans = [m.span() for m in _WORDS.finditer(text)]
+        words, places = [text[a:b].lower() for a, b in spans], defaultdict(list)
+        for i, word in enumerate(words):
+            places[word].append(i)
+        found = []
+        for template in self.templates:
+            for matched, missing in template.occurrences(words, places):
+                start, end = spans[matched[0]][0], spans[matched[-1]][1]
+                notice = text[start:end].lower().encode("utf-8", "replace")
+                saved = 1 - len(template.packer.compress(notice)) / len(self.plain.compress(notice))
+                found.append((matched, (template.name, start, end, saved, missing)))
+        notices, taken = [], set()
+        for matched, notice in sorted(found, key=lambda f: (-len(f[0]), f[0][-1] - f[0][0], -f[1][3], f[1][:2])):
+            if not taken.issuperset(matched):
+                taken.update(matched)
+                notices.append(notice)
+        return sorted(notices, key=lambda notice: notice[1:3])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """One row per licence notice found: ``doc_id``, ``license``, ``start`` and ``length`` of its block in characters,
-    ``saved`` (part of the block's compressed size that the licence's text saves) and ``missing`` (words of the licence's
-    text that the block lacks).
+    """One row per licence notice found: ``doc_id``, ``license``, ``start`` and ``length`` of the notice in characters,
+    ``saved`` (part of the notice's compressed size that the licence's text saves) and ``missing`` (words of the licence's
+    text that the notice lacks).
 
     Documents without a notice have no row; null and empty texts have none. A repeated row repeats its notices.
     """
     def prepare():
         match = LicenseMatcher()
-
-        def notices(text: str) -> tuple[list[dict]]:
-            found = []
-            for start, end in candidate_blocks(text):
-                # A paragraph may hold a notice between other lines, and several notices.
-                lines = [m.span() for m in re.compile(r"[^\n]+").finditer(text, start, end) if _CUE.search(text[m.start():m.end()].lower())]
-                hits = [(a, b, hit) for a, b in lines if (hit := match(text[a:b]))] or [(start, end, match(text[start:end]))]
-                found += [{"license": hit[0], "start": a, "length": b - a, "saved": hit[1], "missing": hit[2]} for a, b, hit in hits if hit]
-            return (found,)
-
-        return notices
+        return lambda text: ([{"license": name, "start": start, "length": end - start, "saved": saved, "missing": missing}
+                              for name, start, end, saved, missing in match(text)],)
 
     lower = F.lower("text")
     with_cue = id_and_text(docs).where(reduce(lambda a, b: a | b, (lower.contains(cue) for cue in CUES)))

@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from chartwise.llm.decontamination import benchmark_matches
-from chartwise.llm.license_scan import TEMPLATES, license_notices
+from chartwise.llm.license_scan import TEMPLATES, LicenseMatcher, license_notices
 from chartwise.llm.order_minhash import fingerprint, likeness, with_signature
 from chartwise.llm.simhash import near_duplicates, near_links, simhash
 from tests.llm.rows import ODD, documents, prose
@@ -103,3 +103,11 @@ def test_order_fingerprints_follow_order_and_repetition(spark):
     assert near["same"] == near["empty"] == near["short"] == 1 and near["other"] == 0
     assert near["edited"] > near["turned"] > near["half"] > 0 and near["turned"] < 0.75 and near["twice"] < 1
     assert all((r["f"] == r["g"]) == (r["near"] == 1) for r in rows)
+
+
+def test_short_notices_inside_long_lines_are_found():
+    match = LicenseMatcher()
+    for text, name in (("Released under the MIT License.", "MIT"), ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0")):
+        for n in (100, 250, 2000):
+            line = f"{prose(n, n)} {text} {prose(n + 1, n)}"
+            assert [(found, line[a:b]) for found, a, b, _, _ in match(line)] == [(name, text[:-1])]
