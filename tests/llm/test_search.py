@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import xxhash
@@ -111,3 +112,11 @@ def test_short_notices_inside_long_lines_are_found():
         for n in (100, 250, 2000):
             line = f"{prose(n, n)} {text} {prose(n + 1, n)}"
             assert [(found, line[a:b]) for found, a, b, _, _ in match(line)] == [(name, text[:-1])]
+
+
+def test_wrapped_notices_are_found_in_paragraphs_of_any_length():
+    texts = dict((name, text) for name, text in TEMPLATES if len(text) > 200)
+    for n in (10, 600):
+        code = "\n".join(prose(i, 10) for i in range(n // 10))
+        header = "\n".join(f" * {line}" for text in texts.values() for line in ["Released under the MIT License.", *textwrap.wrap(text, 60)])
+        assert {name for name, *_ in LicenseMatcher()(f"{code}\n{header}\n{code}")} == {"MIT", *texts}
