@@ -120,3 +120,10 @@ def test_wrapped_notices_are_found_in_paragraphs_of_any_length():
         code = "\n".join(prose(i, 10) for i in range(n // 10))
         header = "\n".join(f" * {line}" for text in texts.values() for line in ["Released under the MIT License.", *textwrap.wrap(text, 60)])
         assert {name for name, *_ in LicenseMatcher()(f"{code}\n{header}\n{code}")} == {"MIT", *texts}
+
+
+def test_every_notice_of_a_crowded_line_has_its_own_span():
+    notices = ["Released under the MIT License", "Licensed under the Apache License, Version 2.0", "Licensed under CC BY-SA 4.0"]
+    apart = " ".join(f"{prose(i, 120)} permission {notice}. {prose(i + 9, 120)} copyright" for i, notice in enumerate(notices))
+    for line in (". ".join(notices), apart):
+        assert [line[a:b] for _, a, b, _, _ in LicenseMatcher()(line)] == notices
