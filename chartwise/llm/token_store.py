@@ -10,19 +10,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartwise.llm.common import id_and_text
+from chartwise.llm.common import id_and_text, mixed
 from chartwise.llm.encoding import text_encoder
 
 END_ID = 2
 #: Ids that share one grammar, about.
 SHARD_IDS = 1_000_000
-#: A pair becomes a rule if it stands at least so often in the shard.
+#: A pair becomes a rule if it stands at least so often in the shard, counted without overlaps.
 LEAST_COUNT = 32
-#: Replacing ends with the first round that saves less than this part of the symbols.
-LEAST_SAVED = 0.02
-ROUNDS = 8
-#: Pairs are counted at one of so many places.
-COUNTED_PLACES = 4
+_BUCKET_BITS, _SPREAD = 20, np.uint64(0x9E3779B97F4A7C15)
 
 STORE_COLUMNS = ("part long, shard long, doc_ids array<long>, lengths array<long>, n_ids long, first_rule long, "
                  "rules binary, expansions binary, symbols binary")
@@ -32,59 +28,75 @@ def _packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values, "<u4").tobytes()
 
 
-def frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
-    """The pairs that occur about ``least`` times or more, most frequent first, counted at every fourth place."""
-    values, counts = np.unique(pairs[::COUNTED_PLACES], return_counts=True)
-    frequent = counts * COUNTED_PLACES >= least
-    return values[frequent][np.argsort(-counts[frequent], kind="stable")]
-
-
-def compressed(ids: np.ndarray, least: int = LEAST_COUNT, rounds: int = ROUNDS) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: frequent pairs of neighbours become new symbols, again and again.
-
-    Each round takes the frequent pairs that can't overlap each other: by falling count, a pair counts if its left symbol
-    is no earlier pair's right one and the other way round. Returns the first new symbol, the rules (two symbols each),
+def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that occur ``least`` times or more, most frequent first, their places in ``pairs``, and which pair stands there."""
+    buckets = (pairs * _SPREAD >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+    at = np.flatnonzero(np.bincount(buckets, minlength=1 << _BUCKET_BITS)[buckets] >= least)  # no frequent pair is in a smaller bucket
+    which, values = pd.factorize(pairs[at])
+    counts = np.bincount(which, minlength=len(values))
+    order = np.lexsort((mixed(values), -counts))  # equal counts in mixed order, or long rising chains would settle one by one
+    rank = np.empty(len(values), np.int64)
+    rank[order] = np.arange(len(values))
+    n = int((counts >= least).sum())
+    which = rank[which]
+    return values[order[:n]], at[which < n], which[which < n]
+
+
+def without_overlaps(places: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which pairs of symbols at ascending ``places`` remain if, by rising rank, each one takes its two symbols."""
+    taken, waiting = np.zeros(len(places), bool), np.arange(len(places))
+    while len(waiting):
+        own, touching = rank[waiting], np.diff(places[waiting]) == 1
+        first = np.ones(len(waiting), bool)
+        first[1:] &= ~touching | (own[1:] < own[:-1])
+        first[:-1] &= ~touching | (own[:-1] < own[1:])
+        taken[waiting[first]] = True
+        gone = first.copy()
+        gone[1:] |= touching & first[:-1]
+        gone[:-1] |= touching & first[1:]
+        waiting = waiting[~gone]
+    return taken
+
+
+def compressed(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Re-Pair: frequent pairs of neighbours become new symbols, until no pair is frequent.
+
+    Each round replaces all frequent pairs; where two overlap, the more frequent one goes first. A pair that overlaps leave
+    with fewer than ``least`` places gets no rule in that round. Returns the first new symbol, the rules (two symbols each),
     the number of ids that each rule stands for, and the remaining symbols.
     """
     symbols = ids.astype(np.uint32)
     first = int(symbols.max(initial=0)) + 1
-    rules, expansions = np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
-    for _ in range(rounds):
-        own = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        pairs = frequent_pairs(own, least)
+    rules, sizes = [np.zeros((0, 2), np.uint32)], np.ones(first, np.int64)
+    at = np.arange(max(len(symbols) - 1, 0))  # where a frequent pair can stand
+    while len(at):
+        own = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        follows = np.flatnonzero((own[1:] == own[:-1]) & (at[1:] - at[:-1] == 1)) + 1
+        index = np.arange(len(follows))
+        run = np.maximum.accumulate(np.where(np.diff(follows, prepend=-1) > 1, index, 0))
+        second = follows[(index - run) % 2 == 0]  # in a run of one symbol, every second place would overlap
+        uncounted, at, own = at[second], np.delete(at, second), np.delete(own, second)
+        pairs, places, rank = frequent_pairs(own, least)
         if not len(pairs):
             break
-        lefts, rights, chosen = set(), set(), []
-        for pair in pairs.tolist():
-            left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and left not in rights and right not in lefts:
-                lefts.add(left)
-                rights.add(right)
-                chosen.append(pair)
-        if not chosen:  # only doubled symbols are frequent: a run gives way from its left end, one kind at a time
-            chosen = [pairs[0].item()]
-        chosen = np.sort(np.array(chosen, np.uint64))
-        begins, ends = np.zeros(first + len(rules), bool), np.zeros(first + len(rules), bool)
-        begins[chosen >> np.uint64(32)] = ends[chosen & np.uint64(0xFFFFFFFF)] = True
-        at = np.flatnonzero(begins[symbols[:-1]] & ends[symbols[1:]])
-        rule = np.searchsorted(chosen, own[at])
-        found = chosen[np.minimum(rule, len(chosen) - 1)] == own[at]
-        at, rule = at[found], rule[found]
-        if len(chosen) == 1 and len(at):  # a doubled symbol: every second place of each run
-            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-            even = (np.arange(len(at)) - run) % 2 == 0
-            at, rule = at[even], rule[even]
-        made = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        sizes = np.concatenate((np.ones(first, np.int64), expansions))
-        before = len(symbols)
-        symbols[at] = first + len(rules) + rule
-        keep = np.ones(before, bool)
-        keep[at + 1] = False
-        symbols = symbols[keep]
-        rules, expansions = np.concatenate((rules, made)), np.concatenate((expansions, sizes[made].sum(axis=1)))
-        if before - len(symbols) < before * LEAST_SAVED:
-            break
-    return first, rules, expansions, symbols
+        places = at[places]
+        taken = without_overlaps(places, rank)
+        used = np.bincount(rank[taken], minlength=len(pairs)) >= least
+        taken &= used[rank]
+        replaced = places[taken]
+        symbols[replaced] = len(sizes) + (np.cumsum(used) - 1)[rank[taken]]
+        made = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        rules.append(made)
+        sizes = np.concatenate((sizes, sizes[made].sum(axis=1)))
+        keep = np.ones(len(symbols), bool)
+        keep[replaced + 1] = False
+        symbols, moved = symbols[keep], np.cumsum(keep) - 1
+        # Other pairs only become rarer: what can be frequent now was so before or has a new symbol.
+        open_places = np.zeros(len(symbols), bool)
+        for near in (places, uncounted, replaced, np.maximum(replaced, 1) - 1):
+            open_places[moved[near]] = True
+        at = np.flatnonzero(open_places[:-1])
+    return first, np.concatenate(rules), sizes[first:], symbols
 
 
 def expanded(first: int, rules: np.ndarray, expansions: np.ndarray, symbols: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:

@@ -95,6 +95,17 @@ def test_grammar_round_trip(ids):
         assert expanded(*grammar, start, end).tolist() == ids[start:end].tolist()
 
 
+@pytest.mark.parametrize("ids", [list(range(1000)) * 100, [3] * 5000, np.random.default_rng(3).zipf(1.3, 60_000).clip(max=5000).tolist()])
+def test_no_frequent_pair_is_left(ids):
+    *_, symbols = compressed(np.array(ids, np.uint32), least=32)
+    counts, free = defaultdict(int), defaultdict(int)
+    for i, pair in enumerate(zip(symbols.tolist(), symbols[1:].tolist())):
+        if i >= free[pair]:  # without overlaps
+            counts[pair] += 1
+            free[pair] = i + 2
+    assert max(counts.values(), default=0) < 32
+
+
 def test_store_round_trip(spark):
     path = shared_path(spark, "store")
     write_token_store(documents(spark, ODD), BYTES, path)
