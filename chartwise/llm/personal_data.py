@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.llm.common import id_and_text, per_text
+from chartwise.llm.top_level import TOP_LEVEL
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -37,11 +38,13 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _SIGNS = re.compile(f"[{re.escape(''.join(HOMOGLYPHS))}{INVISIBLE}]")
 _AT, _DOT = r"(?:at|arroba)", r"(?:dot|punkt|punto|point)"
 #: Ends of a domain that is spelled out between ordinary words.
-_TOP_LEVEL = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it"
+_TOP_LEVEL = "|".join(TOP_LEVEL)
+#: "Look at the dot in the middle": top-level domains that are also words, after a dot that is a thing.
+_THING = rf"(?:the|this|that|each|every)\s+{_DOT}\s+(?:in|is|to|so|no|be|as|at|by|my|me|us|am|do|here|now)\b"
 _DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 #: What the transducer rewrites, by group name. Spaced-out words count only where an identifier can stand around them.
 _DISGUISE = re.compile(rf"""
-    (?P<at>\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s* | (?<=\w)\s+{_AT}\s+(?=(?:[\w-]+(?:\s+{_DOT}\s+|\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*))+(?:{_TOP_LEVEL})\b))
+    (?P<at>\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s* | (?<=\w)\s+{_AT}\s+(?!{_THING})(?=(?:[\w-]+(?:\s+{_DOT}\s+|\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*))+(?:{_TOP_LEVEL})\b))
   | (?P<dot>\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s* | (?<=\w)\s+{_DOT}\s+(?=\w))
   | (?P<plus>\bplus\s+(?=(?:[0-9]|(?:{_DIGIT})\b)))
   | (?P<digits>\b(?:{_DIGIT})(?:(?:\s+|-)(?:{_DIGIT}))*\b)

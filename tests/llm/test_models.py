@@ -41,6 +41,14 @@ def test_disguised_identifiers_keep_their_place(kind, disguised):
     assert set(base) <= set(spans)
 
 
+def test_spelled_out_addresses_count_under_every_top_level_domain():
+    for end in ("ch", "nl", "at", "pl", "ca", "au", "dev", "co", "de", "photography", "co dot uk"):
+        address = f"jane at firm dot {end}"
+        assert personal_spans(f"Write to {address}, please.")[1] == [("email", 9, 9 + len(address))]
+    for text in ("Look at polka dot dresses.", "Look at the dot in the middle.", "Look at this dot to see it."):
+        assert personal_spans(text) == ([], [])
+
+
 def test_ordinary_prose_has_no_identifiers():
     for text in ("Look at the dot on one of two pages at nine.", "We met at noon – at point five (at last).", "Six or seven at most; acht Punkt neun."):
         assert personal_spans(text) == ([], [])
