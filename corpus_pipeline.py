@@ -1,6 +1,7 @@
 """Turns raw documents into packed training sequences: five stages, each on what the one before kept.
 
-Every stage takes (spark, docs, folder) and returns a DataFrame. All but the last return the columns of ``documents``.
+Every stage takes (spark, docs, folder) and returns a DataFrame. All but the last return the columns of ``documents``
+and each row's own key.
 """
 
 from __future__ import annotations
@@ -16,35 +17,48 @@ from chartwise.llm.queries import tokenizer_file
 from chartwise.llm.simhash import near_duplicates
 from chartwise.llm.toxicity import toxicity_scores
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+COLUMNS = ("row_id", "doc_id", "text", "lang", "source", "n_chars")
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Gives each row a key of its own, ``row_id``, as a doc_id can be null or stand for several texts.
+
+    The keys are written once, so that every later step sees the same ones. Rows that have keys keep them.
+    """
+    return docs if "row_id" in docs.columns else saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the toxicity model rejects."""
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    toxic = toxicity_scores(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*COLUMNS)
+    docs = with_row_ids(docs)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = docs.select("doc_id", "row_id").join(labels, "doc_id").select(F.col("row_id").alias("doc_id"), "toxic")
+    toxic = toxicity_scores(_by_row(docs), labels).where("predicted = 1").select(F.col("doc_id").alias("row_id"))
+    return docs.join(toxic, "row_id", "left_anti").select(*COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group: the one with the smallest id, and one row of it.
-
-    Rows without an id can't be named as kept, and go.
-    """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keeps one row of each near-duplicate group: the one with the smallest ``row_id``."""
+    docs = with_row_ids(docs)
+    kept = near_duplicates(_by_row(docs)).where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that hold a benchmark item."""
+    docs = with_row_ids(docs)
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    leaked = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*COLUMNS)
+    leaked = benchmark_matches(_by_row(docs), benchmark).select(F.col("doc_id").alias("row_id")).distinct()
+    return docs.join(leaked, "row_id", "left_anti").select(*COLUMNS)
 
 
 def with_masked_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Masks personal data; ``n_chars`` follows the new text."""
-    masked = docs.withColumn("text", without_personal_data(F.col("text")))
+    masked = with_row_ids(docs).withColumn("text", without_personal_data(F.col("text")))
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
