@@ -82,6 +82,11 @@ def forest(pairs: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
+def _check_even(max_bits: int) -> None:
+    if max_bits % 2:
+        raise ValueError(f"max_bits must be even, not {max_bits}: two fingerprints meet halfway")
+
+
 def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a`` > ``b`` that join all distinct ``fingerprint`` values (long) within ``max_bits`` bits of each other.
 
@@ -90,6 +95,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     joins neighbours with an equal variant. From each slice only a spanning forest comes back, so a large group of near
     copies gives no more links than it has members. ``max_bits`` is even.
     """
+    _check_even(max_bits)
     radius = max_bits // 2
     n = fingerprints.count()
     per_fingerprint = sum(len(list(combinations(range(64), k))) for k in range(radius + 1))
@@ -150,8 +156,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
     Documents link if their fingerprints differ in at most ``max_bits`` bits; ``component_id`` is the smallest doc_id that
     links reach. Null, empty and blank texts have the fingerprint zero and link like any other. Repeated rows stay. A row
-    without doc_id takes part; a group of only such rows has no component_id.
+    without doc_id takes part; a group of only such rows has no component_id. An odd ``max_bits`` is an error.
     """
+    _check_even(max_bits)
     def prepare():
         return lambda text: (int(np.uint64(simhash(text, shingle_words)).astype(np.int64)),)
 

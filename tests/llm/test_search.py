@@ -7,6 +7,7 @@ import re
 import textwrap
 
 import numpy as np
+import pytest
 import xxhash
 
 from chartwise.llm.decontamination import benchmark_matches
@@ -54,6 +55,11 @@ def test_links_join_a_long_chain(spark):
     assert reached == set(chain)
 
 
+def test_odd_distances_are_refused(spark):
+    with pytest.raises(ValueError, match="even"):
+        near_duplicates(documents(spark, []), max_bits=3)
+
+
 def test_simhash_does_not_depend_on_stretches():
     text = prose(9, 60_000)
     assert simhash(text) == plain_simhash(text)
