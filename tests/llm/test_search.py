@@ -133,3 +133,12 @@ def test_every_notice_of_a_crowded_line_has_its_own_span():
     apart = " ".join(f"{prose(i, 120)} permission {notice}. {prose(i + 9, 120)} copyright" for i, notice in enumerate(notices))
     for line in (". ".join(notices), apart):
         assert [line[a:b] for _, a, b, _, _ in LicenseMatcher()(line)] == notices
+
+
+def test_common_headers_are_named():
+    gnu = "you can redistribute it and/or modify it\n# under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version."
+    headers = {"GPL-2.0-or-later": "# This program is free software; " + gnu.format("", "2"), "LGPL-2.1-or-later": "# This library is free software; " + gnu.format("Lesser ", "2.1"),
+               "GPL-3.0-or-later": "# This program is free software: " + gnu.format("", "3"), "EPL-2.0": "made available under the\n * terms of the Eclipse Public License 2.0 which is available at"}
+    headers["EPL-2.0"] = " * This program and the accompanying materials are " + headers["EPL-2.0"]
+    for i, (name, text) in enumerate([*headers.items(), *TEMPLATES]):
+        assert [found for found, *_ in LicenseMatcher()(f"{prose(i, 40)}\n{text}\n{prose(i, 40)}")] == [name]
