@@ -1,4 +1,4 @@
-"""The operators over a folder of tables: ``documents``, ``benchmark`` and ``labels`` as Parquet."""
+"""The operators over a folder of tables: ``documents``, ``benchmark``, ``labels`` and ``pages`` as Parquet."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import decontamination, license_scan, packing, personal_data, quality, simhash, token_counts, token_store, toxicity
+from chartwise.llm import (collocations, decontamination, license_scan, packing, personal_data, quality, simhash, token_counts, token_store, toxicity,
+                           web_archive)
 from chartwise.llm.common import read_documents, shared_path
 
 
@@ -67,3 +68,14 @@ def documents_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_documents(spark, folder))
+
+
+def documents_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations.collocations(read_documents(spark, folder))
+
+
+def pages_archived(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the pages to new web archives in the shared folder and reads every capture back from them."""
+    path = shared_path(spark, "archive")
+    web_archive.write_archive(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"), path)
+    return web_archive.archived_pages(spark, path)
