@@ -36,16 +36,16 @@ class Marks:
     @classmethod
     def of(cls, phrases: DataFrame) -> Marks:
         """Marks the phrases of a table by their ``slot``."""
-        packed = phrases.groupBy(F.shiftright("slot", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, 7 - (slot & 7))")).alias("bits")).toPandas()
-        bits = np.zeros(1 << SLOT_BITS - 3, np.uint8)
-        bits[packed["at"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64)
+        packed = phrases.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits")).toArrow()
+        bits = np.zeros(1 << SLOT_BITS - 6, np.uint64)
+        bits[packed["at"].to_numpy()] = packed["bits"].to_numpy().view(np.uint64)
         return cls(bits)
 
     def __or__(self, other: Marks) -> Marks:
         return Marks(self.bits | other.bits)
 
     def marked(self, slots: np.ndarray) -> np.ndarray:
-        return np.ones(len(slots), bool) if self.bits is None else (self.bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+        return np.ones(len(slots), bool) if self.bits is None else (self.bits[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
 def _blocks(text: bytes) -> Iterator[bytes]:
