@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 WORD_CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Words kept by a worker's memo. About 120 MB; a full memo starts anew.
 MEMO_WORDS = 700_000
+#: Longer words, such as encoded files, are not remembered.
+REMEMBERED = 40
 
 # Bytes of a normalised text: ASCII capitals become small letters, ASCII punctuation and control bytes become spaces.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))

@@ -11,7 +11,7 @@ from string import punctuation
 import numpy as np
 from tokenizers import Tokenizer
 
-from chartwise.llm.common import MEMO_WORDS, WORD_CUT
+from chartwise.llm.common import MEMO_WORDS, REMEMBERED, WORD_CUT
 
 #: Also before a single line end between two visible characters, which stays with the word after it.
 _CUT = re.compile(WORD_CUT.pattern + r"|(?=\n\S)(?<=\S)")
@@ -37,25 +37,31 @@ class WordIds(dict):
         (form, _), = tokenizer.pre_tokenizer.pre_tokenize_str(plain)
         self.before, self.lower = form[:-1], form[-1] == "a"
 
+    def all_letters(self, word: str) -> bool:
+        """Whether the word is one pre-token; some letters get a mark of their own when they are normalised."""
+        return word.isalpha() and (word.isascii() or not self.tokenizer.normalizer or self.tokenizer.normalizer.normalize_str(word).isalpha())
+
     def packed(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(punctuation)
-        if not letters.isalpha():
+        if not self.all_letters(letters):
             ids = self.packed(word if word[:1] == "\n" else " " + word)
         elif len(letters) < len(word):
             mark = word[len(letters):]
-            if mark not in self.marks:
-                self.marks[mark] = self.packed(mark)
-            ids = self[letters] + self.marks[mark]
+            marks = self.marks.get(mark) or self.packed(mark)
+            if len(mark) <= REMEMBERED:
+                self.marks[mark] = marks
+            ids = self[letters] + marks
         elif letters.isascii():
             tokens = self.model.tokenize(self.before + (letters.lower() if self.lower else letters))
             ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         else:
             ids = self.packed(" " + word)
-        self[word] = ids
+        if len(word) <= REMEMBERED:
+            self[word] = ids
         return ids
 
 
@@ -63,22 +69,22 @@ class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, word by word.
 
     Valid for tokenizers whose pre-tokens end before a single space or line end between two visible characters, as
-    byte-level and word-end BPE do: a text's ids are then those of its words in order. Strings of special tokens in a text
-    are ordinary text.
+    byte-level and word-end BPE do: a text's ids are then those of its words in order. A text that holds the string of an added
+    token, such as an end mark, is encoded whole and gets that token's id, as the tokenizer does it.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         self.words = WordIds(tokenizer)
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def __call__(self, text: str, end_id: int) -> np.ndarray:
         """The text's ids and then ``end_id``, as little-endian unsigned 32-bit integers."""
         if len(self.words) > MEMO_WORDS:
             self.words.clear()
             self.words.marks.clear()
-        first, *words = words_of(text)
+        first, *words = [text] if any(token in text for token in self.added) else words_of(text)
         return np.frombuffer(b"".join((self.words.packed(first), *map(self.words.__getitem__, words), struct.pack("<I", end_id))), "<u4")
 
 

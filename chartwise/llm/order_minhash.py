@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 KMER_WORDS = 3
 BIN_BITS = 6
 
-# A k-mer is a long: its hash above its place in the text. Places from 2^22 on count as one.
-_PLACE_BITS = 22
+# A k-mer is a long: its hash above its place in the text. No string holds 2^30 words.
+_PLACE_BITS = 30
 _PLACE = (1 << _PLACE_BITS) - 1
 
 
@@ -41,7 +41,7 @@ def with_signature(df: DataFrame, text: str, signature: str) -> DataFrame:
     # Three words hash as one value; words that are missing at the end are null, which the hash skips.
     df = df.withColumn(words, F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     "), " "), ""))
     df = df.withColumn(kmers, F.sort_array(F.transform(words, lambda word, i: _placed(
-        F.xxhash64(word, *(F.get(words, i + k) for k in range(1, KMER_WORDS))), F.least(i, F.lit(_PLACE)).cast("long")))))
+        F.xxhash64(word, *(F.get(words, i + k) for k in range(1, KMER_WORDS))), i.cast("long")))))
     # Equal k-mers are neighbours now, in text order: a k-mer's number is its distance from the start of its run.
     last = F.size(kmers)
     df = df.withColumn(runs, F.filter(F.transform(kmers, lambda kmer, i: F.when(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +46,11 @@ _THING = rf"(?:the|this|that|each|every)\s+{_DOT}\s+(?:in|is|to|so|no|be|as|at|b
 _DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 #: What the transducer rewrites, by group name. Spaced-out words count only where an identifier can stand around them.
 _DISGUISE = re.compile(rf"""
-    (?P<at>\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s* | (?<=\w)\s+{_AT}\s+(?!{_THING})(?=(?:[\w-]+(?:\s+{_DOT}\s+|\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*))+(?:{_TOP_LEVEL})\b))
-  | (?P<dot>\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s* | (?<=\w)\s+{_DOT}\s+(?=\w))
+    (?P<at>(?<!\s)\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s* | (?<=\w)\s+{_AT}\s+(?!{_THING})(?=(?:[\w-]+(?:\s+{_DOT}\s+|\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*))+(?:{_TOP_LEVEL})\b))
+  | (?P<dot>(?<!\s)\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s* | (?<=\w)\s+{_DOT}\s+(?=\w))
   | (?P<plus>\bplus\s+(?=(?:[0-9]|(?:{_DIGIT})\b)))
   | (?P<digits>\b(?:{_DIGIT})(?:(?:\s+|-)(?:{_DIGIT}))*\b)
-""", re.VERBOSE | re.IGNORECASE)
+""", re.VERBOSE)
 _WORD = re.compile(r"[^\s-]+")
 #: Cheap signs of a disguise; texts without any are not rewritten.
 _BRACKETS = re.compile(rf"[(\[{{<]\s*(?:{_AT}|{_DOT}|@|\.)\s*[)\]}}>]", re.IGNORECASE)
@@ -88,6 +90,12 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def small_letters(text: str) -> str:
+    """The text in small letters, each at its place; a letter whose small form is longer stays."""
+    small = text.lower()
+    return small if len(small) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def undisguised(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text with disguises rewritten, and each character's start and end in the source; None if there is none."""
     signs = not text.isascii() and _SIGNS.search(text)
@@ -102,12 +110,13 @@ def undisguised(text: str) -> tuple[str, list[int], list[int]] | None:
         starts.append(source[a])
         ends.append(source[b - 1] + 1)
 
-    for m in _DISGUISE.finditer(plain):
+    small = small_letters(plain)
+    for m in _DISGUISE.finditer(small):
         for i in range(done, m.start()):
             put(plain[i], i, i + 1)
         if m["digits"]:
-            for word in _WORD.finditer(plain, *m.span()):
-                put(DIGIT_WORDS[word[0].lower()], *word.span())
+            for word in _WORD.finditer(small, *m.span()):
+                put(DIGIT_WORDS[word[0]], *word.span())
         else:
             put({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], *m.span())
         done = m.end()
@@ -124,10 +133,11 @@ def personal_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[st
         return base, base
     plain, starts, ends = rewritten
     taken = sorted((a, b) for _, a, b in base)
+    begins, reached = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0))
     added = []
     for kind, a, b in identifiers(plain):
         a, b = starts[a], ends[b - 1]
-        if not any(x < b and a < y for x, y in taken):
+        if reached[bisect_left(begins, b)] <= a:  # of the plain spans that begin before b, none ends after a
             added.append((kind, a, b))
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
@@ -150,7 +160,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the number of spans of each kind (``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``), ``base_sha256`` (of the plain spans as kind:start:end, comma-joined) and ``spans`` (all spans, likewise).
 
-    Positions count code points, ends are exclusive. Null and empty texts have no spans.
+    Positions count code points, ends are exclusive. Null and empty texts have no spans; repeated rows
+    are returned each by itself.
     """
     def prepare():
         def row(text: str) -> tuple:

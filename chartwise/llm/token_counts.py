@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chartwise.llm.common import MEMO_WORDS, WORD_CUT, id_and_text, per_text
+from chartwise.llm.common import MEMO_WORDS, REMEMBERED, WORD_CUT, id_and_text, per_text
 
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -30,8 +30,8 @@ class PieceCounter:
         self.matches.make_automaton()
         self.single = {piece for piece, _ in pieces if len(piece) == 1}
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
-        # Words are counted one by one only if no piece continues past a word's end.
-        self.by_word = not any("▁" in piece.lstrip("▁") for piece, _ in pieces)
+        # Words are counted one by one only if no piece continues past a word's end and sums of scores are never rounded.
+        self.by_word = not any("▁" in piece.lstrip("▁") or score % 1 for piece, score in pieces)
         self.known: dict[str, int] = {}
 
     def best(self, word: str) -> int:
@@ -68,7 +68,9 @@ class PieceCounter:
             if count is None:
                 if len(self.known) >= MEMO_WORDS:
                     self.known.clear()
-                count = self.known[word] = self.best("▁" + word.replace(" ", "▁"))
+                count = self.best("▁" + word.replace(" ", "▁"))
+                if len(word) <= REMEMBERED:
+                    self.known[word] = count
             total += count
         return total
 

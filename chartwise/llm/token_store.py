@@ -20,7 +20,7 @@ SHARD_IDS = 1_000_000
 LEAST_COUNT = 32
 _BUCKET_BITS, _SPREAD = 20, np.uint64(0x9E3779B97F4A7C15)
 
-STORE_COLUMNS = ("part long, shard long, doc_ids array<long>, lengths array<long>, n_ids long, first_rule long, "
+STORE_COLUMNS = ("part long, shard long, first_id long, last_id long, doc_ids array<long>, lengths array<long>, n_ids long, first_rule long, "
                  "rules binary, expansions binary, symbols binary")
 
 
@@ -121,8 +121,8 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     """Writes the ids of every row of ``docs``, each document followed by ``end_id``, in ascending doc_id order.
 
     The files are Parquet tables of shards: a shard holds whole documents (``doc_ids``, ``lengths``), its grammar (``rules``,
-    ``expansions``) and its remaining ``symbols``. ``part`` and ``shard`` give the order. Null ids come first, equal ones stay in
-    the order of their texts; null and empty texts are just ``end_id``. An existing path is an error.
+    ``expansions``) and its remaining ``symbols``. ``part`` and ``shard`` give the order. Null ids come first, equal ones are in
+    the order of a hash of their texts; null and empty texts are just ``end_id``. An existing path is an error.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -132,8 +132,9 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
         def made() -> pd.DataFrame:
             first, rules, expansions, symbols = compressed(np.concatenate(waiting))
+            known = [doc_id for doc_id in doc_ids if doc_id is not None]
             return pd.DataFrame([{
-                "part": part, "shard": shard, "doc_ids": doc_ids, "lengths": [len(ids) for ids in waiting], "n_ids": n, "first_rule": first,
+                "part": part, "shard": shard, "first_id": min(known, default=None), "last_id": max(known, default=None), "doc_ids": doc_ids, "lengths": [len(ids) for ids in waiting], "n_ids": n, "first_rule": first,
                 "rules": _packed(rules), "expansions": _packed(expansions), "symbols": _packed(symbols)}])
 
         for batch in batches:
@@ -148,7 +149,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             yield made()
 
     rows = id_and_text(docs).select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("missing"), "text")
-    order = [F.col("missing").desc(), "doc_id"]
+    order = [F.col("missing").desc(), "doc_id", F.xxhash64("text")]  # the hash spreads rows that share an id, or have none
     rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").mapInPandas(write, STORE_COLUMNS).write.parquet(path)
 
 
@@ -159,7 +160,7 @@ def _grammar(row) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | None:
     """The ids of one document, from its shard alone; None if there is no such document."""
-    row = spark.read.parquet(path).where(F.array_contains("doc_ids", doc_id)).limit(1).toPandas()
+    row = spark.read.parquet(path).where(F.lit(doc_id).between(F.col("first_id"), F.col("last_id")) & F.array_contains("doc_ids", doc_id)).limit(1).toPandas()
     if row.empty:
         return None
     row = row.iloc[0]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
-from chartwise.llm.personal_data import identifiers, luhn, masked, personal_data, personal_spans, without_personal_data
+from chartwise.llm.personal_data import DIGIT_WORDS, identifiers, luhn, masked, personal_data, personal_spans, without_personal_data
 from chartwise.llm.quality import quality_scores
 from chartwise.llm.toxicity import maximal_segments, toxicity_scores
 from tests.llm.rows import ODD, documents, prose
@@ -54,6 +55,25 @@ def test_ordinary_prose_has_no_identifiers():
         assert personal_spans(text) == ([], [])
 
 
+def test_letters_that_fold_to_others_are_no_digit_words():
+    for text in ("Call ſix ſeven one", "sıx one", "FİVE one", "a \u212abc", "eightſ one two"):
+        assert personal_spans(text) == ([], [])
+    assert personal_spans("ring PLUS four nine SEVEN One fÜnf six two acht now")[1] == [("phone", 5, 48)]
+    for word in DIGIT_WORDS:  # every other letter that ignoring case takes for one of the word's
+        for letter in {chr(c) for c in range(128, 0x2130) if re.fullmatch(f"[{word}]", chr(c), re.IGNORECASE)}:
+            personal_spans(f"call {letter}{word[1:]} {word[:-1]}{letter} one two")
+
+
+def test_time_grows_with_the_text():
+    def seconds(text: str) -> float:
+        start = time.perf_counter()
+        personal_spans(text)
+        return time.perf_counter() - start
+
+    for unit, n in (("ab@cd.ef gh (at) ij dot com ", 4000), (" ", 20_000)):
+        assert seconds("x (at) y" + unit * 4 * n) < 10 * seconds("x (at) y" + unit * n) + 0.2
+
+
 def test_masking_and_rows(spark):
     text = "Write a@b.cd or +1 (017) 555-7713."
     assert masked(text, personal_spans(text)[1]) == "Write [EMAIL] or [PHONE]."

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -22,19 +23,26 @@ BYTES, WORDS = (os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "wo
 
 
 def ids_of(path: str, text: str | None, end: int) -> np.ndarray:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
+    return np.array(Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_word_by_word_encoding_equals_the_tokenizer(path):
     encode = TextEncoder(path)
     for text in ["", " ", "a  b", "\n\na b", "a \nb c", "x\n", "it's don't ' s", "a\tb \tc\n\td", "É a.. b!? c'd", "<|endoftext|> x", "a b　c",
-                 "Ab\n Cd\nEf", "12a b3 4%%% D%%%", prose(3, 500)]:
+                 "Ab\n Cd\nEf", "12a b3 4%%% D%%%", "a <|endoftext|> b", "<|startoftext|>", "x İ! İa? aİ.", "x" * 300 + "! " + "x" * 300, prose(3, 500)]:
         assert encode(text, 7).tolist() == ids_of(path, text, 7).tolist(), text
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_random_texts_have_the_tokenizers_own_ids(path):
+    encode, tokenizer, pick = TextEncoder(path), Tokenizer.from_file(path), random.Random(8)
+    parts = ["a", "B", "é", "e\u0301", "İ", "ß", "ǅ", "ﬁ", "ʼn", "K", "字", "กำ", "1", "²", "'s", "'", "!", "?!", "…", "_", "\u200d", "🙂", " ", " ", "  ", "\n", "\n\n", "\t", "<|endoftext|>", "<|end"]
+    for _ in range(20_000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randrange(1, 9)))
+        assert encode(text, 7).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], repr(text)
+
+
 def test_unigram_counts_equal_the_tokenizer():
     pieces = [("▁", -2.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("▁a", -3.0), ("ba", -2.0), ("aba", -3.0), ("c", -4.0), ("bc", -5.0)]
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0))
@@ -43,6 +51,12 @@ def test_unigram_counts_equal_the_tokenizer():
         assert count(text) == len(tokenizer.encode("▁" + text.replace(" ", "▁")).tokens), text
     assert count("") == 0
     assert count("aéa") == 1 + 2 + 1  # an unknown character counts as its bytes
+    # Sums of these scores are rounded differently at different places of a text.
+    pieces = [("▁", -0.1), ("a", -0.7), ("b", -0.1), ("ab", -0.8), ("▁a", -0.8), ("ba", -0.8), ("aba", -1.5), ("▁ab", -0.9)]
+    tokenizer, count, pick = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0)), PieceCounter(pieces), random.Random(4)
+    for _ in range(5000):
+        text = "".join(pick.choice("ab ") for _ in range(pick.randrange(1, 30)))
+        assert count(text) == len(tokenizer.encode("▁" + text.replace(" ", "▁")).tokens), text
 
 
 def test_token_counts_keep_every_row(spark):
