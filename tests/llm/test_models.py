@@ -58,7 +58,7 @@ def test_ordinary_prose_has_no_identifiers():
 def test_letters_that_fold_to_others_are_no_digit_words():
     for text in ("Call ſix ſeven one", "sıx one", "FİVE one", "a \u212abc", "eightſ one two"):
         assert personal_spans(text) == ([], [])
-    assert personal_spans("ring PLUS four nine SEVEN One fÜnf six two acht now")[1] == [("phone", 5, 48)]
+    assert personal_spans("ring PLUS four nine SEVEN One fÜnf six two acht now")[1] == [("phone", 5, 47)]
     for word in DIGIT_WORDS:  # every other letter that ignoring case takes for one of the word's
         for letter in {chr(c) for c in range(128, 0x2130) if re.fullmatch(f"[{word}]", chr(c), re.IGNORECASE)}:
             personal_spans(f"call {letter}{word[1:]} {word[:-1]}{letter} one two")
