@@ -142,6 +142,40 @@ def observed_track_ids(feed_raw, daily_raw, weekly_raw) -> DataFrame:
     )
 
 
+# Which observed values of an artist or track ID are kept: its column, its name in results, and the values by theirs.
+_OBSERVED = {
+    "artist": ("artist_id", "external_artist_id",
+               {"observed_name": "artist_name_local", "chart_artist_name": "artist_name_master"}),
+    "track": ("track_id", "external_track_id",
+              {"observed_track_name": "track_name", "observed_artist_name": "artist_name_local",
+               "chart_artist_name": "artist_name_master", "external_artist_id": "artist_id"}),
+}
+
+
+def id_summary(rows: DataFrame, kind: str) -> DataFrame:
+    """One row per ID of ``kind`` in rows of ``observed_rows``: its date span and, for each value, the latest one with
+    the time that makes it so.  Summaries of different days can be merged."""
+    column, key, values = _OBSERVED[kind]
+    latest = [F.when(F.col(value).isNotNull(), F.struct("date", "loaded_at", F.col(value).alias("value"))).alias(name)
+              for name, value in values.items()]
+    seen = rows.where(F.col(column).isNotNull()).select(
+        "platform", F.col(column).alias(key), F.col("date").alias("first_seen"), F.col("date").alias("last_seen"), *latest)
+    return merged_summaries(seen, kind)
+
+
+def merged_summaries(summaries: DataFrame, kind: str) -> DataFrame:
+    """The union of several summaries as one."""
+    _, key, values = _OBSERVED[kind]
+    return summaries.groupBy("platform", key).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *[F.max(name).alias(name) for name in values])
+
+
+def summarised_ids(summary: DataFrame, kind: str) -> DataFrame:
+    """The rows that ``observed_artist_ids`` or ``observed_track_ids`` give for the summarised days."""
+    _, key, values = _OBSERVED[kind]
+    return summary.select("platform", key, "first_seen", "last_seen", *[F.col(name)["value"].alias(name) for name in values])
+
+
 # ---------------------------------------------------------------- artist matching
 
 def roster_names(roster: DataFrame) -> DataFrame:

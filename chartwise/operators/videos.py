@@ -81,11 +81,10 @@ def music_video_candidates(videos_raw: DataFrame, as_of: str) -> DataFrame:
 
 def hot_videos_per_channel(uploads: DataFrame, details: DataFrame, n: int = 10, depth: int = 50) -> DataFrame:
     """From each uploads list's newest ``depth`` videos passing the music-video filter,
-    the ``n`` with the highest boosted view velocity (newer wins ties)."""
-    u = uploads.where(F.col("position").between(1, depth)).select("playlist_id", "date", "position", "video_id",
-                                                                  F.col("title").alias("u_title"))
-    j = u.join(details.withColumnRenamed("title", "d_title"), ["date", "video_id"])
-    j = j.withColumn("title", F.coalesce("d_title", "u_title"))
+    the ``n`` with the highest boosted view velocity (newer wins ties).  Titles are those
+    of the details; a video without one is judged by an empty title."""
+    u = uploads.where(F.col("position").between(1, depth)).select("playlist_id", "date", "position", "video_id")
+    j = u.join(details, ["date", "video_id"])
     j = j.where(passes_mv_filter(F.col("title"), F.col("duration_sec"), F.col("category_id")))
     age = F.coalesce(F.greatest(F.datediff("date", "published_date"), F.lit(0)), F.lit(30))
     views = F.coalesce("view_count", F.lit(0))

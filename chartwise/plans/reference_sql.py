@@ -893,7 +893,7 @@ FROM e LEFT JOIN ro ON ro.apple_artist_id = {_c('x.artistId')}"""
 
 HOT_VIDEOS_PER_CHANNEL_SQL = f"""
 WITH up AS ({UPLOADS_FLATTEN_SQL}), d AS ({VIDEO_DETAILS_COLLECTION_SQL}),
-j AS (SELECT up.playlist_id, up.date, up.video_id, coalesce(d.title, up.title) AS title, d.view_count,
+j AS (SELECT up.playlist_id, up.date, up.video_id, d.title, d.view_count,
              d.published_date, d.duration_sec, d.category_id
       FROM up JOIN d ON d.date = up.date AND d.video_id = up.video_id WHERE up.position BETWEEN 1 AND 50),
 f AS (SELECT *, coalesce(regexp_matches(title, '{_MV}'), FALSE) AS mv FROM j
@@ -1040,7 +1040,8 @@ SELECT b.date, t.agency, split_part(b.yahoo_symbol, '.', 1) AS ticker, b.yahoo_s
        CASE WHEN last IS NOT NULL THEN qt.low[last] END AS low,
        CASE WHEN last IS NOT NULL THEN qt.close[last] ELSE res.meta.regularMarketPrice END AS close,
        CASE WHEN last IS NOT NULL THEN qt.volume[last] END AS volume
-FROM b LEFT JOIN t ON t.ticker = split_part(b.yahoo_symbol, '.', 1)"""
+FROM b LEFT JOIN t ON t.ticker = split_part(b.yahoo_symbol, '.', 1)
+WHERE last IS NOT NULL OR res.meta.regularMarketPrice IS NOT NULL"""
 
 
 _SEED_ARTISTS = f"""

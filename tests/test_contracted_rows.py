@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from chartwise.operators import collection, media
+from chartwise.operators import collection, media, videos
 from chartwise.sources.tables import load
 
 LANDED = ("response_id long, source string, request_key string, fetch_date date, fetched_at timestamp, http_status int, body string")
@@ -36,3 +36,23 @@ def test_ranked_artwork_beats_unranked(spark, small):
 def test_tables_are_read_as_they_are(spark, small):
     plan = load(spark, small, "feed_chart")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_symbols_without_any_price_fail(spark):
+    day, now = datetime.date(2026, 8, 31), datetime.datetime(2026, 8, 31)
+    bodies = {"111111.KS": '{"chart": {"result": [{"meta": {"currency": "KRW"}, "timestamp": [], "indicators": {"quote": [{"close": []}]}}], "error": null}}',
+              "222222.KS": '{"chart": {"result": [{"meta": {"regularMarketPrice": 5.0}}], "error": null}}'}
+    landed = spark.createDataFrame([(i, "quote", symbol, day, now, 200, body) for i, (symbol, body) in enumerate(bodies.items())], LANDED)
+    prices = spark.createDataFrame([("111111", "A"), ("222222", "B")], "ticker string, agency string")
+    bars, failed = collection.price_collection(landed, prices)
+    assert [(r["agency"], r["close"]) for r in bars.collect()] == [("B", 5.0)]
+    assert [(r["agency"], r["yahoo_symbol"]) for r in failed.collect()] == [("A", "111111.KS")]
+
+
+def test_videos_are_judged_by_the_title_of_their_details(spark):
+    day = datetime.date(2026, 8, 31)
+    uploads = spark.createDataFrame([("p", day, 1, "v1", "Live concert"), ("p", day, 2, "v2", "Song MV")], "playlist_id string, date date, position int, video_id string, title string")
+    details = spark.createDataFrame([(day, "v1", None, 1000, 200, "10", datetime.date(2026, 8, 28)), (day, "v2", "Concert", 1000, 200, "10", day)],
+                                    "date date, video_id string, title string, view_count long, duration_sec int, category_id string, published_date date")
+    rows = videos.hot_videos_per_channel(uploads, details).collect()
+    assert [(r["video_id"], r["title"], r["age_days"], round(r["velocity"], 9)) for r in rows] == [("v1", None, 3, 115.0)]
