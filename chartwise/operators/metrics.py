@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import round_half_up, safe_ratio
 from chartwise.functions.text import clean
-from chartwise.operators.upsert import price_upsert, snapshot_upsert
+from chartwise.operators.upsert import SNAPSHOT_KEYS, price_upsert, reject_null_keys, snapshot_typed, snapshot_upsert
 
 ARTIST = ["agency", "artist_name"]
 
@@ -24,6 +24,13 @@ def latest_date_rows(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.join(F.broadcast(latest), date_col, "left_semi")
 
 
+def latest_snapshots(snapshots_raw: DataFrame) -> DataFrame:
+    """The current rows of the newest day.  The day is chosen before the upsert, whose key includes the date, so only its
+    rows are reduced."""
+    valid, _ = reject_null_keys(snapshot_typed(snapshots_raw), SNAPSHOT_KEYS)
+    return snapshot_upsert(latest_date_rows(valid))
+
+
 def _value_days_ago(df: DataFrame, cols: list[str], n: int, suffix: str) -> DataFrame:
     earlier = df.select(*ARTIST, F.date_add("date", n).alias("date"),
                         *[F.col(c).alias(f"{c}{suffix}") for c in cols])
@@ -91,7 +98,7 @@ def agency_power_daily(snapshots_raw: DataFrame) -> DataFrame:
 
 def agency_leaderboard(snapshots_raw: DataFrame, logos: DataFrame) -> DataFrame:
     """Latest-day agency totals ranked by subscribers, with each agency's logo."""
-    s = latest_date_rows(snapshot_upsert(snapshots_raw))
+    s = latest_snapshots(snapshots_raw)
     agg = s.groupBy("agency").agg(
         F.count(F.lit(1)).alias("artist_count"),
         F.coalesce(F.sum("youtube_subscribers"), F.lit(0)).cast("bigint").alias("youtube_subscribers"),
@@ -113,7 +120,7 @@ def roster_images(roster: DataFrame) -> DataFrame:
 
 def artist_leaderboard(snapshots_raw: DataFrame, roster: DataFrame) -> DataFrame:
     """Latest-day artists ranked by subscribers, with roster image else thumbnail."""
-    s = latest_date_rows(snapshot_upsert(snapshots_raw))
+    s = latest_snapshots(snapshots_raw)
     j = s.join(roster_images(roster), "artist_name", "left")
     subs = F.coalesce("youtube_subscribers", F.lit(0)).cast("bigint")
     views = F.coalesce("youtube_total_views", F.lit(0)).cast("bigint")

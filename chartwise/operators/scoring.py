@@ -21,6 +21,7 @@ from chartwise.functions.numeric import round_half_up
 from chartwise.functions.text import match_key
 from chartwise.operators.identity import active_master
 from chartwise.operators.upsert import video_upsert
+from chartwise.session import saved_once
 
 SCORING_WINDOW_LABELS = ("apple_jp", "apple_kr", "line")
 WEEKLY_LABEL = "spaceshower"
@@ -170,6 +171,9 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
 
     Only tracks with points or a video become rows.  The other master tracks could
     never be listed; they count as one fact per day, that some track has no points.
+
+    The narrow frame of raw scores is written once: the bounds of each day and the scores
+    themselves both read it.
     """
     master = active_master(track_master)
     entries = resolve_entries(entries_by_day(points, start, end, TOP_DAYS), resolution)
@@ -211,6 +215,7 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
         in_hot.alias("in_hot"), recent_pts.alias("chart_recent"), delta.alias("chart_delta"),
         F.coalesce("prev_points", F.lit(0)).alias("chart_prev"), F.coalesce("is_new_hits", F.lit(0)).alias("is_new_hits"),
         raw.alias("raw"), eng.alias("eng"), has_video.alias("has_video"))
+    s = saved_once(s, "song-scores")
     hot_raw = F.when(F.col("in_hot"), F.col("raw"))
     hot_eng = F.when(F.col("in_hot"), F.col("eng"))
     bounds = s.groupBy("as_of").agg(
@@ -306,28 +311,18 @@ RANKING_COLUMNS = ["date", "rank_type", "rank", "track_id", "artist_name_en", "t
 def song_rankings_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
     """The long ranking fact: TOP and HOT rows per day, tagged by ``rank_type``.
 
-    Both lists come from one score frame: each track row is ranked twice (one
-    window per list) and emitted once per list it makes."""
+    Both lists come from one score frame, and each is cut to its first ``n`` rows while it is ranked."""
     s = song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end)
-    day = Window.partitionBy("as_of", "top_ok")
-    hday = Window.partitionBy("as_of", "hot_ok")
-    s = s.select("*", F.row_number().over(day.orderBy(*_top_order())).alias("top_rank"),
-                 F.row_number().over(hday.orderBy(*_hot_order())).alias("hot_rank"))
-    top = F.when(F.col("top_ok") & (F.col("top_rank") <= n), F.struct(
-        F.lit("top").alias("rank_type"), F.col("top_rank").cast("int").alias("rank"),
-        F.col("top_score").alias("score"), round_half_up("chart_points", 1).alias("chart_points"),
-        F.lit(None).cast("double").alias("chart_delta"), F.array_join("platforms", "|").alias("platforms")))
-    hot = F.when(F.col("hot_ok") & (F.col("hot_rank") <= n), F.struct(
-        F.lit("hot").alias("rank_type"), F.col("hot_rank").cast("int").alias("rank"),
-        F.col("hot_score").alias("score"), F.lit(None).cast("double").alias("chart_points"),
-        F.col("chart_delta").cast("double").alias("chart_delta"),
-        F.array_join("recent_platforms", "|").alias("platforms")))
-    rows = s.where((F.col("top_ok") & (F.col("top_rank") <= n)) | (F.col("hot_ok") & (F.col("hot_rank") <= n)))
-    rows = rows.select("*", F.explode(F.filter(F.array(top, hot), lambda x: x.isNotNull())).alias("listed"))
-    return rows.select(
-        F.col("as_of").alias("date"), "listed.rank_type", "listed.rank", "track_id", "artist_name_en", "track_name",
-        "agency", "sub_agency", "listed.score", "listed.chart_points", "listed.chart_delta", "youtube_views",
-        "listed.platforms", "youtube_video_id")
+    none = F.lit(None).cast("double")
+
+    def listed(rows: DataFrame, rank_type: str, chart_points: Column, chart_delta: Column) -> DataFrame:
+        return rows.select(
+            F.col("as_of").alias("date"), F.lit(rank_type).alias("rank_type"), "rank", "track_id", "artist_name_en", "track_name",
+            "agency", "sub_agency", "score", chart_points.alias("chart_points"), chart_delta.alias("chart_delta"), "youtube_views",
+            "platforms", "youtube_video_id")
+
+    return listed(top_rows(s, n), "top", F.col("chart_points"), none).unionByName(
+        listed(hot_rows(s, n), "hot", none, F.col("chart_delta")))
 
 
 def active_days(points: DataFrame, start: str, end: str, days: int = TOP_DAYS) -> DataFrame:

@@ -50,12 +50,26 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for the outputs of one run, in the shared folder that
-    ``spark.checkpoint.dir`` names; in a temporary one where that is unset."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-")
+    """A new folder for the outputs of one run, in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Where that is unset, a temporary folder serves a local session; on a cluster it is an error, as executors don't see
+    each other's disks."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="run-")
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def saved_once(df, name: str):
+    """``df`` written to the shared folder and read from there: what several later steps need is computed once, and a
+    lost executor repeats none of it."""
+    path = output_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the cluster's checkpoint folder when one is configured
     (``spark.checkpoint.dir``), so a result written several times is computed once
