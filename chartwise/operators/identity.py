@@ -55,28 +55,54 @@ def active_master(track_master: DataFrame, *more: str) -> DataFrame:
     return m.withColumn("m_artist_key", match_key("artist_name_en")).withColumn("m_title_key", match_key("track_name"))
 
 
+# Lengths of the character runs by which titles are looked up.
+_RUNS = (1, 2, 3, 4, 8)
+
+
+def contained_titles(parts: DataFrame, wholes: DataFrame, least: int) -> DataFrame:
+    """Which titles of an artist stand inside other titles of that artist: distinct (artist, part, whole).
+
+    ``parts`` has (artist, part), ``wholes`` (artist, whole); only parts of ``least`` characters or more count.  A part is looked
+    up by its first characters among the character runs of all wholes, so only titles that share such a run are
+    compared, never all titles of an artist with each other.
+    """
+    sizes = [size for size in _RUNS if size >= least or size == max(r for r in _RUNS if r <= least)]
+    length = F.length("part")
+    first = F.lit(None).cast("string")
+    for size in sizes:
+        first = F.when(length >= size, F.substring("part", 1, size)).otherwise(first)
+    looked_up = parts.where(length >= least).distinct().withColumn("run", first)
+
+    def runs(size: int) -> Column:
+        places = F.sequence(F.lit(1), F.length("whole") - size + 1)
+        return F.when(F.length("whole") >= size, F.transform(places, lambda at: F.col("whole").substr(at, F.lit(size))))
+
+    found = F.array_distinct(F.flatten(F.array_compact(F.array(*map(runs, sizes)))))
+    indexed = wholes.distinct().select("artist", "whole", F.explode(found).alias("run"))
+    return looked_up.join(indexed, ["artist", "run"]).where(F.col("whole").contains(F.col("part"))).select("artist", "part", "whole")
+
+
 def resolve_tracks(keys: DataFrame, master: DataFrame) -> DataFrame:
     """Resolve keyed (artist_name, track_name) pairs to master track IDs.
 
     1) equal artist and title keys (smallest track_id), 2) the first master track of
     the same artist key, in (agency, artist, title, track_id) order, whose title key
     contains or is contained in the pair's (both at least 4 characters), 3) the pair's
-    own hashed ID.  One left join on the artist key (never the empty key) and one
-    aggregation per pair: the containment test only runs within one artist, and the
-    pairs are distinct before they are joined.
+    own hashed ID.  The empty artist key never matches.
     """
-    m = master.select(F.col("track_id").alias("m_track_id"), "agency", "artist_name_en", "m_artist_key",
-                      "m_title_key", F.col("track_name").alias("m_track_name"))
-    k = keys.select("artist_name", "track_name", "artist_key", "title_key", F.col("track_id").alias("hashed_id"))
-    j = k.join(m, (F.col("artist_key") == F.col("m_artist_key")) & (F.col("artist_key") != ""), "left")
-    exact = (F.col("title_key") == F.col("m_title_key"))
-    contains = ((F.length("title_key") >= 4) & (F.length("m_title_key") >= 4)
-                & (F.col("m_title_key").contains(F.col("title_key")) | F.col("title_key").contains(F.col("m_title_key"))))
-    order = F.struct("agency", "artist_name_en", "m_track_name", F.col("m_track_id").alias("tid"))
-    out = j.groupBy("artist_name", "track_name").agg(
-        F.first("hashed_id").alias("hashed_id"),
-        F.min(F.when(exact, F.col("m_track_id"))).alias("exact_id"),
-        F.min(F.when(contains, order))["tid"].alias("contain_id"))
+    k = keys.select("artist_name", "track_name", F.col("artist_key").alias("artist"), F.col("title_key").alias("title"),
+                    F.col("track_id").alias("hashed_id"))
+    m = master.where("m_artist_key != ''").groupBy(F.col("m_artist_key").alias("artist"), F.col("m_title_key").alias("title")).agg(
+        F.min("track_id").alias("exact_id"),
+        F.min(F.struct("agency", "artist_name_en", "track_name", F.col("track_id").alias("tid"))).alias("first"))
+    charted, known = k.select("artist", "title"), m.select("artist", "title")
+    inside = contained_titles(known.withColumnRenamed("title", "part"), charted.withColumnRenamed("title", "whole"), 4)
+    around = contained_titles(charted.withColumnRenamed("title", "part"), known.withColumnRenamed("title", "whole"), 4)
+    pairs = inside.select("artist", F.col("whole").alias("charted"), F.col("part").alias("title")).unionByName(
+        around.select("artist", F.col("part").alias("charted"), F.col("whole").alias("title")))
+    similar = pairs.join(m, ["artist", "title"]).groupBy("artist", F.col("charted").alias("title")).agg(
+        F.min("first")["tid"].alias("contain_id"))
+    out = k.join(m.select("artist", "title", "exact_id"), ["artist", "title"], "left").join(similar, ["artist", "title"], "left")
     return out.select(
         "artist_name", "track_name",
         F.coalesce("exact_id", "contain_id", "hashed_id").alias("track_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import round_half_up
 from chartwise.functions.text import match_key
-from chartwise.operators.identity import active_master
+from chartwise.operators.identity import active_master, contained_titles
 from chartwise.operators.upsert import video_upsert
 from chartwise.session import saved_once
 
@@ -100,17 +100,21 @@ def assign_videos(videos: DataFrame, master: DataFrame) -> DataFrame:
     track (master order) of the same artist whose non-empty title key is contained
     in the video title's key.  Unassigned videos are dropped.
 
-    Both rules are equi-joins (video ID; artist name), so matching never compares
-    one artist's videos with another artist's tracks."""
+    Both rules are equi-joins (video ID; titles found through their character runs), so an
+    artist with very many videos and tracks needs no comparison of all of them."""
     m = master.select("track_id", "agency", "artist_name_en", "track_name", "youtube_video_id", "m_title_key")
     v = videos.select("date", "video_id", "artist_name", match_key("title").alias("v_title_key")).distinct()
-    by_id = v.join(m, F.col("video_id") == F.col("youtube_video_id")).select(
-        "date", "video_id", F.struct(F.lit(0).alias("rule"), "agency", "artist_name_en", "track_name",
-                                     "track_id").alias("o"))
-    by_title = v.join(m, (F.col("artist_name") == F.col("artist_name_en")) & (F.col("m_title_key") != "")
-                      & F.col("v_title_key").contains(F.col("m_title_key"))).select(
-        "date", "video_id", F.struct(F.lit(1).alias("rule"), "agency", "artist_name_en", "track_name",
-                                     "track_id").alias("o"))
+
+    def order(rule: int) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), "agency", "artist_name_en", "track_name", "track_id").alias("o")
+
+    by_id = v.join(m, F.col("video_id") == F.col("youtube_video_id")).select("date", "video_id", order(0))
+    titles = m.where("artist_name_en is not null").groupBy(F.col("artist_name_en").alias("artist"), F.col("m_title_key").alias("part")).agg(
+        F.min(order(1)).alias("o"))
+    found = contained_titles(titles.select("artist", "part"), v.select(F.col("artist_name").alias("artist"), F.col("v_title_key").alias("whole")), 1)
+    found = found.join(titles, ["artist", "part"]).groupBy(F.col("artist").alias("artist_name"), F.col("whole").alias("v_title_key")).agg(
+        F.min("o").alias("o"))
+    by_title = v.join(found, ["artist_name", "v_title_key"]).select("date", "video_id", "o")
     best = by_id.unionByName(by_title).groupBy("date", "video_id").agg(F.min("o").alias("o"))
     return best.select("date", "video_id", F.col("o.track_id").alias("track_id"))
 

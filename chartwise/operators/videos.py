@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import round_half_up, safe_ratio
 from chartwise.functions.text import clean, match_key
-from chartwise.operators.identity import active_master
+from chartwise.operators.identity import active_master, contained_titles
 from chartwise.operators.upsert import video_upsert
 
 # Title words that mark a video as not a music video (matched anywhere, any case,
@@ -128,20 +128,22 @@ def most_viewed_videos(videos_raw: DataFrame, as_of: str, n: int = 200) -> DataF
 
 def track_best_video(videos_raw: DataFrame, track_master: DataFrame, as_of: str) -> DataFrame:
     """Per active master track, the best same-artist video whose title contains the
-    track title, favouring official music videos; the join is on the artist."""
+    track title, favouring official music videos."""
     snap = video_snapshot(videos_raw, as_of).withColumn("v_key", match_key("title"))
     m = active_master(track_master).select("track_id", "artist_name_en", "m_title_key")
-    j = snap.join(m, (F.col("artist_name") == F.col("artist_name_en")) & (F.length("m_title_key") >= 3)
-                  & F.col("v_key").contains(F.col("m_title_key")))
     official = F.coalesce(F.col("title").contains("M/V") | F.col("title").contains("MV")
                           | F.col("title").contains("Official"), F.lit(False))
     penalty = (F.when(F.col("selection") == "hot_mv", 0).when(F.col("selection") == "top_views", 1_000_000)
                .when(F.col("selection") == "recent", 2_000_000).otherwise(3_000_000))
     score = (F.when(official, F.lit(10 ** 12)).otherwise(F.lit(0)).cast("bigint") + F.col("view_count")
              - penalty - F.coalesce("rank", F.lit(99)))
-    j = j.withColumn("score", score.cast("bigint"))
-    best = j.groupBy("track_id").agg(F.max_by(F.struct("video_id", "score", "selection"),
-                                              F.struct("score", "video_id", "selection")).alias("b"))
+    # A title's best video is the same for every track, so only one video of each title is matched.
+    videos = snap.groupBy(F.col("artist_name").alias("artist"), F.col("v_key").alias("whole")).agg(
+        F.max(F.struct(score.cast("bigint").alias("score"), "video_id", "selection")).alias("b"))
+    tracks = m.select("track_id", F.col("artist_name_en").alias("artist"), F.col("m_title_key").alias("part"))
+    found = contained_titles(tracks.select("artist", "part"), videos.select("artist", "whole"), 3)
+    titles = found.join(videos, ["artist", "whole"]).groupBy("artist", "part").agg(F.max("b").alias("b"))
+    best = tracks.join(titles, ["artist", "part"])
     return best.select("track_id", F.col("b.video_id").alias("youtube_video_id"), F.col("b.score").alias("score"),
                        F.col("b.selection").alias("selection"))
 
