@@ -33,21 +33,20 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model, self.marks = tokenizer, tokenizer.model, {}
-        plain = tokenizer.normalizer.normalize_str(" A") if tokenizer.normalizer else " A"
+        normalised = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        #: Letters that get a mark of their own when they are normalised, which is then no letter.
+        self.uneven = frozenset(c for c in map(chr, range(128, 0x110000)) if c.isalpha() and not normalised(c).isalpha())
+        plain = normalised(" A")
         (form, _), = tokenizer.pre_tokenizer.pre_tokenize_str(plain)
         self.before, self.lower = form[:-1], form[-1] == "a"
 
-    def all_letters(self, word: str) -> bool:
-        """Whether the word is one pre-token; some letters get a mark of their own when they are normalised."""
-        return word.isalpha() and (word.isascii() or not self.tokenizer.normalizer or self.tokenizer.normalizer.normalize_str(word).isalpha())
-
     def packed(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(punctuation)
-        if not self.all_letters(letters):
+        if not letters.isalpha() or not self.uneven.isdisjoint(letters):
             ids = self.packed(word if word[:1] == "\n" else " " + word)
         elif len(letters) < len(word):
             mark = word[len(letters):]
