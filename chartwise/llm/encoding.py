@@ -75,6 +75,7 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True  # single words hold no added token, and needn't be searched for one
         self.words = WordIds(tokenizer)
         self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
@@ -83,7 +84,12 @@ class TextEncoder:
         if len(self.words) > MEMO_WORDS:
             self.words.clear()
             self.words.marks.clear()
-        first, *words = [text] if any(token in text for token in self.added) else words_of(text)
+        if any(token in text for token in self.added):
+            self.words.tokenizer.encode_special_tokens = False
+            ids = self.words.packed(text) + struct.pack("<I", end_id)
+            self.words.tokenizer.encode_special_tokens = True
+            return np.frombuffer(ids, "<u4")
+        first, *words = words_of(text)
         return np.frombuffer(b"".join((self.words.packed(first), *map(self.words.__getitem__, words), struct.pack("<I", end_id))), "<u4")
 
 
