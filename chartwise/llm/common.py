@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartwise.session import output_folder, saved_once
+
 #: A single space between two visible characters. No word piece or pre-token of the supported tokenizers spans it.
 WORD_CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Words kept by a worker's memo. About 120 MB; a full memo starts anew.
@@ -54,20 +54,13 @@ def per_text(prepare: Callable[[], Callable[[str], tuple]], columns: str) -> Cal
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
-    """A new path in the folder that ``spark.checkpoint.dir`` names; where that is unset, in a temporary folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="checkpoint-")
-        spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir()
-    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new path in the folder that ``spark.checkpoint.dir`` names; only a local session can do without one."""
+    return output_folder(spark, name)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read from there, so that a lost executor repeats no earlier step."""
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved_once(df, name)
 
 
 def plain_words(text: str) -> list[bytes]:
