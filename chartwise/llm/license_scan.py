@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -54,16 +56,16 @@ TEMPLATES = (
     ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
 )
-#: Every template holds one of these, and so does every document with a notice.
-CUES = ("licens", "license", "licence", "copyright", "permission", "permitted")
 
 _WORDS = re.compile(r"\w+")
 #: Part of a long template's words that may be missing; a notice of up to 20 words must be whole.
 MISSING = 0.1
 WHOLE_WORDS = 20
-#: Other words that may stand between a template's words: so many for each of its words, and ten in any case.
+#: Other words that may stand between a template's words, for each of its words: in long wordings and in those of up to 20.
 BETWEEN = 2
-LEAST_BETWEEN = 10
+BETWEEN_SHORT = 0.2
+#: Shorter words are rarely good at telling notices from other text.
+_CUE_LETTERS = 7
 #: A missing word weighs as much as so many words in between.
 _MISSING_COST = 8
 _NEVER = 1_000_000
@@ -73,14 +75,15 @@ class Template:
     """One wording of a notice, found in a text wherever its words stand in order.
 
     Up to ``MISSING`` of a long wording's words may be missing, but never a number: it is a version. For the same reason no
-    other number stands right before a number of the wording.
+    other number stands right before a number of the wording. Few other words may stand inside a short wording, as its words
+    come together by chance; long notices often have clauses of their own in between.
     """
 
     def __init__(self, name: str, text: str):
         self.name, self.words = name, _WORDS.findall(text.lower())
         self.distinct, n = set(self.words), len(self.words)
         self.may_miss = int(MISSING * n) if n > WHOLE_WORDS else 0
-        self.between = max(LEAST_BETWEEN, BETWEEN * n)
+        self.between = int((BETWEEN if n > WHOLE_WORDS else BETWEEN_SHORT) * n)
         self.numbers = np.array([w.isdigit() for w in self.words])
         costs = np.where(self.numbers | (self.may_miss == 0), _NEVER, _MISSING_COST)
         self.skipped = np.concatenate(([0], np.cumsum(costs)))  # cost of missing the first i words
@@ -135,53 +138,113 @@ class Template:
         return None
 
 
+def cue_words(templates: list[Template]) -> set[str]:
+    """Words of which every notice holds at least one: from each wording one more than a notice may lack.
+
+    Long words that many wordings share come first, so that few words do for all.
+    """
+    shared = Counter(word for template in templates for word in template.distinct)
+    cues: set[str] = set()
+    for template in sorted(templates, key=lambda t: len(t.words)):
+        needed = template.may_miss + 1 - sum(word in cues for word in template.words)
+        for word in sorted(template.distinct - cues, key=lambda w: (len(w) < _CUE_LETTERS, -shared[w], -len(w), w)):
+            if needed <= 0:
+                break
+            cues.add(word)
+            needed -= template.words.count(word)
+    return cues
+
+
 class LicenseMatcher:
     """Finds every licence notice of a text, however long its lines are and however it is wrapped.
 
-    Where wordings share words, the one with most words counts, and of equal ones the one whose text, as a raw zstandard
-    dictionary, saves most of the notice's compressed size. Another one counts beside it only if it has words of its own.
+    The text is cut into overlapping windows, so that each notice lies whole in one of them. Windows with a cue word are
+    compressed with each wording as a raw zstandard dictionary. In the order of the bytes saved, the wordings are then
+    confirmed word by word; one that saves nothing is still tried, as a short notice can be lost among other text.
     """
 
     def __init__(self, templates=TEMPLATES):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.templates = [Template(name, text) for name, text in templates]
+        self.cues = cue_words(self.templates)
+        short = [t for t in self.templates if len(t.words) <= WHOLE_WORDS]
+        long = [t for t in self.templates if len(t.words) > WHOLE_WORDS]
+        self.sizes = [(max(len(t.words) + t.between for t in group), group) for group in (short, long) if group]
 
-    def __call__(self, text: str) -> list[tuple[str, int, int, float, list[str]]]:
-        """Licence, start, end, part of the compressed size saved, and missing words of each notice, in text order."""
+    def __call__(self, text: str) -> list[tuple[str, int, int, int, list[str]]]:
+        """Licence, start, end, bytes saved, and missing words of each notice, in text order."""
         spans = [m.span() for m in _WORDS.finditer(text)]
-        words, places = [text[a:b].lower() for a, b in spans], defaultdict(list)
-        for i, word in enumerate(words):
+        words = [text[a:b].lower() for a, b in spans]
+        cues = [i for i, word in enumerate(words) if word in self.cues]
+        found: dict[tuple, Notice] = {}
+        for reach, templates in self.sizes:
+            for part in sorted({max(part, 0) for i in cues for part in (i // reach - 1, i // reach)}):
+                first = part * reach
+                window = words[first:first + 2 * reach]
+                block = text[spans[first][0]:spans[first + len(window) - 1][1]].lower().encode("utf-8", "replace")
+                for notice in self._confirmed(window, first, block, templates):
+                    key = notice.name, notice.places
+                    if key not in found or found[key].saved < notice.saved:
+                        found[key] = notice
+        return sorted(((n.name, spans[n.places[0]][0], spans[n.places[-1]][1], n.saved, list(n.missing)) for n in _distinct(found.values())),
+                      key=lambda notice: notice[1:3])
+
+    def _confirmed(self, window: list[str], first: int, block: bytes, templates: list[Template]) -> Iterator[Notice]:
+        """The notices of one window, those of the wording that saves most first."""
+        size, places = len(self.plain.compress(block)), defaultdict(list)
+        for i, word in enumerate(window):
             places[word].append(i)
-        found = []
-        for template in self.templates:
-            for matched, missing in template.occurrences(words, places):
-                start, end = spans[matched[0]][0], spans[matched[-1]][1]
-                notice = text[start:end].lower().encode("utf-8", "replace")
-                saved = 1 - len(template.packer.compress(notice)) / len(self.plain.compress(notice))
-                found.append((matched, (template.name, start, end, saved, missing)))
-        notices, taken = [], set()
-        for matched, notice in sorted(found, key=lambda f: (-len(f[0]), f[0][-1] - f[0][0], -f[1][3], f[1][:2])):
-            if not taken.issuperset(matched):
-                taken.update(matched)
-                notices.append(notice)
-        return sorted(notices, key=lambda notice: notice[1:3])
+        ranked = sorted(((size - len(t.packer.compress(block)), t) for t in templates), key=lambda pair: -pair[0])
+        for saved, template in ranked:
+            for matched, missing in template.occurrences(window, places):
+                yield Notice(template.name, tuple(first + i for i in matched), tuple(missing), saved)
+
+
+class Notice(NamedTuple):
+    """A confirmed wording: the places of its words in the text, its missing words, and the bytes it saves in its window."""
+    name: str
+    places: tuple[int, ...]
+    missing: tuple[str, ...]
+    saved: int
+
+
+def _distinct(notices: Iterable[Notice]) -> Iterator[Notice]:
+    """One notice for each stretch of text, the one that saves most.
+
+    A wording doesn't count if another one explains all of its words and more, or the same words with fewer missing: CC BY
+    inside CC BY-SA. Any other counts beside those that save more only if it has words of its own.
+    """
+    notices, at = list(notices), defaultdict(list)
+    for notice in notices:
+        for place in notice.places:
+            at[place].append(notice)
+
+    def fit(notice: Notice) -> tuple[int, int]:
+        return len(notice.places), -len(notice.missing)
+
+    taken: set[int] = set()
+    for notice in sorted(notices, key=lambda n: (-n.saved, -len(n.places), n.places[-1] - n.places[0], n.places, n.name)):
+        better = any(fit(other) > fit(notice) and set(other.places).issuperset(notice.places) for other in at[notice.places[0]])
+        if not better and not taken.issuperset(notice.places):
+            taken.update(notice.places)
+            yield notice
 
 
 def license_notices(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
     """One row per licence notice found: ``doc_id``, ``license``, ``start`` and ``length`` of the notice in characters,
-    ``saved`` (part of the notice's compressed size that the licence's text saves) and ``missing`` (words of the licence's
-    text that the notice lacks).
+    ``saved`` (bytes that the licence's text saves when the text around the notice is compressed) and ``missing`` (words of
+    the licence's text that the notice lacks).
 
-    Only the wordings in ``templates`` (SPDX identifier, text) are found, each in a document that holds one of ``CUES``.
-    Documents without a notice have no row; null and empty texts have none. A repeated row repeats its notices.
+    Only the wordings in ``templates`` (SPDX identifier, text) are found. Documents without a notice have no row; null and
+    empty texts and an empty table have none. A repeated row repeats its notices.
     """
     def prepare():
         match = LicenseMatcher(templates)
         return lambda text: ([{"license": name, "start": start, "length": end - start, "saved": saved, "missing": missing}
                               for name, start, end, saved, missing in match(text)],)
 
-    lower = F.lower("text")
-    with_cue = id_and_text(docs).where(reduce(lambda a, b: a | b, (lower.contains(cue) for cue in CUES)))
-    found = per_text(prepare, "notices array<struct<license string, start long, length long, saved double, missing array<string>>>")
+    lower, cues = F.lower("text"), sorted(LicenseMatcher(templates).cues)
+    with_cue = id_and_text(docs).where(reduce(lambda a, b: a | b, (lower.contains(cue) for cue in cues)))
+    found = per_text(prepare, "notices array<struct<license string, start long, length long, saved long, missing array<string>>>")
     return (with_cue.select("doc_id", found("text").alias("made"))
             .select("doc_id", F.explode("made.notices").alias("notice")).select("doc_id", "notice.*"))

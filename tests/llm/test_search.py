@@ -142,3 +142,47 @@ def test_common_headers_are_named():
     headers["EPL-2.0"] = " * This program and the accompanying materials are " + headers["EPL-2.0"]
     for i, (name, text) in enumerate([*headers.items(), *TEMPLATES]):
         assert [found for found, *_ in LicenseMatcher()(f"{prose(i, 40)}\n{text}\n{prose(i, 40)}")] == [name]
+
+
+def plain_notices(text: str, wordings: list[tuple[str, str]]) -> list[tuple[str, int, int]]:
+    """Every whole wording with at most a fifth as many other words inside, by trying each place for each word."""
+    spans = [(m.group().lower(), *m.span()) for m in re.finditer(r"\w+", text)]
+
+    def ends(at: int, left: list[str], spare: int) -> list[int]:
+        if not left:
+            return [at - 1]
+        return [end for skip in range(spare + 1) if at + skip < len(spans) and spans[at + skip][0] == left[0]
+                and not (left[0].isdigit() and skip and spans[at + skip - 1][0].isdigit()) for end in ends(at + skip + 1, left[1:], spare - skip)]
+
+    found = []
+    for name, wording in wordings:
+        words = re.findall(r"\w+", wording.lower())
+        for i, (word, start, _) in enumerate(spans):
+            if word == words[0] and (last := ends(i + 1, words[1:], len(words) // 5)):
+                found.append((name, start, spans[min(last)][2]))
+    return sorted(found, key=lambda notice: notice[1:])
+
+
+def test_licence_notices_equal_a_plain_search():
+    wordings = [("MIT", "Released under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), ("own", "Free for all schools, edition 7")]
+    match, pick = LicenseMatcher(wordings), random.Random(5)
+    for _ in range(150):
+        parts = []
+        for _ in range(pick.randrange(1, 9)):
+            words = pick.choice(wordings)[1].split() if pick.random() < .6 else prose(pick.random(), pick.randrange(1, 40)).split()
+            for _ in range(pick.choice([0, 0, 1, 2])):
+                words.insert(pick.randrange(len(words) + 1), pick.choice(["old", "*", "3"]))
+            parts.append(" ".join(words))
+        text = "\n".join(parts)
+        assert [notice[:3] for notice in match(text)] == plain_notices(text, wordings), text
+
+
+def test_scattered_words_are_no_licence():
+    assert not LicenseMatcher()("The album was released under pressure, and the team at MIT later got a license")
+
+
+def test_wordings_of_ones_own_are_found_and_an_empty_table_has_no_notices(spark):
+    own = [("House", "Free for all schools")]
+    rows = license_notices(documents(spark, [(1, "It is free for all schools."), (2, None), (3, "")]), own).collect()
+    assert [(r["doc_id"], r["license"], r["start"], r["length"]) for r in rows] == [(1, "House", 6, 20)]
+    assert license_notices(documents(spark, []), own).count() == 0
