@@ -202,12 +202,16 @@ def agency_strength_score(snapshots_raw: DataFrame, as_of: str, method: str = "m
                       "strength_total", "strength_top3")
 
 
+def closing_prices(prices_raw: DataFrame) -> DataFrame:
+    """One close per agency and trade date: that of the latest collection."""
+    w = Window.partitionBy("agency", "trade_date").orderBy(F.col("date").desc(), F.col("loaded_at").desc_nulls_last())
+    return (price_upsert(prices_raw).where(F.col("trade_date").isNotNull()).withColumn("_n", F.row_number().over(w)).where("_n = 1")
+            .select("agency", "trade_date", "close"))
+
+
 def power_price_correlation(snapshots_raw: DataFrame, prices_raw: DataFrame) -> DataFrame:
     """Pearson r between an agency's daily summed subscribers and its close by trade date."""
-    p = price_upsert(prices_raw)
-    w = Window.partitionBy("agency", "trade_date").orderBy(F.col("date").desc(), F.col("loaded_at").desc_nulls_last())
-    closes = (p.where(F.col("trade_date").isNotNull()).withColumn("_n", F.row_number().over(w)).where("_n = 1")
-              .select("agency", "trade_date", "close"))
+    closes = closing_prices(prices_raw)
     power = agency_power_daily(snapshots_raw).select("agency", F.col("date").alias("trade_date"),
                                                      F.col("youtube_subscribers").cast("double").alias("power"))
     pairs = (closes.join(power, ["agency", "trade_date"])
@@ -215,7 +219,7 @@ def power_price_correlation(snapshots_raw: DataFrame, prices_raw: DataFrame) ->
     stats = pairs.groupBy("agency").agg(
         F.count(F.lit(1)).alias("pairs"), F.covar_pop("power", "close").alias("cov"),
         F.stddev_pop("power").alias("sp"), F.stddev_pop("close").alias("sc"))
-    agencies = p.select("agency").distinct()
+    agencies = price_upsert(prices_raw).select("agency").distinct()
     j = agencies.join(stats, "agency", "left")
     corr = F.when((F.col("pairs") >= 2) & (F.col("sp") > 0) & (F.col("sc") > 0),
                   F.try_divide(F.col("cov"), F.col("sp") * F.col("sc")))

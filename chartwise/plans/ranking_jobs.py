@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from chartwise.operators import index, scoring
 from chartwise.plans.common import points, resolution, resolve_as_of, resolve_range, tables, window_start
+from chartwise.plans.index_store import update_index
+from chartwise.session import output_folder
 
 INDEX_N = 15
 INDEX_KEEP_RANK = 17
@@ -135,12 +137,14 @@ def index_change_log(spark: SparkSession, folder: str, start: str | None = None,
 
 
 def other_agency_index(spark: SparkSession, folder: str, as_of: str | None = None,
-                       n: int = INDEX_N, keep_rank: int = INDEX_KEEP_RANK) -> DataFrame:
-    """Today's index with its composite columns (history replayed up to today)."""
+                       n: int = INDEX_N, keep_rank: int = INDEX_KEEP_RANK, store: str | None = None) -> DataFrame:
+    """The daily index job: writes today's index and change log, and returns today's members with their scores.
+
+    ``store`` is the folder where the runs keep both; today's index starts from the newest one there.  Without a folder the
+    index is built from the first chart day in a new one."""
     t = tables(spark, folder)
-    lo, hi = resolve_range(t, None, None)
-    d = as_of or hi
-    _, _, _, _, hist = _history(spark, folder, index.POOL_AGENCY, n, keep_rank, lo, d)
-    return hist.where(F.col("as_of") == F.lit(d).cast("date")).select(
+    d = resolve_as_of(t, as_of)
+    history, _ = update_index(t, store or output_folder(spark, "index"), d, index.POOL_AGENCY, n, keep_rank)
+    return history.where(F.col("date") == F.lit(d).cast("date")).select(
         "index_rank", "artist_name", "sub_agency", "score", "chart_momentum_raw", "chart_momentum_norm",
         "youtube_subs_norm", "platforms_hit", "youtube_subscribers")

@@ -130,6 +130,28 @@ SELECT label, chart_id, date, rank, CAST(size AS INTEGER) AS size,
        is_new, rank_variation
 FROM s WHERE rank IS NOT NULL"""
 
+CHART_CAREERS_SQL = f"""
+WITH e AS (SELECT CASE WHEN starts_with(label, 'apple_') THEN 'apple' ELSE label END AS platform, chart_id, date, rank,
+                  external_track_id, track_name
+           FROM ({CHART_RANK_POINTS_SQL}) WHERE date IS NOT NULL),
+d AS (SELECT *, dense_rank() OVER (PARTITION BY platform, chart_id ORDER BY date) AS edition,
+             max(date) OVER (PARTITION BY platform, chart_id) AS newest FROM e),
+s AS (SELECT * FROM d WHERE external_track_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY platform, chart_id, external_track_id, date
+                                 ORDER BY rank, track_name NULLS LAST) = 1),
+r AS (SELECT *, edition - row_number() OVER song AS run, first_value(track_name) OVER (song_back) AS latest_name,
+             first_value(rank) OVER song AS first_rank, min(rank) OVER (PARTITION BY platform, chart_id, external_track_id) AS peak
+      FROM s WINDOW song AS (PARTITION BY platform, chart_id, external_track_id ORDER BY date),
+                    song_back AS (PARTITION BY platform, chart_id, external_track_id ORDER BY date DESC)),
+l AS (SELECT platform, chart_id, external_track_id, max(n) AS longest FROM (
+        SELECT platform, chart_id, external_track_id, run, count(*) AS n FROM r GROUP BY ALL) GROUP BY ALL)
+SELECT platform, chart_id, external_track_id, any_value(latest_name) AS track_name, min(date) AS debut_date,
+       max(first_rank) AS debut_rank, min(rank) AS peak_rank, min(date) FILTER (WHERE rank = peak) AS peak_date,
+       CAST(count(*) AS INTEGER) AS editions, CAST(count(*) FILTER (WHERE rank = peak) AS INTEGER) AS editions_at_peak,
+       CAST(count(DISTINCT run) AS INTEGER) AS runs, CAST(max(longest) AS INTEGER) AS longest_run, max(date) AS last_date,
+       max(date) = max(newest) AS on_chart
+FROM r JOIN l USING (platform, chart_id, external_track_id) GROUP BY ALL"""
+
 FEED_CHART_SHARE_SQL = f"""
 WITH e AS ({FEED_CURRENT}),
 b AS (SELECT date, country, coalesce(agency, CASE WHEN is_kpop_genre THEN '(未登録K-pop)' END) AS bucket,
@@ -1128,6 +1150,7 @@ REFERENCE_SQL = {
     "pool_members": POOL_MEMBERS_SQL,
     "unresolved_artists": UNRESOLVED_ARTISTS_SQL,
     "agency_logo_backfill": AGENCY_LOGO_BACKFILL_SQL,
+    "chart_careers": CHART_CAREERS_SQL,
     "track_master_coverage": TRACK_MASTER_COVERAGE_SQL,
     "observed_artist_ids": OBSERVED_ARTIST_IDS_SQL,
     "observed_track_ids": OBSERVED_TRACK_IDS_SQL,
