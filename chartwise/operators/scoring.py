@@ -167,7 +167,12 @@ def _mm(value: Column, lo: Column, hi: Column) -> Column:
 
 
 def song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end) -> DataFrame:
-    """TOP and HOT scores for every candidate track on every as-of day, in one frame.
+    """TOP and HOT scores for every candidate track on every as-of day, in one frame."""
+    return song_scores(spark, entries_by_day(points, start, end, TOP_DAYS), resolution, track_master, videos_raw, start, end)
+
+
+def song_scores(spark, entries, resolution, track_master, videos_raw, start, end) -> DataFrame:
+    """Scores from ``entries`` that are already dealt to the as-of days they count for.
 
     One expansion of the entries over seven days feeds one aggregation with
     conditional sums: TOP points (seven days), HOT recent (last three days) and
@@ -180,7 +185,7 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
     themselves both read it.
     """
     master = active_master(track_master)
-    entries = resolve_entries(entries_by_day(points, start, end, TOP_DAYS), resolution)
+    entries = resolve_entries(entries, resolution)
     recent = F.col("age").isNull() | (F.col("age") < HOT_DAYS)
     prev = F.col("age").isNull() | F.col("age").between(HOT_DAYS, 2 * HOT_DAYS - 1)
     is_daily = F.col("label") == "line"
@@ -313,10 +318,12 @@ RANKING_COLUMNS = ["date", "rank_type", "rank", "track_id", "artist_name_en", "t
 
 
 def song_rankings_by_day(spark, points, resolution, track_master, videos_raw, start, end, n=20) -> DataFrame:
-    """The long ranking fact: TOP and HOT rows per day, tagged by ``rank_type``.
+    """The long ranking fact: TOP and HOT rows per day, tagged by ``rank_type``."""
+    return ranking_rows(song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end), n)
+
 
-    Both lists come from one score frame, and each is cut to its first ``n`` rows while it is ranked."""
-    s = song_scores_by_day(spark, points, resolution, track_master, videos_raw, start, end)
+def ranking_rows(s: DataFrame, n: int) -> DataFrame:
+    """TOP and HOT rows of the score frame ``s``; each list is cut to its first ``n`` rows while it is ranked."""
     none = F.lit(None).cast("double")
 
     def listed(rows: DataFrame, rank_type: str, chart_points: Column, chart_delta: Column) -> DataFrame:

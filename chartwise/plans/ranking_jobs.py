@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.operators import index, scoring
+from chartwise.operators import corrections, index, scoring
 from chartwise.plans.common import points, resolution, resolve_as_of, resolve_range, tables, window_start
 from chartwise.plans.index_store import update_index
 from chartwise.session import output_folder
@@ -64,6 +64,17 @@ def song_rankings_history(spark: SparkSession, folder: str, start: str | None =
                                          t.video_selections, lo, hi, n)
 
 
+def ranking_corrections(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                        n: int = 20) -> DataFrame:
+    """Published TOP and HOT positions that no longer hold, as chart or video rows were loaded late or corrected."""
+    t = tables(spark, folder)
+    lo, hi = resolve_range(t, start, end)
+    published = corrections.published_rankings(spark, t.feed_chart, t.daily_chart, t.weekly_chart, resolution(t, window_start(lo)), t.track_master,
+                                               t.video_selections, lo, hi, n)
+    days = scoring.active_days(points(t, window_start(lo)), lo, hi)
+    return corrections.ranking_corrections(published.join(F.broadcast(days), "date", "left_semi"), song_rankings_history(spark, t, lo, hi, n))
+
+
 def latest_song_ranks(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
                       n: int = 20) -> DataFrame:
     """The ranking fact's rows at its single newest date.
