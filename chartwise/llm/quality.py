@@ -139,6 +139,14 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(features) / self.temperature, -50, 50)))
 
 
+def labelled_features(docs: DataFrame, known: DataFrame, pool) -> DataFrame:
+    """One row per labelled document: ``doc_id``, ``quality`` and its features ``f``. Of several texts with the same id the one
+    with the lowest features teaches, so that there are never more rows than labels."""
+    labelled = id_and_text(docs).join(F.broadcast(known), "doc_id")
+    pooled = labelled.select("doc_id", "quality", per_text(pool, "f array<double>")("text")["f"].alias("f"))
+    return pooled.groupBy("doc_id", "quality").agg(F.min("f").alias("f"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, learn_from=None) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.3) of every row of ``docs``.
 
@@ -157,8 +165,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from=None) -> DataF
         of_text = DocumentPool(vectors.value)
         return lambda text: (of_text(text),)
 
-    training = id_and_text(docs).join(F.broadcast(known), "doc_id").select("doc_id", "quality", per_text(pool, "f array<double>")("text")["f"].alias("f"))
-    rows = training.orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
+    rows = labelled_features(docs, known, pool).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
     network = Network(np.stack(rows["f"]), rows["quality"].to_numpy(float)) if len(rows) else None
 
     def prepare():

@@ -9,7 +9,7 @@ import time
 import pytest
 
 from chartwise.llm.personal_data import DIGIT_WORDS, identifiers, luhn, masked, personal_data, personal_spans, without_personal_data
-from chartwise.llm.quality import quality_scores
+from chartwise.llm.quality import labelled_features, quality_scores
 from chartwise.llm.toxicity import maximal_segments, toxicity_scores
 from tests.llm.rows import ODD, documents, prose
 
@@ -127,3 +127,10 @@ def test_quality_on_held_out_rows(spark):
     assert len(rows) == 400 + len(ODD) and all(0 <= r["score"] <= 1 for r in rows)
     assert sum(r["predicted"] == int(r["doc_id"] % 4 > 0) for r in rows if 300 <= r["doc_id"] < 400) >= 95
     assert {r["score"] for r in quality_scores(documents(spark, texts[:5]), labels.limit(0)).collect()} == {0.5}
+
+
+def test_a_repeated_id_teaches_once(spark):
+    rows = documents(spark, [(1, "a"), (1, "a"), (1, "a b c"), (2, None), (None, "a"), (3, "unlabelled")])
+    known = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    found = labelled_features(rows, known, lambda: lambda text: ([float(len(text))],)).collect()
+    assert sorted((r["doc_id"], r["quality"], r["f"]) for r in found) == [(1, 1, [1.0]), (2, 0, [0.0])]
