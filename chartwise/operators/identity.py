@@ -36,8 +36,12 @@ def with_track_keys(df: DataFrame, artist: str = "artist_name", title: str = "tr
 def chart_track_keys(feed_raw: DataFrame, daily_raw: DataFrame, weekly_raw: DataFrame,
                      since: str | None = None) -> DataFrame:
     """Match keys and the hashed track ID of every distinct charted artist and title."""
-    keyed = with_track_keys(chart_title_pairs(feed_raw, daily_raw, weekly_raw, since))
-    return keyed.withColumn("track_id", hashed_track_id("artist_key", "title_key")).select(
+    return hashed_track_keys(chart_title_pairs(feed_raw, daily_raw, weekly_raw, since))
+
+
+def hashed_track_keys(pairs: DataFrame) -> DataFrame:
+    """Match keys and the hashed track ID of distinct (artist_name, track_name) pairs."""
+    return with_track_keys(pairs).withColumn("track_id", hashed_track_id("artist_key", "title_key")).select(
         "artist_name", "track_name", "artist_key", "title_key", "track_id")
 
 

@@ -8,6 +8,8 @@ collection day, so it stays bounded however many artists there are.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,35 +132,55 @@ def artist_leaderboard(snapshots_raw: DataFrame, roster: DataFrame) -> DataFrame
                     F.coalesce("roster_image", "youtube_channel_thumbnail").alias("image_url"))
 
 
+def running_growth(snapshots_raw: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Every observed row with what alerts compare it with: the row before, and the sum and number of all earlier growths.
+
+    ``state`` has one row for each artist, from ``growth_state``, and stands for all earlier rows.  It takes part as a row
+    without a date, so a few new days need no older ones.
+    """
+    none = F.lit(None).cast("bigint")
+    pv = F.when(F.col("wikipedia_pv_ja").isNotNull() | F.col("wikipedia_pv_en").isNotNull(),
+                F.coalesce("wikipedia_pv_ja", F.lit(0)) + F.coalesce("wikipedia_pv_en", F.lit(0)))
+    s = snapshot_upsert(snapshots_raw).select("date", *ARTIST, F.col("youtube_subscribers").alias("subs"), pv.alias("pv"),
+                                              none.alias("growth_sum"), none.alias("growths"))
+    if state is not None:
+        s = s.unionByName(state.withColumn("date", F.lit(None).cast("date")).select(*s.columns))
+    w = Window.partitionBy(*ARTIST).orderBy(F.col("date").asc_nulls_first())
+    before, so_far = (w.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    s = s.withColumn("prev_subs", F.lag("subs").over(w)).withColumn("growth", F.col("subs") - F.col("prev_subs"))
+    added, number = F.coalesce("growth_sum", "growth"), F.coalesce("growths", F.col("growth").isNotNull().cast("bigint"))
+    return s.select(
+        "date", *ARTIST, "subs", "prev_subs", "growth", "pv", F.last("pv", ignorenulls=True).over(before).alias("prev_pv"),
+        F.sum(added).over(before).alias("past_sum"), F.sum(number).over(before).alias("past_n"),
+        F.last("pv", ignorenulls=True).over(so_far).alias("last_pv"), F.sum(added).over(so_far).alias("growth_sum"),
+        F.sum(number).over(so_far).alias("growths"), F.lead("date").over(w).alias("next_date"))
+
+
+def growth_state(running: DataFrame, days: list[datetime.date]) -> DataFrame:
+    """Where every artist stood at the end of each of ``days``, from the rows of ``running_growth``."""
+    at_end = F.filter(F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>"), lambda day: (
+        F.coalesce(day >= F.col("date"), F.lit(True)) & F.coalesce(day < F.col("next_date"), F.lit(True))))
+    return running.select(F.explode(at_end).alias("day"), *ARTIST, "subs", F.col("last_pv").alias("pv"), "growth_sum", "growths") \
+                  .withColumnRenamed("day", "date")
+
+
+def growth_alerts(running: DataFrame, step: int = 1_000_000) -> DataFrame:
+    """Milestones, growth spikes and page-view surges among the rows of ``running_growth``."""
+    crossed = F.floor(F.col("subs") / step)
+    growth, pv = F.col("growth"), F.col("pv")
+    milestone = F.when(crossed > F.floor(F.col("prev_subs") / step), crossed * step)
+    # Twice the mean of the earlier growths, without a division.
+    spike = F.when((growth > 0) & (F.col("past_sum") > 0) & (growth * F.col("past_n") >= F.lit(2) * F.col("past_sum")), growth)
+    surge = F.when((F.col("prev_pv") > 0) & (pv >= F.lit(3) * F.col("prev_pv")), pv)
+    alerts = F.array(*(F.struct(F.lit(name).alias("alert"), value.cast("bigint").alias("value"))
+                       for name, value in (("milestone", milestone), ("growth_spike", spike), ("pageview_surge", surge))))
+    out = running.where(F.col("date").isNotNull()).select("date", *ARTIST, F.inline(alerts))
+    return out.where(F.col("value").isNotNull())
+
+
 def threshold_alerts(snapshots_raw: DataFrame, step: int = 1_000_000) -> DataFrame:
     """Milestones, growth spikes and page-view surges per artist and day."""
-    s = snapshot_upsert(snapshots_raw)
-    w = Window.partitionBy(*ARTIST).orderBy("date")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    subs = F.col("youtube_subscribers")
-    prev_subs = F.lag("youtube_subscribers").over(w)
-    pv = F.when(F.col("wikipedia_pv_ja").isNull() & F.col("wikipedia_pv_en").isNull(), F.lit(None)).otherwise(
-        F.coalesce("wikipedia_pv_ja", F.lit(0)) + F.coalesce("wikipedia_pv_en", F.lit(0)))
-    s = (s.withColumn("prev_subs", prev_subs).withColumn("pv", pv)
-         .withColumn("growth", subs - F.col("prev_subs")))
-    s = (s.withColumn("past_mean", F.avg("growth").over(before))
-         .withColumn("past_n", F.count("growth").over(before))
-         .withColumn("prev_pv", F.last("pv", ignorenulls=True).over(before)))
-    m_now = F.floor(subs / step)
-    milestone = F.when(subs.isNotNull() & F.col("prev_subs").isNotNull() & (m_now > F.floor(F.col("prev_subs") / step)),
-                       (m_now * step).cast("bigint"))
-    spike = F.when((F.col("growth") > 0) & (F.col("past_n") >= 1) & (F.col("past_mean") > 0)
-                   & (F.col("growth") >= F.lit(2) * F.col("past_mean")), F.col("growth"))
-    surge = F.when(F.col("pv").isNotNull() & (F.col("prev_pv") > 0) & (F.col("pv") >= F.lit(3) * F.col("prev_pv")),
-                   F.col("pv"))
-    alerts = F.array(
-        F.struct(F.lit("milestone").alias("alert"), milestone.cast("bigint").alias("value")),
-        F.struct(F.lit("growth_spike").alias("alert"), spike.cast("bigint").alias("value")),
-        F.struct(F.lit("pageview_surge").alias("alert"), surge.cast("bigint").alias("value")),
-    )
-    out = s.select("date", "agency", "artist_name", F.explode(alerts).alias("a"))
-    return out.where(F.col("a.value").isNotNull()).select("date", "agency", "artist_name",
-                                                          F.col("a.alert").alias("alert"), F.col("a.value").alias("value"))
+    return growth_alerts(running_growth(snapshots_raw), step)
 
 
 def _normalise(df: DataFrame, columns: dict[str, str], method: str) -> DataFrame:

@@ -62,6 +62,21 @@ def entries_by_day(points: DataFrame, start: str, end: str, span: int, named: bo
     return out.withColumn("age", F.when(windowed, F.datediff("as_of", "date")))
 
 
+def with_moves(entries: DataFrame) -> DataFrame:
+    """Adds ``new_entries`` and ``moves_up``: what a row of a genre chart adds to a song's bonuses."""
+    is_daily = F.col("label") == "line"
+    return entries.withColumns({
+        "new_entries": (is_daily & F.coalesce(F.col("is_new"), F.lit(False))).cast("bigint"),
+        "moves_up": F.when(is_daily & (F.col("rank_variation") > 0), F.col("rank_variation")).otherwise(0).cast("bigint")})
+
+
+def day_sums(points: DataFrame) -> DataFrame:
+    """Points, new entries and upward moves of every named song for each chart day and label: all that scores need of the charts."""
+    named = points.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull())
+    return with_moves(named).groupBy("label", "date", "edition_superseded", "artist_name", "track_name").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ("points", "new_entries", "moves_up")))
+
+
 def resolve_entries(entries: DataFrame, resolution: DataFrame) -> DataFrame:
     return entries.join(resolution.select("artist_name", "track_name", "track_id"), ["artist_name", "track_name"],
                         "left")
@@ -172,7 +187,7 @@ def song_scores_by_day(spark, points, resolution, track_master, videos_raw, star
 
 
 def song_scores(spark, entries, resolution, track_master, videos_raw, start, end) -> DataFrame:
-    """Scores from ``entries`` that are already dealt to the as-of days they count for.
+    """Scores from ``entries`` that are already dealt to the as-of days they count for: chart rows or their ``day_sums``.
 
     One expansion of the entries over seven days feeds one aggregation with
     conditional sums: TOP points (seven days), HOT recent (last three days) and
@@ -185,19 +200,17 @@ def song_scores(spark, entries, resolution, track_master, videos_raw, start, end
     themselves both read it.
     """
     master = active_master(track_master)
-    entries = resolve_entries(entries, resolution)
+    entries = resolve_entries(entries if "moves_up" in entries.columns else with_moves(entries), resolution)
     recent = F.col("age").isNull() | (F.col("age") < HOT_DAYS)
     prev = F.col("age").isNull() | F.col("age").between(HOT_DAYS, 2 * HOT_DAYS - 1)
-    is_daily = F.col("label") == "line"
     agg = entries.groupBy("as_of", "track_id").agg(
         F.sum("points").cast("bigint").alias("chart_points"),
         F.sort_array(F.collect_set("label")).alias("platforms"),
         F.sum(F.when(recent, F.col("points"))).cast("bigint").alias("recent_points"),
         F.sum(F.when(prev, F.col("points"))).cast("bigint").alias("prev_points"),
         _sorted_labels(recent).alias("recent_platforms"),
-        F.count_if(recent & is_daily & F.coalesce(F.col("is_new"), F.lit(False))).cast("int").alias("is_new_hits"),
-        F.coalesce(F.sum(F.when(recent & is_daily & (F.col("rank_variation") > 0), F.col("rank_variation"))),
-                   F.lit(0)).cast("bigint").alias("rank_up"),
+        F.coalesce(F.sum(F.when(recent, F.col("new_entries"))), F.lit(0)).cast("int").alias("is_new_hits"),
+        F.coalesce(F.sum(F.when(recent, F.col("moves_up"))), F.lit(0)).cast("bigint").alias("rank_up"),
     )
     names = master.select("track_id", "artist_name_en", "track_name", "agency", "sub_agency", F.lit(1).alias("in_master"))
     n_master = master.agg(F.count_distinct("track_id").alias("n_master"))
