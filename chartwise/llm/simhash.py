@@ -129,6 +129,18 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .groupBy("slice").applyInPandas(linked, "a long, b long").distinct())
 
 
+def joined_by_key(rows: DataFrame, by_key: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``by_key``, which has one row for each ``key``.
+
+    Keys that more than a thousandth of all rows have are fewer than a thousand. They are joined by broadcast, so their rows
+    stay spread over all tasks; only the other rows are shuffled by key.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("n"))
+    hot = counts.join(F.broadcast(counts.agg(F.sum("n").alias("n_rows")))).where("n * 1000 > n_rows").select(key)
+    spread = rows.join(F.broadcast(by_key.join(F.broadcast(hot), key, "left_semi")), key)
+    return spread.unionByName(rows.join(F.broadcast(hot), key, "left_anti").join(by_key, key))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of the links ``a``, ``b``.
 
@@ -139,9 +151,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = joined_by_key(both, lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a")
+        small = joined_by_key(large, lowest, "a")
         small = small.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(lowest.select("a", F.col("low").alias("b")))
         following = saved(small.where("a != b").distinct(), "links")
         if following.count() == links.count() and following.exceptAll(links).isEmpty():
@@ -169,5 +181,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     named = groups.join(reached, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(lowest, "component").select("fingerprint", "component_id")
-    return hashed.join(ids, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    ids = joined_by_key(named, lowest, "component").select("fingerprint", "component_id")
+    return joined_by_key(hashed, saved(ids, "component-ids"), "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

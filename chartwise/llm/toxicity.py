@@ -31,6 +31,8 @@ BEGINNINGS = range(4, 11)
 #: Every other word lowers a passage's score by this much, so that a passage ends where toxic words become rare.
 NEUTRAL = -0.05
 PREDICTED_FROM = 0.7
+#: A passage is significant if a clean text of the same length has one as high with at most this probability.
+CHANCE = 0.05
 
 _EULER = 0.5772156649
 _COUNTED_FORMS = 400_000
@@ -162,11 +164,11 @@ def logistic(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from=None) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.7) and ``segments`` of every row of ``docs``.
+    """``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.7) and the significant ``segments`` of every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``learn_from`` is a condition on them that picks the rows to learn from. The
     log-odds come from at most ``TRAINING_DOCUMENTS`` labelled documents. A passage counts by how far it exceeds
-    the best passage that a clean text of its length reaches by chance (a Gumbel law fitted to clean documents); the sum
+    the best passage that a clean text of its length reaches by chance (a Gumbel law fitted to clean documents with a passage); the sum
     over a document's passages becomes a probability by a logistic curve. Null and empty texts get the score of texts
     without toxic words. Rows whose label is null teach nothing; of several labels for a document the highest counts.
     """
@@ -183,11 +185,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from=None) -> Data
     length = F.log(F.greatest("n_words", F.lit(1)))
     highest = F.coalesce(F.array_max(F.transform("segments", lambda s: s["score"])), F.lit(0.0))
     labelled = found.join(F.broadcast(known), "doc_id")
-    mean = labelled.where("toxic = 0").agg(F.avg(highest - length)).first()[0]
+    mean = labelled.where("toxic = 0 and size(segments) > 0").agg(F.avg(highest - length)).first()[0]
     ln_k = (mean if mean is not None else 0.0) - _EULER
     evidence = F.aggregate("segments", F.lit(0.0), lambda total, s: total + F.greatest(s["score"] - length - F.lit(ln_k), F.lit(0.0)))
     evidence = F.log1p(evidence)
     bins = labelled.groupBy(F.round(evidence, 1).alias("evidence"), "toxic").count().collect()
     slope, intercept = logistic([(row["evidence"], row["toxic"], row["count"]) for row in bins])
     score = 1 / (1 + F.exp(-(evidence * slope + intercept)))
-    return found.select("doc_id", score.alias("score"), (score >= PREDICTED_FROM).cast("int").alias("predicted"), "segments")
+    least = length + F.lit(float(ln_k - np.log(-np.log(1 - CHANCE))))
+    significant = F.filter("segments", lambda s: s["score"] >= least)
+    return found.select("doc_id", score.alias("score"), (score >= PREDICTED_FROM).cast("int").alias("predicted"), significant.alias("segments"))

@@ -113,6 +113,7 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(rows) == 400 + len(ODD)
     assert sum(r["predicted"] == int(r["doc_id"] % 4 == 0) for r in rows if 300 <= r["doc_id"] < 400) >= 97
     assert not any(r["predicted"] for r in rows if r["doc_id"] >= 1000)
+    assert all(bool(r["segments"]) <= (r["doc_id"] % 4 == 0) for r in rows if r["doc_id"] < 400)  # none in clean texts
     unlabelled = toxicity_scores(documents(spark, texts[:5]), labels.limit(0)).collect()
     assert len(unlabelled) == 5 and all(0 <= r["score"] <= 1 for r in unlabelled)
 

@@ -13,7 +13,7 @@ import xxhash
 from chartwise.llm.decontamination import benchmark_matches
 from chartwise.llm.license_scan import TEMPLATES, LicenseMatcher, license_notices
 from chartwise.llm.order_minhash import fingerprint, likeness, with_signature
-from chartwise.llm.simhash import near_duplicates, near_links, simhash
+from chartwise.llm.simhash import joined_by_key, near_duplicates, near_links, simhash
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -60,6 +60,14 @@ def test_odd_distances_are_refused(spark):
         near_duplicates(documents(spark, []), max_bits=3)
 
 
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) as k")
+    by_key = spark.range(0, 6000, 2).selectExpr("id as k", "id + 1 as value")
+    found = joined_by_key(rows, by_key, "k").select("id", "k", "value").collect()
+    assert sorted(map(tuple, found)) == [(i, k, k + 1) for i in range(6000) for k in [0 if i % 3 == 0 else i] if k % 2 == 0]
+    assert joined_by_key(rows.limit(0), by_key, "k").count() == 0
+
+
 def test_simhash_does_not_depend_on_stretches():
     text = prose(9, 60_000)
     assert simhash(text) == plain_simhash(text)
