@@ -133,10 +133,10 @@ def joined_by_key(rows: DataFrame, by_key: DataFrame, key: str) -> DataFrame:
     """``rows`` joined with ``by_key``, which has one row for each ``key``.
 
     Keys that more than a thousandth of all rows have are fewer than a thousand. They are joined by broadcast, so their rows
-    stay spread over all tasks; only the other rows are shuffled by key.
+    stay spread over all tasks; only the other rows are shuffled by key. ``rows`` is read several times, so it should be a
+    written table.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("n"))
-    hot = counts.join(F.broadcast(counts.agg(F.sum("n").alias("n_rows")))).where("n * 1000 > n_rows").select(key)
+    hot = saved(rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") * 1000 > rows.count()).select(key), "frequent-keys")
     spread = rows.join(F.broadcast(by_key.join(F.broadcast(hot), key, "left_semi")), key)
     return spread.unionByName(rows.join(F.broadcast(hot), key, "left_anti").join(by_key, key))
 
@@ -151,7 +151,8 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = joined_by_key(both, lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = joined_by_key(both, lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = saved(large.distinct(), "larger-neighbours")
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = joined_by_key(large, lowest, "a")
         small = small.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(lowest.select("a", F.col("low").alias("b")))
@@ -180,6 +181,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     reached = saved(components(near_links(groups, max_bits)), "components")
     named = groups.join(reached, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    named = saved(named, "named-components")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = joined_by_key(named, lowest, "component").select("fingerprint", "component_id")
     return joined_by_key(hashed, saved(ids, "component-ids"), "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
