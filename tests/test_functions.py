@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numeric import round_half_up
 from chartwise.functions.text import (clean, hashed_track_id, match_key, parse_dotted_date, parse_flag,
-                                      parse_int, parse_slash_or_dash_date)
+                                      parse_int, parse_iso_date, parse_slash_or_dash_date)
 from chartwise.sources.landed import iso_duration_seconds
 
 
@@ -63,3 +63,9 @@ def test_round_half_up(spark):
     assert one(spark, round_half_up("v", 1), 12.5, "v double") == 12.5
     assert one(spark, round_half_up("v", 0), -2.5, "v double") == -3.0
     assert one(spark, round_half_up(F.col("v"), 6), None, "v double") is None
+
+
+def test_iso_dates_need_all_digits(spark):
+    values = ["2026-01-02", " 2026-01-02　", "2026-1-2", "2026-01-1T", "2026-02-30", "2026/01/02", "+026-01-02", "2026-01-02T00", "", None]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(parse_iso_date("v")).collect()
+    assert [str(r[0]) for r in rows] == ["2026-01-02", "2026-01-02"] + ["None"] * 8
