@@ -12,6 +12,6 @@ def _plan(df) -> str:
 
 
 def test_storefront_rows_are_shuffled_once(spark, small):
-    for job in (chart_jobs.feed_chart_upsert,):
+    for job in (chart_jobs.feed_chart_upsert, chart_jobs.feed_chart_share, chart_jobs.feed_genre_share):
         dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(job(spark, small)))
         assert [re.sub(r"#\d+", "", keys).split(", ")[:-1] for keys in dealt] == [["date", "country"]], job.__name__
