@@ -15,3 +15,9 @@ def test_storefront_rows_are_shuffled_once(spark, small):
     for job in (chart_jobs.feed_chart_upsert, chart_jobs.feed_chart_share, chart_jobs.feed_genre_share):
         dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(job(spark, small)))
         assert [re.sub(r"#\d+", "", keys).split(", ")[:-1] for keys in dealt] == [["date", "country"]], job.__name__
+
+
+def test_chart_sizes_need_no_further_shuffle(spark, small):
+    for job in (chart_jobs.chart_rank_points, chart_jobs.chart_careers):
+        assert "Exchange hashpartitioning(label" not in _plan(job(spark, small)), job.__name__
+    assert _plan(chart_jobs.chart_rank_points(spark, small)).count("hashpartitioning(date#") == 1
