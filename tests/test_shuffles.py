@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from chartwise.plans import chart_jobs
+from chartwise.plans import chart_jobs, snapshot_jobs
 
 
 def _plan(df) -> str:
@@ -21,3 +21,10 @@ def test_chart_sizes_need_no_further_shuffle(spark, small):
     for job in (chart_jobs.chart_rank_points, chart_jobs.chart_careers):
         assert "Exchange hashpartitioning(label" not in _plan(job(spark, small)), job.__name__
     assert _plan(chart_jobs.chart_rank_points(spark, small)).count("hashpartitioning(date#") == 1
+
+
+def test_artwork_reduces_only_the_newest_day(spark, small):
+    plan = _plan(snapshot_jobs.track_artwork_choice(spark, small))
+    whole_rows = [columns for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "feed_updated" in columns or "apple_track_id" in columns]
+    assert len(whole_rows) == 1
+    assert re.search(r"LeftSemi", plan)
