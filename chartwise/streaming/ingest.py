@@ -17,7 +17,7 @@ from chartwise.plans.warehouse import FACTS, FactSpec, upsert_fact
 
 
 def incremental_upsert(spark: SparkSession, landing: str, schema, spec: FactSpec, target: str,
-                       checkpoint: str, staging_root: str, files_per_batch: int | None = 1) -> list[dict]:
+                       checkpoint: str, files_per_batch: int | None = 1) -> list[dict]:
     """Stream every file newly landed under ``landing`` into the fact at ``target``.
 
     Returns one report per micro-batch (rows in the fact's touched partitions and
@@ -32,7 +32,7 @@ def incremental_upsert(spark: SparkSession, landing: str, schema, spec: FactSpec
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        report = upsert_fact(spark, batch, spec, target, staging_root)
+        report = upsert_fact(spark, batch, spec, target)
         report["batch_id"] = batch_id
         reports.append(report)
 
@@ -46,10 +46,9 @@ def incremental_upsert(spark: SparkSession, landing: str, schema, spec: FactSpec
 def incremental_fact(spark: SparkSession, table: str, landing: str, schema, work_root: str,
                      files_per_batch: int | None = 1) -> tuple[str, list[dict]]:
     """Run the incremental upsert for one of the warehouse facts under ``work_root``
-    (fact, stream checkpoint and staging folders live there) and return the fact's
+    (the fact and the stream's checkpoint live there) and return the fact's
     path and the batch reports."""
     spec = FACTS[table]
     target = os.path.join(work_root, spec.name)
-    reports = incremental_upsert(spark, landing, schema, spec, target, os.path.join(work_root, "checkpoint"),
-                                 os.path.join(work_root, "staging"), files_per_batch)
+    reports = incremental_upsert(spark, landing, schema, spec, target, os.path.join(work_root, "checkpoint"), files_per_batch)
     return target, reports
