@@ -13,17 +13,17 @@ def chart_careers(entries: DataFrame) -> DataFrame:
     """One row per song (by its external ID) and chart, over all of ``entries``.
 
     Only days on which the chart has ranked entries count as editions, so a day without a chart doesn't break a run.  A
-    chart's editions are numbered once on its few distinct days; a song's runs are its stretches of consecutive numbers.
+    chart's editions are numbered and a song's runs are its stretches of consecutive numbers.  The entries are shuffled
+    once, by chart: a chart lists some hundred songs a day, and every later step stays within it.
     """
     platform = F.when(F.startswith("label", F.lit("apple_")), "apple").otherwise(F.col("label"))
     listed = entries.where("rank is not null and date is not null").select(
         platform.alias("platform"), "chart_id", "date", "rank", "external_track_id", "track_name")
-    days = Window.partitionBy(*CHART)
-    editions = listed.select(*CHART, "date").distinct().select(
-        *CHART, "date", F.row_number().over(days.orderBy("date")).alias("edition"), F.max("date").over(days).alias("newest"))
+    chart = Window.partitionBy(*CHART)
+    numbered = listed.select("*", F.dense_rank().over(chart.orderBy("date")).alias("edition"), F.max("date").over(chart).alias("newest"))
     best_name = F.min_by("track_name", F.struct("rank", F.col("track_name").isNull().alias("blank"), "track_name"))
-    songs = listed.where("external_track_id is not null").groupBy(*SONG, "date").agg(
-        best_name.alias("track_name"), F.min("rank").alias("rank")).join(editions, [*CHART, "date"])
+    songs = numbered.where("external_track_id is not null").groupBy(*SONG, "date", "edition", "newest").agg(
+        best_name.alias("track_name"), F.min("rank").alias("rank"))
 
     song = Window.partitionBy(*SONG)
     run = F.col("edition") - F.row_number().over(song.orderBy("edition"))

@@ -23,6 +23,12 @@ def test_chart_sizes_need_no_further_shuffle(spark, small):
     assert _plan(chart_jobs.chart_rank_points(spark, small)).count("hashpartitioning(date#") == 1
 
 
+def test_careers_shuffle_entries_once_by_chart(spark, small):
+    plan = _plan(chart_jobs.chart_careers(spark, small))
+    assert plan.count("hashpartitioning(platform#") == 1
+    assert "Join" not in plan.replace("BroadcastHashJoin", "")
+
+
 def test_artwork_reduces_only_the_newest_day(spark, small):
     plan = _plan(snapshot_jobs.track_artwork_choice(spark, small))
     whole_rows = [columns for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "feed_updated" in columns or "apple_track_id" in columns]
