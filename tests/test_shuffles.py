@@ -34,3 +34,14 @@ def test_artwork_reduces_only_the_newest_day(spark, small):
     whole_rows = [columns for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "feed_updated" in columns or "apple_track_id" in columns]
     assert len(whole_rows) == 1
     assert re.search(r"LeftSemi", plan)
+
+
+def test_track_resolution_reads_the_charts_once(spark, small):
+    plan = _plan(chart_jobs.chart_track_resolution(spark, small))
+    assert "track-keys-" in plan
+    assert "feed_chart.parquet" not in plan
+
+
+def test_titles_are_trimmed_after_their_repeats_are_gone(spark, small):
+    scanned = _plan(chart_jobs.chart_track_keys(spark, small)).split("Exchange hashpartitioning(")[-1]
+    assert "FileScan" in scanned and "trim(track_name" not in scanned
