@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from chartwise.operators import corrections
 from chartwise.plans import ranking_jobs
 from chartwise.sources.tables import Tables
 from tests.helpers import rows_of
@@ -31,3 +32,10 @@ def test_nothing_changes_without_late_rows(spark, small):
     t = Tables(spark, small)
     on_time = t.replaced(**{name: getattr(t, name).where("to_date(loaded_at) <= date_add(date, 1)") for name in ("feed_chart", "daily_chart", "video_selections")})
     assert rows_of(ranking_jobs.ranking_corrections(spark, on_time, "2026-08-12", "2026-08-14")) == []
+
+
+def test_all_versions_read_the_picked_storefront_rows(spark, small):
+    t = Tables(spark, small)
+    entries = corrections.published_entries(t.feed_chart, t.daily_chart, t.weekly_chart, "2026-08-12", "2026-08-14", ("jp", "kr"))
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    assert "storefronts-" in plan and "feed_chart.parquet" not in plan
