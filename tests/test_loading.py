@@ -8,6 +8,7 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartwise.operators import upsert
@@ -39,6 +40,19 @@ def test_upserts_reject_null_keys(spark):
     assert len(out) == 1 and out[0]["artist_name"] == "A" and out[0]["youtube_channel_thumbnail"] is None
 
 
+@pytest.mark.parametrize("few", [upsert._FEW_REPEATS, 0])
+def test_rows_of_keys_without_repeats_are_not_shuffled(spark, odd, monkeypatch, few):
+    monkeypatch.setattr(upsert, "_FEW_REPEATS", few)
+    rows, _ = upsert.reject_null_keys(upsert.feed_typed(spark.read.parquet(f"{odd}/feed_chart.parquet")), upsert.FEED_KEYS)
+    rule = (upsert.FEED_KEYS, upsert.feed_order(), upsert.FEED_LIST)
+    merged = upsert.latest_where_repeated(rows, *rule)
+    assert rows_of(merged) == rows_of(upsert.latest_per_key(rows, *rule).select(*rows.columns))
+    if few:
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        alone = plan.split("LeftAnti")[1].split("BroadcastExchange")[0]
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in alone
+
+
 def test_warehouse_load_reruns_to_same_fact(spark, small):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = master_jobs.run_warehouse_load(spark, small, root)
