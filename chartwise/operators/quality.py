@@ -13,7 +13,12 @@ from chartwise.operators.upsert import daily_chart_upsert, price_upsert, snapsho
 def collection_completeness(spark, snapshots_raw, videos_raw, feed_raw, daily_raw, prices_raw, weekly_raw,
                             start: str, end: str) -> DataFrame:
     """Per day: current rows and filled-column counts of each dataset, NULL when a
-    dataset has no rows that day; the weekly edition in force and its size."""
+    dataset has no rows that day; the weekly edition in force and its size.
+
+    Only rows of the range are reduced to current ones, as all keys include the day."""
+    in_range = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    snapshots_raw, videos_raw, feed_raw, daily_raw, prices_raw = (
+        rows.where(in_range) for rows in (snapshots_raw, videos_raw, feed_raw, daily_raw, prices_raw))
     days = as_of_days(spark, start, end).withColumnRenamed("as_of", "date")
     snap = snapshot_upsert(snapshots_raw).groupBy("date").agg(
         F.count(F.lit(1)).alias("snapshot_rows"), F.count("youtube_subscribers").alias("youtube_filled"),

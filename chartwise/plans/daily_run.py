@@ -106,13 +106,14 @@ def daily_refresh(spark: SparkSession, folder: str, target_root: str | None = No
     steps = {f"load.{n}": spark.read.parquet(f"{root}/landed/{n}") for n in COLLECTED}
     steps |= {f"identity.{n}": spark.read.parquet(f"{root}/{n}")
               for n in ("artist_registry", "track_registry", "artist_review_queue", "track_master")}
+    rankings = _rankings(t, as_of, root)
     steps |= {
         "load.failed_symbols": written_by_day(failed, f"{root}/failed_symbols"),
         "load.unparsed_feed_responses": collection.feed_chart_unparsed(t.landed_responses),
-        "score.song_rankings": _rankings(t, as_of, root),
+        "score.song_rankings": rankings,
         "index.members": written_by_day(ranking_jobs.other_agency_index(spark, t, as_of).withColumn("date", day),
                                         f"{root}/other_agency_index"),
-        "report.document": written(report_jobs.daily_report(spark, t, as_of), f"{root}/daily_report"),
+        "report.document": written(report_jobs.daily_report(spark, t, as_of, rankings.where(F.col("date") == day)), f"{root}/daily_report"),
         "check.alerts": written_by_day(report_jobs.collection_alerts(spark, t, as_of, as_of), f"{root}/collection_alerts"),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows") for name, df in steps.items()]

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from chartwise.operators import identity
 from tests.helpers import rows_of
 
@@ -67,3 +69,31 @@ def test_confirmed_rows_are_sticky(spark):
     assert (kept["artist_name_en"], kept["match_status"], kept["observed_name"]) == ("Nova Nine", "confirmed", "Nobody")
     assert (kept["first_seen"], kept["last_seen"]) == (D(2026, 6, 1), D(2026, 8, 1))
     assert merged["L-9"]["match_status"] == "candidate"
+
+
+def test_latest_charted_names_go_by_day_then_load(spark):
+    def rows(schema, *values):
+        return spark.createDataFrame([tuple(v) for v in values], schema)
+
+    # Names and IDs are made up for the test.
+    feed = rows("date string, loaded_at string, apple_artist_id string, apple_track_id string, artist_name_local string, "
+                "artist_name_master string, track_name string",
+                ("2026-08-02", "2026-08-02 10:00:00.000001", " 7 ", "1", "Early", None, "Song"),
+                ("2026-08-02", "2026-08-02 10:00:00.000002", "7", "1", "Late ", None, "Song"),
+                ("2026-08-01", "2026-08-09 10:00:00", "7", "1", "Loaded last", "NAME", "Song B"),
+                ("2026-08-03", None, "7", "1", " ", None, None),
+                ("2026-08-04", None, " ", "2", "No artist ID", None, "Other"))
+    feed = feed.withColumns({"date": F.col("date").cast("date"), "loaded_at": F.col("loaded_at").cast("timestamp")})
+    daily = rows("date date, loaded_at timestamp, line_artist_id string, line_track_id string, artist_name_local string, "
+                 "artist_name_master string, track_name string")
+    weekly = rows("chart_date string, spaceshower_artist_id string, spaceshower_song_id string, artist_name_local string, "
+                  "artist_name_master string, track_name string", ("someday", "9", "9", "Undated", None, "Song"), ("2026/08/07", "9", "9", "Dated", None, "Song"))
+    artists = {r["external_artist_id"]: r for r in identity.observed_artist_ids(feed, daily, weekly).collect()}
+    assert set(artists) == {"7", "9"}
+    assert (artists["7"]["observed_name"], artists["7"]["chart_artist_name"]) == ("Late", "NAME")
+    assert (str(artists["7"]["first_seen"]), str(artists["7"]["last_seen"])) == ("2026-08-01", "2026-08-03")
+    assert artists["9"]["observed_name"] == "Dated"
+    tracks = {r["external_track_id"]: r for r in identity.observed_track_ids(feed, daily, weekly).collect()}
+    assert set(tracks) == {"1", "2", "9"}
+    assert (tracks["1"]["observed_track_name"], tracks["1"]["external_artist_id"]) == ("Song", "7")
+    assert tracks["2"]["external_artist_id"] is None

@@ -26,6 +26,15 @@ def test_report_of_an_earlier_day(spark, small):
         assert [s["rank"] for s in document[name]] == list(range(1, len(listed) + 1)) and all("artwork_url" in s for s in document[name])
 
 
+def test_report_takes_the_ranks_it_is_given(spark, small):
+    day = "2026-08-03"
+    ranks = ranking_jobs.song_rankings_daily(spark, small, day)
+    songs = report_jobs.daily_report(spark, small, day, ranks).select("top_songs", "hot_songs")
+    assert rows_of(songs) == rows_of(report_jobs.daily_report(spark, small, day).select("top_songs", "hot_songs"))
+    none = report_jobs.daily_report(spark, small, day, ranks.where("rank < 1")).first()
+    assert not none["top_songs"] and not none["hot_songs"] and none["artists"]
+
+
 def test_song_rows_repeat_the_ranking(spark, odd):
     songs = rows_of(report_jobs.song_report_rows(spark, odd).select("rank_type", "rank", "track_id", "score", "youtube_views"))
     ranks = ranking_jobs.song_rankings_daily(spark, odd).selectExpr("rank_type", "rank", "track_id", "coalesce(score, 0) as score", "coalesce(youtube_views, 0) as youtube_views")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from chartwise.plans import chart_jobs, snapshot_jobs
+from chartwise.plans import chart_jobs, identity_jobs, report_jobs, snapshot_jobs
 
 
 def _plan(df) -> str:
@@ -45,3 +45,15 @@ def test_track_resolution_reads_the_charts_once(spark, small):
 def test_titles_are_trimmed_after_their_repeats_are_gone(spark, small):
     scanned = _plan(chart_jobs.chart_track_keys(spark, small)).split("Exchange hashpartitioning(")[-1]
     assert "FileScan" in scanned and "trim(track_name" not in scanned
+
+
+def test_completeness_reads_only_its_days(spark, small):
+    plan = _plan(report_jobs.collection_completeness(spark, small, "2026-08-30", "2026-08-30"))
+    scans = [scan for scan in plan.split("FileScan parquet ")[1:] if not scan.startswith("[chart_date")]
+    assert len(scans) == 5 and all(re.search(r"date#\d+ >= 2026-08-30", scan) for scan in scans)
+
+
+def test_charted_ids_are_reduced_by_hashing(spark, small):
+    for job in (identity_jobs.observed_artist_ids, identity_jobs.observed_track_ids):
+        charts = _plan(job(spark, small)).split("Exchange hashpartitioning(platform")[-1]
+        assert "HashAggregate" in charts and "SortAggregate" not in charts, job.__name__
